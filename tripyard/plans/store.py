@@ -28,6 +28,16 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _by_month(facts: DataFrame) -> DataFrame:
+    """Fact rows in table column order, spread for a partitioned write.
+
+    The rebalance hint lets adaptive execution split a month holding a large
+    share of the rows across tasks and merge small months, so each partition
+    gets a few well-sized files.
+    """
+    return facts.select(*[f.name for f in FACT_TRIPS.fields]).hint("rebalance", "pickup_month")
+
+
 @dataclass(frozen=True)
 class WarehouseStore:
     spark: SparkSession
@@ -101,12 +111,12 @@ class WarehouseStore:
         return not self.table(FACT).filter(F.col("pickup_month") == month).isEmpty()
 
     def append_facts(self, facts: DataFrame) -> None:
-        facts.select(*[f.name for f in FACT_TRIPS.fields]).write.insertInto(self.name(FACT))
+        _by_month(facts).write.insertInto(self.name(FACT))
 
     def replace_months(self, facts: DataFrame) -> None:
         """Replace the partitions of the months present in ``facts``, each whole, in one job."""
         (
-            facts.select(*[f.name for f in FACT_TRIPS.fields])
+            _by_month(facts)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .insertInto(self.name(FACT))
