@@ -94,13 +94,29 @@ def money(c: Column | str) -> Column:
     return round_cents(nan_to_null(c)).try_cast("decimal(10,2)")
 
 
+FILE_PREFIX = "green_tripdata_"
+FILE_SUFFIX = ".parquet"
+
+
 def file_month(source_file: Column | str) -> Column:
-    """YYYYMM read from a delivered file name green_tripdata_YYYY-MM.parquet."""
-    pattern = r"green_tripdata_(\d{4})-(\d{2})\.parquet"
+    """YYYYMM read from a delivered file name green_tripdata_YYYY-MM.parquet; null for other names.
+
+    Parsed with fixed-position substrings rather than a regular expression:
+    it runs once per raw row, and substrings are several times cheaper.
+    """
     s = col(source_file)
-    year = F.regexp_extract(s, pattern, 1)
-    month = F.regexp_extract(s, pattern, 2)
-    return F.when(year != "", (year.cast("int") * 100 + month.cast("int")))
+    start = len(FILE_PREFIX) + 1
+    year = F.substring(s, start, 4).try_cast("int")
+    month = F.substring(s, start + 5, 2).try_cast("int")
+    well_formed = (
+        s.startswith(FILE_PREFIX)
+        & s.endswith(FILE_SUFFIX)
+        & (F.length(s) == len(FILE_PREFIX) + 7 + len(FILE_SUFFIX))
+        & (F.substring(s, start + 4, 1) == "-")
+        & year.between(1000, 9999)
+        & month.between(1, 12)
+    )
+    return F.when(well_formed, year * 100 + month)
 
 
 def month_file_name(year_month: str) -> str:

@@ -55,12 +55,12 @@ def trip_duration() -> Column:
 
 def valid_values() -> Column:
     """Distance and fare positive, rounded duration in (0, 1440); nulls and NaN fail."""
-    duration = trip_duration()
+    # 0 < d < 1440 written as |d - 720| < 720 so the duration is evaluated
+    # once per row inside the filter.
     rule = (
         (nan_to_null("trip_distance") > 0)
         & (nan_to_null("fare_amount") > 0)
-        & (duration > 0)
-        & (duration < 1440)
+        & (F.abs(trip_duration() - 720) < 720)
     )
     return F.coalesce(rule, F.lit(False))
 
