@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tripyard.functions.columns import month_file_name, parse_year_month
 from tripyard.operators.cleaning import keep_rows, to_facts
 from tripyard.operators.dimensions import infer_locations
-from tripyard.plans.store import FACT, WarehouseStore
+from tripyard.plans.store import FACT, WarehouseStore, overwrite_partitions
+from tripyard.session import ensure_checkpoint_dir
 from tripyard.sources.archive import archive_month, read_archived
 from tripyard.sources.raw import read_month, read_raw_trips
 from tripyard.sources.staging import drop_staging, stage_month
@@ -255,7 +256,11 @@ def run_load_requests(
     delivered = month_raw.select("file_month").distinct()
     month_facts = keep_rows(month_raw).groupBy("file_month").agg(F.count(F.lit(1)).alias("n"))
     loaded_before = store.table(FACT).select("pickup_month").distinct()
-    plan = plan_requests(requests, delivered, month_facts, loaded_before).cache()
+    # The outcomes depend on the fact as it is before the loads, so they are
+    # checkpointed (reliably, to the shared checkpoint folder) before anything
+    # is written; a recomputation after the writes would see loaded months.
+    ensure_checkpoint_dir(spark)
+    plan = plan_requests(requests, delivered, month_facts, loaded_before).checkpoint(eager=True)
     loaded_months = sorted(r[0] for r in plan.filter(F.col("status") == LOADED).select("month").distinct().collect())
     delivered_months = sorted(r[0] for r in plan.filter(F.col("status") != MISSING).select("month").distinct().collect())
     _load_months(spark, sources, store, loaded_months, delivered_months, loaded_at)
@@ -296,12 +301,9 @@ def refresh_zone_summary(store: WarehouseStore, months: list[int]) -> None:
         for r in store.table(SUMMARY).filter(F.col("pickup_month").isin(months)).select("pickup_month").distinct().collect()
     }
     with_facts = set(store.month_fact_counts(months))
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(store.name(SUMMARY))
+    overwrite_partitions(fresh, store.name(SUMMARY))
     for month in sorted(had_rows - with_facts):
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {store.name(SUMMARY)} PARTITION (pickup_month = {int(month)}) "
-            f"SELECT pickup_location_key, trips, revenue, passengers FROM {store.name(SUMMARY)} WHERE false"
-        )
+        store.empty_month(month, SUMMARY)
 
 
 def zone_summary(store: WarehouseStore) -> DataFrame:

@@ -10,6 +10,7 @@ one writer at a time; ``constraint_violations`` audits the result.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,30 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+@contextmanager
+def _dynamic_partition_overwrite(spark: SparkSession):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def overwrite_partitions(rows: DataFrame, table: str) -> None:
+    """Replace only the partitions present in ``rows`` (dynamic partition overwrite).
+
+    Each partition is written to a staging folder and swapped in at job
+    commit, so a partition is replaced whole or not at all.
+    """
+    with _dynamic_partition_overwrite(rows.sparkSession):
+        rows.write.mode("overwrite").insertInto(table)
+
+
 def _by_month(facts: DataFrame) -> DataFrame:
     """Fact rows in table column order, spread for a partitioned write.
 
@@ -115,20 +140,22 @@ class WarehouseStore:
 
     def replace_months(self, facts: DataFrame) -> None:
         """Replace the partitions of the months present in ``facts``, each whole, in one job."""
-        (
-            _by_month(facts)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.name(FACT))
-        )
-
-    def empty_month(self, month: int) -> None:
-        """Remove one month's facts (static overwrite of its partition with no rows)."""
-        cols = ", ".join(f"`{f.name}`" for f in FACT_TRIPS.fields if f.name != "pickup_month")
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name(FACT)} PARTITION (pickup_month = {int(month)}) "
-            f"SELECT {cols} FROM {self.name(FACT)} WHERE false"
-        )
+        overwrite_partitions(_by_month(facts), self.name(FACT))
+
+    def empty_month(self, month: int, table: str = FACT) -> None:
+        """Remove one month's rows: a static overwrite of its partition with no rows."""
+        target = self.table(table)
+        cols = [c for c in target.columns if c != "pickup_month"]
+        empty = self.spark.createDataFrame([], target.select(*cols).schema)
+        view = f"empty_{uuid.uuid4().hex[:12]}"
+        empty.createOrReplaceTempView(view)
+        try:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (pickup_month = {int(month)}) "
+                f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}"
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
 
     def month_fact_counts(self, months: list[int]) -> dict[int, int]:
         if not months:

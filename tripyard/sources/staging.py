@@ -33,7 +33,7 @@ def drop_staging(store: WarehouseStore, year_month: str | None = None) -> int:
     names = [staging_table_name(year_month)] if year_month else store.staging_tables()
     dropped = 0
     for name in names:
-        if store.spark.catalog.tableExists(name, store.database):
+        if store.spark.catalog.tableExists(f"{store.database}.{name}"):
             store.spark.sql(f"DROP TABLE IF EXISTS {store.name(name)}")
             dropped += 1
     return dropped

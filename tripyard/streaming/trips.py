@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.operators.cleaning import to_facts
 from tripyard.operators.dimensions import infer_locations
-from tripyard.plans.store import WarehouseStore
+from tripyard.plans.store import WarehouseStore, overwrite_partitions
 from tripyard.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, ORIGIN_FILE, ORIGIN_ROW
 from tripyard.session import ensure_checkpoint_dir
 from tripyard.sources.raw import conform_raw
@@ -132,7 +132,7 @@ def _merge_demand(store: WarehouseStore):
             .select(*keys, "trips", "revenue", "pickup_month")
             .checkpoint(eager=True)
         )
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+        overwrite_partitions(merged, table)
 
     return process
 
