@@ -20,9 +20,6 @@ RESERVED_ZONE_IDS = (264, 265)
 
 UNKNOWN_KEY = -1
 
-_MICROS_PER_MINUTE = 60_000_000
-
-
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -76,11 +73,14 @@ def time_key(ts: Column | str) -> Column:
 def duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
     """Elapsed wall-clock minutes rounded half to even; 0 when either end is missing.
 
-    30 s rounds to 0, 90 s and 150 s to 2. The difference is taken on naive
-    timestamps, so no time-zone or daylight-saving shift applies.
+    30 s rounds to 0, 90 s and 150 s to 2. The difference of two naive
+    timestamps is a day-time interval, taken without any time-zone or
+    daylight-saving shift whatever the session time zone. Whole and half
+    minutes are exact in binary floating point, so ``rint`` rounds ties to
+    even exactly.
     """
-    micros = F.timestamp_diff("MICROSECOND", col(pickup), col(dropoff))
-    minutes = F.bround(micros.cast("double") / _MICROS_PER_MINUTE, 0)
+    seconds = (col(dropoff) - col(pickup)).cast("interval second").cast("decimal(18,6)")
+    minutes = F.rint(seconds.cast("double") / 60)
     return F.coalesce(minutes.try_cast("int"), F.lit(0))
 
 

@@ -21,8 +21,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.columns import month_file_name, parse_year_month
-from tripyard.operators.cleaning import keep_rows, to_facts
+from tripyard.functions.columns import location_key, month_file_name, parse_year_month
+from tripyard.operators.cleaning import in_file_month, to_facts, valid_values
 from tripyard.operators.dimensions import infer_locations
 from tripyard.plans.store import FACT, WarehouseStore, overwrite_partitions
 from tripyard.session import ensure_checkpoint_dir
@@ -114,35 +114,50 @@ def _month_text(month: int) -> str:
     return f"{month // 100:04d}-{month % 100:02d}"
 
 
-def _delivered_months(spark: SparkSession, sources: TripSources, months: list[int]) -> set[int]:
-    names = [month_file_name(_month_text(m)) for m in months]
-    raw = read_raw_trips(spark, sources).filter(F.col("source_file").isin(names))
-    return {r[0] for r in raw.select("file_month").distinct().collect() if r[0] is not None}
+def month_summary(raw: DataFrame) -> DataFrame:
+    """Kept-row counts per file month and (pickup, dropoff) zone key pair.
 
+    One scan of the raw rows answers three questions at once: which months
+    were delivered (every delivered month has a row, with null keys and a
+    count of 0 when all its rows were dropped), how many facts each month
+    yields, and which zone ids the facts use (for placeholder locations).
+    Its size is bounded by months times zone pairs, not by trips.
+    """
+    kept = in_file_month() & valid_values()
+    return raw.groupBy(
+        "file_month",
+        F.when(kept, location_key("PULocationID")).alias("pickup_location_key"),
+        F.when(kept, location_key("DOLocationID")).alias("dropoff_location_key"),
+    ).agg(F.count_if(kept).cast("bigint").alias("kept"))
 
-def _load_months(
-    spark: SparkSession,
-    sources: TripSources,
-    store: WarehouseStore,
-    to_load: list[int],
-    placeholder_months: list[int],
-    loaded_at,
-) -> dict[int, int]:
+
+def _month_names(months) -> list[str]:
+    return [month_file_name(_month_text(m)) for m in sorted(months)]
+
+
+def _summarise(spark: SparkSession, sources: TripSources, months) -> tuple[DataFrame, DataFrame]:
+    """(raw rows of the named months with lineage, their checkpointed month summary)."""
+    ensure_checkpoint_dir(spark)
+    raw = read_raw_trips(spark, sources, keep_origin=True).filter(F.col("source_file").isin(_month_names(months)))
+    summary = month_summary(raw).filter(F.col("file_month").isNotNull()).checkpoint(eager=True)
+    return raw, summary
+
+
+def _add_summary_placeholders(store: WarehouseStore, summary: DataFrame) -> int:
+    used = summary.filter(F.col("kept") > 0)
+    return store.add_locations(infer_locations(used, store.table("dim_location"), known_id="location_id"))
+
+
+def _write_months(store: WarehouseStore, raw: DataFrame, to_load: list[int], loaded_at) -> dict[int, int]:
     """Write the facts of ``to_load`` months, each partition replaced whole, in one job.
 
-    Placeholder locations of ``placeholder_months`` are added first. Returns
-    facts written per month.
+    Returns facts written per month, read back from the written partitions.
     """
-    names = [month_file_name(_month_text(m)) for m in sorted(set(placeholder_months) | set(to_load))]
-    if not names:
-        return {}
-    raw = read_raw_trips(spark, sources, keep_origin=True).filter(F.col("source_file").isin(names))
-    facts = to_facts(raw, loaded_at)
-    _add_placeholders(store, facts)
     if not to_load:
         return {}
     previously = store.loaded_months(to_load)
-    store.replace_months(facts.filter(F.col("pickup_month").isin(to_load)))
+    facts = to_facts(raw.filter(F.col("source_file").isin(_month_names(to_load))), loaded_at)
+    store.replace_months(facts)
     written = store.month_fact_counts(to_load)
     for month in to_load:
         # A replacing load that produced no facts leaves the month empty.
@@ -166,15 +181,18 @@ def backfill(
     already has facts and ``overwrite`` is false, else 'loaded' with its
     partition replaced whole. Rerunning after a stop completes the range:
     months written before the stop are skipped, the rest are loaded.
+    Placeholder locations of every delivered month are added before facts.
     """
     months = months_between(first, last)
     schema = "year_month string, status string, facts_written bigint"
     if not months:
         return spark.createDataFrame([], schema)
-    delivered = _delivered_months(spark, sources, months)
+    raw, summary = _summarise(spark, sources, months)
+    delivered = {r[0] for r in summary.select("file_month").distinct().collect()}
     loaded = store.loaded_months(months)
     to_load = [m for m in months if m in delivered and (overwrite or m not in loaded)]
-    written = _load_months(spark, sources, store, to_load, sorted(delivered), loaded_at)
+    _add_summary_placeholders(store, summary)
+    written = _write_months(store, raw, to_load, loaded_at)
     rows = []
     for m in months:
         if m not in delivered:
@@ -246,24 +264,24 @@ def run_load_requests(
     """Replay load requests against the stored warehouse; returns (outcomes, months loaded).
 
     Outcomes have one row per request: request_id, year_month, trigger,
-    status, facts_written. The months a request loaded are then written in
-    one job, each partition replaced whole.
+    status, facts_written. One scan summarises the requested months (see
+    ``month_summary``); the outcomes are checkpointed; placeholder locations
+    are added; then the months a request loaded are written in one job,
+    each partition replaced whole.
     """
-    raw = read_raw_trips(spark, sources)
-    requested = requests.select(F.regexp_replace("year_month", "-", "").try_cast("int").alias("file_month")).distinct()
-    # Facts per requested month (0 for months delivered with no valid row).
-    month_raw = raw.join(F.broadcast(requested), "file_month", "left_semi")
-    delivered = month_raw.select("file_month").distinct()
-    month_facts = keep_rows(month_raw).groupBy("file_month").agg(F.count(F.lit(1)).alias("n"))
-    loaded_before = store.table(FACT).select("pickup_month").distinct()
+    month = F.regexp_replace("year_month", "-", "").try_cast("int")
+    requested = [r[0] for r in requests.select(month).distinct().collect() if r[0] is not None]
+    raw, summary = _summarise(spark, sources, requested)
+    delivered = summary.select("file_month").distinct()
+    month_facts = summary.groupBy("file_month").agg(F.sum("kept").alias("n"))
+    loaded_before = store.table(FACT).filter(F.col("pickup_month").isin(requested)).select("pickup_month").distinct()
     # The outcomes depend on the fact as it is before the loads, so they are
     # checkpointed (reliably, to the shared checkpoint folder) before anything
     # is written; a recomputation after the writes would see loaded months.
-    ensure_checkpoint_dir(spark)
     plan = plan_requests(requests, delivered, month_facts, loaded_before).checkpoint(eager=True)
     loaded_months = sorted(r[0] for r in plan.filter(F.col("status") == LOADED).select("month").distinct().collect())
-    delivered_months = sorted(r[0] for r in plan.filter(F.col("status") != MISSING).select("month").distinct().collect())
-    _load_months(spark, sources, store, loaded_months, delivered_months, loaded_at)
+    _add_summary_placeholders(store, summary)
+    _write_months(store, raw, loaded_months, loaded_at)
     outcomes = plan.drop("month").orderBy("request_id")
     return outcomes, loaded_months
 

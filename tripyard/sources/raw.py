@@ -62,6 +62,8 @@ def conform_raw(df: DataFrame, keep_origin: bool = True) -> DataFrame:
             out.append(F.lit(None).cast(field.dataType).alias(name))
         elif name in CODE_COLUMNS:
             out.append(truncate_code(name).alias(name))
+        elif name == "ehail_fee":
+            out.append(F.col(name).cast("double").alias(name))  # kept as delivered
         elif name in AMOUNT_COLUMNS or name == "congestion_surcharge":
             out.append(nan_to_null(F.col(name).cast("double")).alias(name))
         else:
