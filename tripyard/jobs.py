@@ -125,6 +125,10 @@ def trip_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     return Q.trip_filter_audit(spark, _sources(folder))
 
 
+def out_of_month_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.out_of_month_breakdown(spark, _sources(folder))
+
+
 def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     return Q.duplicate_raw_rows(spark, _sources(folder))
 
@@ -247,6 +251,8 @@ vendor_comparison = _query(A.vendor_comparison)
 rate_code_usage = _query(A.rate_code_usage)
 passenger_distribution = _query(A.passenger_distribution)
 distance_efficiency = _query(A.distance_efficiency)
+hourly_zone_demand = _query(A.hourly_zone_demand)
+tip_rate_by_payment = _query(A.tip_rate_by_payment)
 
 executive_kpis = _query(R.executive_kpis)
 executive_top_zones = _query(R.executive_top_zones)

@@ -382,3 +382,44 @@ def distance_efficiency(wh: Warehouse) -> DataFrame:
     )
     order = F.array_position(F.array(*[F.lit(b) for b in DISTANCE_BANDS]), F.col("distance_category"))
     return r.orderBy(order)
+
+
+# ------------------------------------------------------------------ added views
+
+
+def hourly_zone_demand(wh: Warehouse) -> DataFrame:
+    """Trips, fare revenue and mean fare per pickup zone and pickup hour (0-23).
+
+    The hour is the pickup's own hour, from the quarter-hour time key. Zones
+    sharing a name and borough merge; facts without a zone row drop out.
+    """
+    facts = wh.facts.withColumn("hour", (F.col("pickup_time_key") / 100).cast("int"))
+    summary = M.key_summary(facts, ["pickup_location_key", "hour"])
+    zones = wh.attach_location(summary, "pickup_location_key", attributes=("location_id", "zone_name", "borough"))
+    r = M.rollup(zones.filter(F.col("location_id") > 0), ["zone_name", "borough", "hour"])
+    return r.select(
+        "zone_name",
+        "borough",
+        "hour",
+        _count("trips"),
+        _money_sum("revenue"),
+        M.mean_money().alias("avg_fare"),
+    ).orderBy("zone_name", "borough", "hour")
+
+
+def tip_rate_by_payment(wh: Warehouse) -> DataFrame:
+    """Tips as a share of fares per payment method: trips, tip and fare totals, tip_rate_pct.
+
+    tip_rate_pct = tip total * 100 / fare total, rounded to 2 places half
+    away from zero (a ratio of sums, so large fares weigh more).
+    """
+    s = wh.attach_payment(M.key_summary(wh.facts, ["payment_type_key"]), ["payment_name", "is_electronic"])
+    r = M.rollup(s, ["payment_name", "is_electronic"])
+    return r.select(
+        "payment_name",
+        "is_electronic",
+        _count("trips"),
+        _money_sum("tip_total", M.TIP),
+        _money_sum("fare_total"),
+        M.hundredths(F.col(M.TIP) * 1000000, F.col(M.FARE) * 100).alias("tip_rate_pct"),
+    ).orderBy(F.desc("trips"), "payment_name", "is_electronic")

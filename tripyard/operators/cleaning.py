@@ -65,11 +65,54 @@ def valid_values() -> Column:
     return F.coalesce(rule, F.lit(False))
 
 
+def filter_month(raw: DataFrame) -> DataFrame:
+    """Raw rows whose pickup lies in their file's month; null and stray pickups are dropped, not moved."""
+    return raw.filter(in_file_month())
+
+
+def filter_valid(raw: DataFrame) -> DataFrame:
+    """Raw rows with positive distance and fare and a rounded duration in (0, 1440) minutes."""
+    return raw.filter(valid_values())
+
+
 def keep_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows that become facts."""
+    """Raw rows that become facts (both filters in one predicate, so one pass)."""
     return raw.filter(in_file_month() & valid_values())
 
 
+def fill_codes(raw: DataFrame) -> DataFrame:
+    """Dimension keys of the coded columns: listed codes kept, anything else -1; null passengers 0."""
+    return raw.withColumns(
+        {
+            "vendor_key": code_key(F.coalesce("VendorID", F.lit(-1)), VENDOR_CODES),
+            "pickup_location_key": location_key("PULocationID"),
+            "dropoff_location_key": location_key("DOLocationID"),
+            "payment_type_key": code_key(F.coalesce("payment_type", F.lit(-1)), PAYMENT_CODES),
+            "rate_code_key": code_key(F.coalesce("RatecodeID", F.lit(-1)), RATE_CODES),
+            "passenger_count": F.coalesce(F.col("passenger_count"), F.lit(0)),
+        }
+    )
+
+
+OPTIONAL_AMOUNTS = (
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "total_amount",
+    "congestion_surcharge",
+)
+
+
+def default_columns(raw: DataFrame) -> DataFrame:
+    """Optional amounts added or null-filled with 0.0, and a missing trip type as -1."""
+    present = set(raw.columns)
+    filled = {c: _zero_if_missing(c, present) for c in OPTIONAL_AMOUNTS}
+    filled["trip_type"] = F.coalesce(F.col("trip_type"), F.lit(-1)) if "trip_type" in present else F.lit(-1)
+    return raw.withColumns(filled)
+
+
 def trip_id(id_cols: Sequence[str] = DEFAULT_ID_COLUMNS) -> Column:
     """A 128-bit hex id derived from the row's lineage; stable across reruns."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in id_cols]
@@ -104,17 +147,17 @@ def to_facts(
     if derive is not None:
         kept = kept.transform(derive)
     pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
-    facts = kept.select(
+    facts = fill_codes(kept).select(
         trip_id(id_cols).alias("trip_id"),
-        code_key(F.coalesce("VendorID", F.lit(-1)), VENDOR_CODES).alias("vendor_key"),
-        location_key("PULocationID").alias("pickup_location_key"),
-        location_key("DOLocationID").alias("dropoff_location_key"),
-        code_key(F.coalesce("payment_type", F.lit(-1)), PAYMENT_CODES).alias("payment_type_key"),
-        code_key(F.coalesce("RatecodeID", F.lit(-1)), RATE_CODES).alias("rate_code_key"),
+        "vendor_key",
+        "pickup_location_key",
+        "dropoff_location_key",
+        "payment_type_key",
+        "rate_code_key",
         date_key(pickup).alias("pickup_date_key"),
         time_key(pickup).alias("pickup_time_key"),
         time_key(dropoff).alias("dropoff_time_key"),
-        F.coalesce(F.col("passenger_count"), F.lit(0)).alias("passenger_count"),
+        "passenger_count",
         trip_duration().alias("trip_duration_minutes"),
         round_cents("trip_distance").alias("trip_distance_miles"),
         money("fare_amount").alias("fare_amount"),
@@ -139,8 +182,7 @@ def to_wide_facts(raw: DataFrame, id_cols: Sequence[str] = DEFAULT_ID_COLUMNS) -
     Unknown vendor and payment codes are null, unknown rate code and trip
     type 99; timestamps, the store-and-forward flag and every amount are kept.
     """
-    kept = keep_rows(raw)
-    cols = set(kept.columns)
+    kept = default_columns(keep_rows(raw))
     pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
     vendor, payment, rate, trip_type = (F.col(c) for c in ("VendorID", "payment_type", "RatecodeID", "trip_type"))
     wide = kept.select(
@@ -160,14 +202,9 @@ def to_wide_facts(raw: DataFrame, id_cols: Sequence[str] = DEFAULT_ID_COLUMNS) -
         F.col("store_and_fwd_flag"),
         F.when(payment.isin(*PAYMENT_CODES), payment).alias("payment_type_id"),
         round_cents("fare_amount").alias("fare_amount"),
-        _zero_if_missing("extra", cols).alias("extra"),
-        _zero_if_missing("mta_tax", cols).alias("mta_tax"),
-        _zero_if_missing("tip_amount", cols).alias("tip_amount"),
-        _zero_if_missing("tolls_amount", cols).alias("tolls_amount"),
+        *[F.col(c) for c in ("extra", "mta_tax", "tip_amount", "tolls_amount")],
         nan_to_null("ehail_fee").alias("ehail_fee"),
-        _zero_if_missing("improvement_surcharge", cols).alias("improvement_surcharge"),
-        _zero_if_missing("total_amount", cols).alias("total_amount"),
-        _zero_if_missing("congestion_surcharge", cols).alias("congestion_surcharge"),
+        *[F.col(c) for c in ("improvement_surcharge", "total_amount", "congestion_surcharge")],
         F.when(trip_type.isin(1, 2), trip_type).otherwise(F.lit(99)).alias("trip_type_id"),
         trip_duration().alias("trip_duration_minutes"),
     )

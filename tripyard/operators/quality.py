@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions import measures as M
-from tripyard.operators.cleaning import filter_outcome
+from tripyard.operators.cleaning import filter_outcome, in_file_month
 from tripyard.plans.warehouse import Warehouse, flag_known, flag_known_location
 from tripyard.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT
 from tripyard.sources.tables import TripSources
@@ -77,6 +77,39 @@ def trip_filter_audit(spark: SparkSession, sources: TripSources) -> DataFrame:
     )
 
 
+def out_of_month_breakdown(spark: SparkSession, sources: TripSources, window_days: int = 7) -> DataFrame:
+    """Why rows fall outside their file's month, per delivered file.
+
+    null_pickup: no pickup time; late_records: pickups in the ``window_days``
+    days before the month (records delivered a month late); early_records:
+    pickups in the ``window_days`` days after it; far_off: any other pickup
+    outside the month (clock errors). They add up to out_of_month.
+    """
+    from tripyard.sources.raw import read_raw_trips
+
+    raw = read_raw_trips(spark, sources)
+    pickup = F.col("lpep_pickup_datetime")
+    month_start = F.make_timestamp_ntz(
+        (F.col("file_month") / 100).cast("int"), F.col("file_month") % 100, F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+    )
+    next_start = month_start + F.expr("INTERVAL 1 MONTH")
+    window = F.expr(f"INTERVAL {int(window_days)} DAYS")
+    out = ~in_file_month()
+    late = out & pickup.isNotNull() & (pickup < month_start) & (pickup >= month_start - window)
+    early = out & pickup.isNotNull() & (pickup >= next_start) & (pickup < next_start + window)
+    return (
+        raw.groupBy("source_file")
+        .agg(
+            F.count_if(out).alias("out_of_month"),
+            F.count_if(out & pickup.isNull()).alias("null_pickup"),
+            F.count_if(late).alias("late_records"),
+            F.count_if(early).alias("early_records"),
+            F.count_if(out & pickup.isNotNull() & ~late & ~early).alias("far_off"),
+        )
+        .orderBy("source_file")
+    )
+
+
 def duplicate_raw_rows(spark: SparkSession, sources: TripSources) -> DataFrame:
     """Per delivered file: rows that exactly repeat another row of the same file.
 
