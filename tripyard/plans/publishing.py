@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators import analytics as A
@@ -32,17 +35,42 @@ def publish_views(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(counts, "view_name string, records bigint")
 
 
+REPORT_COLUMNS = (
+    "vendor_key",
+    "pickup_location_key",
+    "dropoff_location_key",
+    "payment_type_key",
+    "rate_code_key",
+    "pickup_date_key",
+    "pickup_time_key",
+    "passenger_count",
+    "trip_duration_minutes",
+    "trip_distance_miles",
+    "fare_amount",
+    "total_amount",
+    "tip_amount",
+)
+
+
 def write_report_workbook(wh: Warehouse, store: WarehouseStore, prefix: str = "report_") -> DataFrame:
     """Write the thirteen report tables, grouped in eight sections; one row per report.
 
+    The fact columns the reports read are persisted (memory, spilling to
+    disk) for the duration of the workbook, so the thirteen reports share
+    one scan instead of thirteen; lost blocks are recomputed from lineage.
     A report that fails fails the job; no empty table is written in its place.
     """
+    shared = wh.report_facts().select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    view = replace(wh, facts=shared, unique_trip_ids=True)
     rows = []
-    for section, reports in SECTIONS:
-        for name, build in reports:
-            table = store.name(prefix + name)
-            build(wh).write.mode("overwrite").format("parquet").saveAsTable(table)
-            rows.append((section, name, store.spark.table(table).count()))
+    try:
+        for section, reports in SECTIONS:
+            for name, build in reports:
+                table = store.name(prefix + name)
+                build(view).write.mode("overwrite").format("parquet").saveAsTable(table)
+                rows.append((section, name, store.spark.table(table).count()))
+    finally:
+        shared.unpersist()
     return store.spark.createDataFrame(rows, "section string, report_name string, records bigint")
 
 
