@@ -168,3 +168,15 @@ def test_stage_archive_and_reset(spark, sources):
     assert store.table("dim_time").count() == 96
     empty = L.reset_warehouse(store).first()
     assert tuple(empty) == (0, 0, None, None, 0)
+
+
+def test_report_workbook_to_csv_folders(spark, sources):
+    from tripyard.plans.publishing import write_report_workbook
+    from tripyard.plans.warehouse import Warehouse
+
+    store = new_store(spark, sources, seeded=False)
+    out = tempfile.mkdtemp(prefix="tripyard-reports-")
+    result = write_report_workbook(Warehouse.from_sources(spark, sources), store, path=out, fmt="csv").collect()
+    assert len(result) == 13 and len({r.section for r in result}) == 8
+    kpis = [r for r in result if r.report_name == "executive_kpis"][0]
+    assert kpis.records == 1 and kpis.section == "Executive KPIs"

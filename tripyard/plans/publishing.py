@@ -52,9 +52,15 @@ REPORT_COLUMNS = (
 )
 
 
-def write_report_workbook(wh: Warehouse, store: WarehouseStore, prefix: str = "report_") -> DataFrame:
+def write_report_workbook(
+    wh: Warehouse, store: WarehouseStore, prefix: str = "report_", path: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Write the thirteen report tables, grouped in eight sections; one row per report.
 
+    Reports become tables ``<prefix><report>`` in the store's database, or,
+    with ``path``, folders ``<path>/<section>/<report>`` in ``fmt`` (parquet
+    or csv with a header) for readers outside Spark.
+
     The fact columns the reports read are persisted (memory, spilling to
     disk) for the duration of the workbook, so the thirteen reports share
     one scan instead of thirteen; lost blocks are recomputed from lineage.
@@ -66,9 +72,19 @@ def write_report_workbook(wh: Warehouse, store: WarehouseStore, prefix: str = "r
     try:
         for section, reports in SECTIONS:
             for name, build in reports:
-                table = store.name(prefix + name)
-                build(view).write.mode("overwrite").format("parquet").saveAsTable(table)
-                rows.append((section, name, store.spark.table(table).count()))
+                report = build(view)
+                if path is None:
+                    table = store.name(prefix + name)
+                    report.write.mode("overwrite").format("parquet").saveAsTable(table)
+                    written = store.spark.table(table)
+                else:
+                    folder = f"{path.rstrip('/')}/{section.replace(' ', '_')}/{name}"
+                    writer = report.coalesce(1).write.mode("overwrite").format(fmt)
+                    if fmt == "csv":
+                        writer = writer.option("header", True)
+                    writer.save(folder)
+                    written = store.spark.read.format(fmt).option("header", True).load(folder)
+                rows.append((section, name, written.count()))
     finally:
         shared.unpersist()
     return store.spark.createDataFrame(rows, "section string, report_name string, records bigint")
