@@ -325,11 +325,11 @@ def infer_locations(facts: DataFrame, known: DataFrame, known_id: str = "Locatio
     """Placeholder rows for zone ids that facts use and ``known`` lacks.
 
     ``known`` is the zone lookup (``LocationID``) or a location dimension
-    (pass ``known_id="location_id"``); it is small, so the anti join against
-    it is a broadcast.
+    (pass ``known_id="location_id"``). Both sides of the anti join are
+    dimension-sized; the planner picks the join from their measured sizes.
     """
     known_ids = known.select(F.col(known_id).cast("int").alias("location_id"))
-    missing = used_zone_ids(facts).join(F.broadcast(known_ids), "location_id", "left_anti")
+    missing = used_zone_ids(facts).join(known_ids, "location_id", "left_anti")
     return placeholder_locations(missing)
 
 
@@ -400,10 +400,10 @@ def assign_location_keys(ids: DataFrame, locations: DataFrame) -> tuple[DataFram
     """
     existing = locations.select("location_id", "location_key").dropDuplicates(["location_id"])
     max_key = locations.agg(F.max(F.when(F.col("location_key") > 0, F.col("location_key")))).first()[0] or 0
-    found = ids.join(F.broadcast(existing), "location_id", "inner").select(
+    found = ids.join(existing, "location_id", "inner").select(
         "location_id", "location_key", F.lit(False).alias("is_new")
     )
-    missing = ids.join(F.broadcast(existing.select("location_id")), "location_id", "left_anti")
+    missing = ids.join(existing.select("location_id"), "location_id", "left_anti")
     allocated = ordinal_index(missing, "location_id").select(
         "location_id", (F.lit(max_key) + F.col("ordinal")).cast("int").alias("location_key")
     )
