@@ -72,10 +72,12 @@ def _fresh_store(spark: SparkSession, folder: str, purpose: str, seeded: bool =
 
 
 def read_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered trip row of both layouts in the unified raw schema."""
     return read_all_raw(spark, _sources(folder))
 
 
 def read_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered rows of one month, whichever layout delivered it."""
     return select_raw_columns(read_one_month(spark, _sources(folder), EXAMPLE_MONTH))
 
 
@@ -97,6 +99,7 @@ def wide_trip_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy one month's raw rows to its staging table; one row with the table's row count."""
     store = _fresh_store(spark, folder, "staging", seeded=False)
     rows = read_one_month(spark, _sources(folder), EXAMPLE_MONTH)
     return stage_one_month(store, rows, EXAMPLE_MONTH, mode="overwrite")
@@ -118,18 +121,22 @@ def archive_and_reread(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: row count, column list, earliest and latest pickup."""
     return Q.profile_raw(spark, _sources(folder))
 
 
 def trip_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: rows out of month, rows with bad values, rows kept."""
     return Q.trip_filter_audit(spark, _sources(folder))
 
 
 def out_of_month_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: out-of-month rows split into null, late, early and far-off pickups."""
     return Q.out_of_month_breakdown(spark, _sources(folder))
 
 
 def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: rows that exactly repeat another row of the same file."""
     return Q.duplicate_raw_rows(spark, _sources(folder))
 
 
@@ -137,46 +144,57 @@ def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """The vendor dimension seed."""
     return D.dim_vendor(spark)
 
 
 def dim_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment type dimension seed."""
     return D.dim_payment_type(spark)
 
 
 def dim_rate_code(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate code dimension seed."""
     return D.dim_rate_code(spark)
 
 
 def dim_trip_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip type dimension seed of the wide layout."""
     return D.dim_trip_type(spark)
 
 
 def wide_dimension_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide layout's vendor, rate code and payment type seeds."""
     return D.wide_dimension_seeds(spark)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension, 2018-01-01 to 2030-12-31."""
     return D.dim_date(spark)
 
 
 def extend_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The default calendar extended to 2035-12-31."""
     return D.extend_dim_date(D.dim_date(spark), *EXTEND_RANGE)
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The clock dimension: 96 quarter hours."""
     return D.dim_time(spark)
 
 
 def zones_to_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide layout's location rows from the zone lookup."""
     return D.zones_to_locations(_sources(folder).read_zones(spark))
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """The location dimension: lookup zones plus placeholders for ids valid trips use."""
     return _warehouse(spark, folder).location_dimension()
 
 
 def infer_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Placeholder location rows for zone ids valid trips use but the lookup lacks."""
     wh = _warehouse(spark, folder)
     return D.infer_locations(wh.facts, wh.zones)
 
@@ -290,6 +308,7 @@ def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load one delivered month end to end into a fresh warehouse."""
     store = _fresh_store(spark, folder, "monthly-load")
     return L.monthly_load(
         spark, _sources(folder), store, EXAMPLE_MONTH, stage=True, archive_root=scratch_location(spark, "archive")
@@ -297,11 +316,13 @@ def monthly_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill a month range into a fresh warehouse; one status row per month."""
     store = _fresh_store(spark, folder, "backfill")
     return L.backfill(spark, _sources(folder), store, *BACKFILL_RANGE)
 
 
 def run_load_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the load-request table on an empty warehouse; one outcome row per request."""
     store = _fresh_store(spark, folder, "requests")
     sources = _sources(folder)
     outcomes, _ = L.run_load_requests(spark, sources, store, sources.read_load_requests(spark))
@@ -309,6 +330,7 @@ def run_load_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_monthly_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the load requests, keeping the month-by-zone summary in step; returns the summary."""
     store = _fresh_store(spark, folder, "zone-summary")
     sources = _sources(folder)
     _, loaded = L.run_load_requests(spark, sources, store, sources.read_load_requests(spark))
@@ -325,9 +347,11 @@ def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_workbook(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the thirteen report tables in eight sections; one row per report."""
     store = _fresh_store(spark, folder, "reports", seeded=False)
     return write_report_workbook(_warehouse(spark, folder), store)
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the four warehouse views; one row per view with its row count."""
     return publish(_warehouse(spark, folder))

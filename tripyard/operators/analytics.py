@@ -70,6 +70,7 @@ def daily_trends(wh: Warehouse, year: int = 2024) -> DataFrame:
 
 
 def weekend_vs_weekday(wh: Warehouse) -> DataFrame:
+    """Trips, fare revenue, mean fare and mean duration for weekday and weekend pickups."""
     r = M.rollup(_by_date(wh, ["is_weekend"]), ["is_weekend"])
     return r.select(
         "is_weekend",
@@ -82,6 +83,7 @@ def weekend_vs_weekday(wh: Warehouse) -> DataFrame:
 
 
 def monthly_trends(wh: Warehouse) -> DataFrame:
+    """Trips, fare revenue, mean distance and passengers for every calendar month with trips."""
     r = M.rollup(_by_date(wh, ["year", "month", "month_name"]), ["year", "month", "month_name"])
     return r.select(
         "year",
@@ -95,6 +97,7 @@ def monthly_trends(wh: Warehouse) -> DataFrame:
 
 
 def seasonal_trends(wh: Warehouse) -> DataFrame:
+    """Trips, fare revenue, mean fare and mean distance per meteorological season, all years together."""
     r = M.rollup(_by_date(wh, ["season"]), ["season"])
     return r.select(
         "season",
@@ -106,6 +109,7 @@ def seasonal_trends(wh: Warehouse) -> DataFrame:
 
 
 def top_revenue_days(wh: Warehouse, k: int = 20) -> DataFrame:
+    """The k days with the highest fare revenue, with trip count and mean fare; ties by date."""
     r = M.rollup(_by_date(wh, ["full_date", "day_name"]), ["full_date", "day_name"])
     return (
         r.select(
@@ -163,6 +167,7 @@ def trip_summary_by_date(wh: Warehouse) -> DataFrame:
 
 
 def rush_hour_demand(wh: Warehouse) -> DataFrame:
+    """Trip counts and mean fare by part of day and rush-hour flag of the pickup quarter hour."""
     s = wh.attach_time(M.key_summary(wh.facts, ["pickup_time_key"]), ["time_of_day", "is_rush_hour"])
     r = M.rollup(s, ["time_of_day", "is_rush_hour"])
     return r.select(
@@ -171,6 +176,7 @@ def rush_hour_demand(wh: Warehouse) -> DataFrame:
 
 
 def business_hours_efficiency(wh: Warehouse) -> DataFrame:
+    """Mean duration and distance of trips picked up inside and outside business hours."""
     s = wh.attach_time(M.key_summary(wh.facts, ["pickup_time_key"]), ["is_business_hours"])
     r = M.rollup(s, ["is_business_hours"])
     return r.select(
@@ -184,6 +190,7 @@ def business_hours_efficiency(wh: Warehouse) -> DataFrame:
 
 
 def top_pickup_zones(wh: Warehouse, k: int = 20) -> DataFrame:
+    """The k pickup zones (name and borough) with most trips, with fare revenue, mean distance and fare."""
     zones = _by_pickup_zone(wh).filter(F.col("location_id") > 0)
     r = M.rollup(zones, ["zone_name", "borough"])
     return (
@@ -201,6 +208,7 @@ def top_pickup_zones(wh: Warehouse, k: int = 20) -> DataFrame:
 
 
 def top_dropoff_zones(wh: Warehouse, k: int = 20) -> DataFrame:
+    """The k dropoff zones (name and borough) with most trips, with their fare revenue."""
     summary = M.key_summary(wh.facts, ["dropoff_location_key"])
     zones = wh.attach_location(summary, "dropoff_location_key", attributes=("location_id", "zone_name", "borough"))
     r = M.rollup(zones.filter(F.col("location_id") > 0), ["zone_name", "borough"])
@@ -212,6 +220,7 @@ def top_dropoff_zones(wh: Warehouse, k: int = 20) -> DataFrame:
 
 
 def popular_routes(wh: Warehouse, min_trips: int = 100, k: int = 30) -> DataFrame:
+    """The k most frequent pickup-to-dropoff zone pairs with at least ``min_trips`` trips, with mean distance, fare and duration."""
     routes = _by_route(wh).filter((F.col("pickup_location_id") > 0) & (F.col("dropoff_location_id") > 0))
     r = M.rollup(
         routes.select(
@@ -289,6 +298,7 @@ def zone_revenue_by_county(wh: Warehouse) -> DataFrame:
 
 
 def payment_distribution(wh: Warehouse) -> DataFrame:
+    """Trips, share of trips, fare revenue and mean fare per payment method (names merge)."""
     s = wh.attach_payment(M.key_summary(wh.facts, ["payment_type_key"]), ["payment_name", "is_electronic"])
     r = M.rollup(s, ["payment_name", "is_electronic"])
     return r.select(
@@ -302,6 +312,7 @@ def payment_distribution(wh: Warehouse) -> DataFrame:
 
 
 def payment_analysis_view(wh: Warehouse) -> DataFrame:
+    """Trips, charged revenue (total_amount), mean tip and share of trips per payment method."""
     s = wh.attach_payment(M.key_summary(wh.facts, ["payment_type_key"]), ["payment_name", "is_electronic"])
     r = M.rollup(s, ["payment_name", "is_electronic"])
     return r.select(
@@ -315,6 +326,7 @@ def payment_analysis_view(wh: Warehouse) -> DataFrame:
 
 
 def vendor_comparison(wh: Warehouse) -> DataFrame:
+    """Listed vendors compared on trips, fare revenue and mean fare, distance, duration and passengers."""
     s = wh.attach_vendor(M.key_summary(wh.facts, ["vendor_key"]), ["vendor_id", "vendor_name"])
     r = M.rollup(s.filter(F.col("vendor_id") > 0), ["vendor_name"])
     return r.select(
@@ -329,6 +341,7 @@ def vendor_comparison(wh: Warehouse) -> DataFrame:
 
 
 def rate_code_usage(wh: Warehouse) -> DataFrame:
+    """Trips, share of trips, mean fare and mean distance per rate code."""
     s = wh.attach_rate_code(M.key_summary(wh.facts, ["rate_code_key"]), ["rate_code_desc"])
     r = M.rollup(s, ["rate_code_desc"])
     return r.select(
