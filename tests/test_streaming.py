@@ -123,3 +123,22 @@ def test_quarter_hour_demand_stream_equals_batch_aggregate(spark, sources, month
         F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").cast("decimal(20,2)").alias("revenue")
     )
     assert sorted(demand_table(store).collect()) == sorted(expected.collect())
+
+
+def test_demand_merge_is_idempotent_per_batch(spark, sources):
+    from tripyard.streaming.trips import _merge_demand
+
+    store = WarehouseStore.create(spark, tempfile.mkdtemp(prefix="tripyard-wh-"))
+    raw = read_raw_trips(spark, sources, keep_origin=True)
+    first = raw.filter(F.col("file_month") <= 202012)
+    second = raw.filter(F.col("file_month") > 202012)
+    merge = _merge_demand(store)
+    merge(first, 0)
+    merge(first, 0)  # replay of batch 0 after a failure: adds nothing
+    merge(second, 1)
+    merge(first, 0)  # a stale replay of an older batch adds nothing either
+    facts = to_facts(raw)
+    expected = facts.groupBy("pickup_date_key", "pickup_time_key", "pickup_location_key").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").cast("decimal(20,2)").alias("revenue")
+    )
+    assert sorted(demand_table(store).collect()) == sorted(expected.collect())

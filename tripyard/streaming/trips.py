@@ -12,9 +12,10 @@ already has facts is skipped, so a batch replayed after a failure, or a file
 delivered again, adds nothing.
 
 ``quarter_hour_demand_stream`` keeps running trip counts and fare revenue per
-pickup day, quarter hour and zone. No watermark drops late rows; the running
-totals live in the state store, and each micro-batch merges the groups it
-changed into a result table, rewriting only the months those groups fall in.
+pickup day, quarter hour and zone. No watermark drops late rows. Each
+micro-batch aggregates its own rows and adds them to the result table,
+rewriting only the months it touched; the totals live in that table, so no
+streaming state grows with the years of history.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.operators.cleaning import to_facts
 from tripyard.operators.dimensions import infer_locations
+from tripyard.plans.loading import month_summary
 from tripyard.plans.store import WarehouseStore, overwrite_partitions
 from tripyard.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, ORIGIN_FILE, ORIGIN_ROW
 from tripyard.session import ensure_checkpoint_dir
@@ -75,16 +77,18 @@ def _append_batch(store: WarehouseStore):
     def process(batch: DataFrame, batch_id: int) -> None:
         loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         raw = _one_file_per_month(batch)
-        facts = to_facts(raw, F.lit(loaded_at).cast("timestamp"))
-        # Materialise the batch's facts once: they feed the placeholder
-        # inference, the month guard and the append.
-        facts = facts.checkpoint(eager=True)
-        store.add_locations(infer_locations(facts, store.table("dim_location"), known_id="location_id"))
-        months = [r[0] for r in facts.select("pickup_month").distinct().collect()]
-        already = store.loaded_months(months)
-        fresh = facts.filter(~F.col("pickup_month").isin(list(already))) if already else facts
-        if months and set(months) - already:
-            store.append_facts(fresh)
+        # A small per-month summary of the batch (months times zone pairs)
+        # drives the month guard and the placeholder rows; the facts are then
+        # written straight from the batch files in one append job.
+        summary = month_summary(raw).filter(F.col("file_month").isNotNull()).checkpoint(eager=True)
+        store.add_locations(
+            infer_locations(summary.filter(F.col("kept") > 0), store.table("dim_location"), known_id="location_id")
+        )
+        months = [r[0] for r in summary.filter(F.col("kept") > 0).select("file_month").distinct().collect()]
+        fresh = sorted(set(months) - store.loaded_months(months))
+        if fresh:
+            facts = to_facts(raw.filter(F.col("file_month").isin(fresh)), F.lit(loaded_at).cast("timestamp"))
+            store.append_facts(facts)
 
     return process
 
@@ -108,28 +112,52 @@ def load_trip_stream(
 
 
 DEMAND = "quarter_hour_demand"
+DEMAND_KEYS = ["pickup_date_key", "pickup_time_key", "pickup_location_key"]
 
 
 def _merge_demand(store: WarehouseStore):
+    """Add each micro-batch's partial counts to the result table, once.
+
+    The running totals live in the result table itself, partitioned by month,
+    not in the streaming state store, so state never grows with history.
+    Every rewritten month partition records the id of the batch that wrote
+    it; a replayed batch skips the months it already merged, which makes the
+    merge idempotent per partition even if a failure interrupted its commit.
+    """
     spark = store.spark
     table = store.name(DEMAND)
 
-    def process(updated: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} (pickup_date_key int, pickup_time_key int, "
-            "pickup_location_key int, trips bigint, revenue decimal(20,2), pickup_month int) "
+            "pickup_location_key int, trips bigint, revenue decimal(20,2), merged_batch bigint, pickup_month int) "
             "USING parquet PARTITIONED BY (pickup_month)"
         )
-        changed = updated.withColumn("pickup_month", (F.col("pickup_date_key") / 100).cast("int")).checkpoint(eager=True)
-        months = [r[0] for r in changed.select("pickup_month").distinct().collect()]
+        facts = to_facts(batch, F.lit(None).cast("timestamp"))
+        partial = (
+            facts.groupBy(*DEMAND_KEYS, "pickup_month")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum("fare_amount").alias("revenue"))
+            .checkpoint(eager=True)
+        )
+        months = [r[0] for r in partial.select("pickup_month").distinct().collect()]
         if not months:
             return
-        keys = ["pickup_date_key", "pickup_time_key", "pickup_location_key"]
         current = store.table(DEMAND).filter(F.col("pickup_month").isin(months))
+        done = {
+            r[0]
+            for r in current.groupBy("pickup_month").agg(F.max("merged_batch")).collect()
+            if r[1] is not None and r[1] >= batch_id
+        }
+        todo = [m for m in months if m not in done]
+        if not todo:
+            return
         merged = (
-            current.join(changed.select(*keys), keys, "left_anti")
-            .unionByName(changed)
-            .select(*keys, "trips", "revenue", "pickup_month")
+            current.filter(F.col("pickup_month").isin(todo))
+            .select(*DEMAND_KEYS, "pickup_month", "trips", "revenue")
+            .unionByName(partial.filter(F.col("pickup_month").isin(todo)))
+            .groupBy(*DEMAND_KEYS, "pickup_month")
+            .agg(F.sum("trips").cast("bigint").alias("trips"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+            .select(*DEMAND_KEYS, "trips", "revenue", F.lit(batch_id).cast("bigint").alias("merged_batch"), "pickup_month")
             .checkpoint(eager=True)
         )
         overwrite_partitions(merged, table)
@@ -147,22 +175,17 @@ def quarter_hour_demand_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the running per-quarter-hour demand aggregate over arriving trip files."""
+    """Start the running per-quarter-hour demand over arriving trip files.
+
+    Rows are cleaned as facts, so rows outside their file month never count;
+    late rows always count, however old their quarter hour.
+    """
     ensure_checkpoint_dir(spark)
     raw = raw_trip_stream(spark, current_folder, legacy_folder, max_files_per_trigger)
-    facts = to_facts(raw, F.lit(None).cast("timestamp"))
-    running = facts.groupBy("pickup_date_key", "pickup_time_key", "pickup_location_key").agg(
-        F.count(F.lit(1)).cast("bigint").alias("trips"),
-        F.sum("fare_amount").cast("decimal(20,2)").alias("revenue"),
-    )
-    writer = (
-        running.writeStream.outputMode("update")
-        .foreachBatch(_merge_demand(store))
-        .option("checkpointLocation", checkpoint_location)
-    )
+    writer = raw.writeStream.foreachBatch(_merge_demand(store)).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.queryName(f"quarter_hour_demand_{store.database}").start()
 
 
 def demand_table(store: WarehouseStore) -> DataFrame:
-    return store.table(DEMAND).select("pickup_date_key", "pickup_time_key", "pickup_location_key", "trips", "revenue")
+    return store.table(DEMAND).select(*DEMAND_KEYS, "trips", "revenue")
