@@ -180,3 +180,31 @@ def test_report_workbook_to_csv_folders(spark, sources):
     assert len(result) == 13 and len({r.section for r in result}) == 8
     kpis = [r for r in result if r.report_name == "executive_kpis"][0]
     assert kpis.records == 1 and kpis.section == "Executive KPIs"
+
+
+def test_stored_warehouse_answers_like_the_cleaned_inputs(spark, sources):
+    from tripyard.operators import analytics as A
+    from tripyard.operators import approx as X
+    from tripyard.operators import quality as Q
+    from tripyard.operators import reports as R
+    from tripyard.plans.warehouse import Warehouse
+
+    store = new_store(spark, sources)
+    L.backfill(spark, sources, store, "2019-01", "2024-12", loaded_at=LOADED_AT)
+    stored = Warehouse.from_tables(spark, store.database)
+    direct = Warehouse.from_sources(spark, sources, loaded_at=LOADED_AT)
+    builders = [
+        A.daily_trends, A.weekend_vs_weekday, A.monthly_trends, A.seasonal_trends, A.top_revenue_days,
+        A.month_over_month, A.trip_summary_by_date, A.rush_hour_demand, A.business_hours_efficiency,
+        A.top_pickup_zones, A.top_dropoff_zones, A.airport_trips, A.trip_summary_by_location,
+        A.zone_revenue_by_county, A.payment_distribution, A.payment_analysis_view, A.vendor_comparison,
+        A.rate_code_usage, A.passenger_distribution, A.hourly_zone_demand, A.tip_rate_by_payment,
+        R.executive_kpis, R.executive_top_zones, R.demand_summary, R.demand_heatmap, R.revenue_by_zone,
+        R.revenue_by_vendor, R.efficiency_summary, R.efficiency_by_zone, R.spatial_flow,
+        R.passenger_mix_report, R.payment_report, R.revenue_by_rate_code, R.vendor_performance,
+        Q.orphan_keys, Q.trip_metrics, Q.fact_coverage, Q.orphan_time_keys, Q.table_counts,
+        Q.constraint_violations, X.approx_distinct_routes,
+    ]
+    for build in builders:
+        assert sorted(build(stored).collect()) == sorted(build(direct).collect()), build.__name__
+    assert sorted(A.popular_routes(stored, min_trips=2).collect()) == sorted(A.popular_routes(direct, min_trips=2).collect())
