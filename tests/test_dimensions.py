@@ -128,3 +128,23 @@ def test_assign_location_keys_against_brute_force(spark):
         i: (k, False) for i, (k, _) in expected.items()
     }
     assert more.count() == 0
+
+
+def test_zone_lookup_from_csv(spark, tmp_path):
+    from tripyard.sources.zones import read_zones
+
+    # A made-up four-zone lookup in the headed, quoted CSV form.
+    path = tmp_path / "zones.csv"
+    path.write_text(
+        '"LocationID","Borough","Zone","service_zone"\n'
+        '1,"EWR","Newark Airport","EWR"\n'
+        '2,"Queens","Jamaica Bay","Boro Zone"\n'
+        '3,"Brooklyn","Miller\'s Point / Dock","Boro Zone"\n'
+        '264,"Unknown","N/A","N/A"\n'
+    )
+    zones = read_zones(spark, str(path))
+    rows = {r.LocationID: r for r in zones.collect()}
+    assert rows[264].Zone == "N/A" and rows[264].service_zone == "N/A"
+    assert rows[3].Zone == "Miller's Point / Dock"
+    dim = {r.location_key: r for r in D.zone_locations(zones).collect()}
+    assert dim[1].is_airport and not dim[2].is_airport and dim[2].is_boro_zone

@@ -14,13 +14,8 @@ from tripyard.schemas import TAXI_ZONES
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """Read the zone lookup from Parquet, or from a headed, quoted CSV file."""
     if path.lower().endswith(".csv"):
-        df = (
-            spark.read.option("header", True)
-            .option("quote", '"')
-            .option("nullValue", "\u0000")  # keep the text 'N/A' and empty strings as given
-            .schema(TAXI_ZONES)
-            .csv(path)
-        )
+        # Headed, quoted CSV; 'N/A' is ordinary text to the CSV reader.
+        df = spark.read.option("header", True).option("quote", '"').schema(TAXI_ZONES).csv(path)
     else:
         df = spark.read.parquet(path)
     return df.select(
