@@ -1,4 +1,4 @@
 -- uses: raw, facts
-SELECT ROUND(AVG(trip_duration_minutes), 2) AS avg_duration_min, ROUND(AVG(trip_distance_miles), 2) AS avg_distance_miles,
-       ROUND(AVG(trip_distance_miles) / NULLIF(AVG(trip_duration_minutes), 0) * 60, 2) AS avg_speed_kmh
+SELECT CASE WHEN (COUNT(*)) = 0 THEN NULL ELSE CAST(sign(100 * SUM(CAST(trip_duration_minutes AS HUGEINT))) * ((2 * abs(100 * SUM(CAST(trip_duration_minutes AS HUGEINT))) + (COUNT(*))) // (2 * (COUNT(*)))) AS DOUBLE) / 100 END AS avg_duration_min, CASE WHEN (COUNT(*)) = 0 THEN NULL ELSE CAST(sign(SUM(CAST(round_even(trip_distance_miles * 100, 0) AS HUGEINT))) * ((2 * abs(SUM(CAST(round_even(trip_distance_miles * 100, 0) AS HUGEINT))) + (COUNT(*))) // (2 * (COUNT(*)))) AS DOUBLE) / 100 END AS avg_distance_miles,
+       CASE WHEN (SUM(CAST(trip_duration_minutes AS HUGEINT))) = 0 THEN NULL ELSE CAST(sign(60 * SUM(CAST(round_even(trip_distance_miles * 100, 0) AS HUGEINT))) * ((2 * abs(60 * SUM(CAST(round_even(trip_distance_miles * 100, 0) AS HUGEINT))) + (SUM(CAST(trip_duration_minutes AS HUGEINT)))) // (2 * (SUM(CAST(trip_duration_minutes AS HUGEINT))))) AS DOUBLE) / 100 END AS avg_speed_kmh
 FROM facts

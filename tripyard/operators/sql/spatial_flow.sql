@@ -1,6 +1,6 @@
 -- uses: raw, facts, dims
 SELECT p.zone_name AS pickup_zone, d.zone_name AS dropoff_zone, COUNT(*) AS trip_count,
-       ROUND(AVG(f.trip_duration_minutes), 2) AS avg_duration, ROUND(AVG(f.trip_distance_miles), 2) AS avg_distance,
+       CASE WHEN (COUNT(*)) = 0 THEN NULL ELSE CAST(sign(100 * SUM(CAST(f.trip_duration_minutes AS HUGEINT))) * ((2 * abs(100 * SUM(CAST(f.trip_duration_minutes AS HUGEINT))) + (COUNT(*))) // (2 * (COUNT(*)))) AS DOUBLE) / 100 END AS avg_duration, CASE WHEN (COUNT(*)) = 0 THEN NULL ELSE CAST(sign(SUM(CAST(round_even(f.trip_distance_miles * 100, 0) AS HUGEINT))) * ((2 * abs(SUM(CAST(round_even(f.trip_distance_miles * 100, 0) AS HUGEINT))) + (COUNT(*))) // (2 * (COUNT(*)))) AS DOUBLE) / 100 END AS avg_distance,
        CAST(SUM(f.fare_amount) AS DOUBLE) AS total_revenue
 FROM facts f
 JOIN dim_location p ON f.pickup_location_key = p.location_key
