@@ -30,7 +30,7 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding the input tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
-    parser.add_argument("--output", help="write the result here instead of showing it")
+    parser.add_argument("--output", help="write the result to this new folder instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=50, help="rows to show")
     args = parser.parse_args(argv)
@@ -46,7 +46,7 @@ def main(argv=None) -> int:
     spark = build_session(f"tripyard-{args.job}")
     result = registry[args.job](spark, args.folder)
     if args.output:
-        writer = result.write.mode("overwrite").format(args.format)
+        writer = result.write.mode("errorifexists").format(args.format)
         if args.format == "csv":
             writer = writer.option("header", True)
         writer.save(args.output)

@@ -59,7 +59,8 @@ def write_report_workbook(
 
     Reports become tables ``<prefix><report>`` in the store's database, or,
     with ``path``, folders ``<path>/<section>/<report>`` in ``fmt`` (parquet
-    or csv with a header) for readers outside Spark.
+    or csv with a header) for readers outside Spark; existing folders are
+    never replaced (the write fails instead).
 
     The fact columns the reports read are persisted (memory, spilling to
     disk) for the duration of the workbook, so the thirteen reports share
@@ -79,7 +80,7 @@ def write_report_workbook(
                     written = store.spark.table(table)
                 else:
                     folder = f"{path.rstrip('/')}/{section.replace(' ', '_')}/{name}"
-                    writer = report.coalesce(1).write.mode("overwrite").format(fmt)
+                    writer = report.coalesce(1).write.mode("errorifexists").format(fmt)
                     if fmt == "csv":
                         writer = writer.option("header", True)
                     writer.save(folder)
@@ -95,7 +96,8 @@ def write_wide_facts(spark: SparkSession, wide: DataFrame, path: str) -> DataFra
 
     The rebalance hint lets adaptive execution split a heavy day across
     tasks and merge light ones, so no single task writes a hot day alone.
+    An existing folder at ``path`` is never replaced (the write fails).
     """
-    wide.hint("rebalance", "pickup_date_key").write.mode("overwrite").partitionBy("pickup_date_key").parquet(path)
+    wide.hint("rebalance", "pickup_date_key").write.mode("errorifexists").partitionBy("pickup_date_key").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*wide.columns)
