@@ -18,7 +18,11 @@ def _text(name: str) -> str:
 
 def reference_sql(query: str) -> str:
     """The full SQL of one query, with the shared CTEs it uses prepended."""
-    body = _text(f"{query}.sql")
+    return expand_sql(_text(f"{query}.sql"))
+
+
+def expand_sql(body: str) -> str:
+    """Prepend the shared CTEs named by ``-- uses:`` lines of a SQL text."""
     ctes = []
     for line in body.splitlines():
         if line.startswith("-- uses:"):
