@@ -14,7 +14,7 @@ Repeated raw rows stay separate facts with different ids.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,13 +119,11 @@ def trip_id(id_cols: Sequence[str] = DEFAULT_ID_COLUMNS) -> Column:
     return F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, 32)
 
 
-def _loaded_at(loaded_at) -> Column:
+def _loaded_at(loaded_at: "Column | _dt.datetime | None") -> Column:
     if loaded_at is None:
         return F.current_timestamp()
     if isinstance(loaded_at, Column):
         return loaded_at.cast("timestamp")
-    if isinstance(loaded_at, _dt.datetime):
-        return F.lit(loaded_at).cast("timestamp")
     return F.lit(loaded_at).cast("timestamp")
 
 
@@ -133,7 +131,7 @@ def to_facts(
     raw: DataFrame,
     loaded_at=None,
     id_cols: Sequence[str] = DEFAULT_ID_COLUMNS,
-    derive: "callable | None" = None,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Facts of the kept raw rows, in the fact table's column order.
 

@@ -31,6 +31,11 @@ def _ddl(schema: T.StructType) -> str:
 
 @contextmanager
 def _dynamic_partition_overwrite(spark: SparkSession):
+    """Session-wide dynamic partition overwrite for the duration of one write.
+
+    Catalog-table inserts read the mode from the session, so it is set and
+    restored around the write; run one warehouse write per session at a time.
+    """
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
