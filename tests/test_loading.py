@@ -208,3 +208,24 @@ def test_stored_warehouse_answers_like_the_cleaned_inputs(spark, sources):
     for build in builders:
         assert sorted(build(stored).collect()) == sorted(build(direct).collect()), build.__name__
     assert sorted(A.popular_routes(stored, min_trips=2).collect()) == sorted(A.popular_routes(direct, min_trips=2).collect())
+
+
+def test_monthly_files_as_delivered(spark, sources, tmp_path):
+    """Monthly files without a source_file column, one per month, in both layouts."""
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    for path, month in ((sources.current[0], "2024-03"), (sources.legacy[0], "2020-01")):
+        table = pq.read_table(path)
+        name = f"green_tripdata_{month}.parquet"
+        rows = table.filter(pq.ParquetFile(path).read().column("source_file").to_pandas().eq(name).values)
+        pq.write_table(rows.drop(["source_file"]), folder / name)
+    delivered = TripSources.from_monthly_files(spark, str(folder), zones=sources.zones)
+    assert len(delivered.current) == 1 and len(delivered.legacy) == 1
+    got = read_raw_trips(spark, delivered)
+    expected = read_raw_trips(spark, sources).filter(
+        F.col("source_file").isin("green_tripdata_2024-03.parquet", "green_tripdata_2020-01.parquet")
+    )
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert read_month(spark, delivered, "2020-01").count() == expected.filter(F.col("file_month") == 202001).count()

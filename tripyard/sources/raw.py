@@ -36,10 +36,15 @@ def _read_layout(spark: SparkSession, paths: Sequence[str], layout) -> DataFrame
     if not paths:
         return None
     df = spark.read.schema(layout).parquet(*paths)
+    delivered = spark.read.parquet(*paths).columns
+    # Folded tables carry the delivered file name as a column; monthly files
+    # as delivered do not, and their own file name is the delivered name.
+    source = F.col("source_file") if "source_file" in delivered else F.col("_metadata.file_name")
     # Position of each row in its physical file: with the file name and the
     # delivered file name it identifies a raw row across reruns.
     return df.select(
-        "*",
+        source.alias("source_file"),
+        *[c for c in df.columns if c != "source_file"],
         F.col("_metadata.file_name").alias(ORIGIN_FILE),
         F.col("_metadata.row_index").alias(ORIGIN_ROW),
     )

@@ -33,6 +33,30 @@ class TripSources:
             load_requests=join(folder, "load_requests.parquet"),
         )
 
+    @classmethod
+    def from_monthly_files(
+        cls, spark: SparkSession, folder: str, zones: str | None = None, load_requests: str | None = None
+    ) -> "TripSources":
+        """Delivered monthly files ``green_tripdata_YYYY-MM.parquet`` in a folder, sorted by layout.
+
+        Files are listed by Spark (file names only, no contents are read) and
+        each file's layout is told from its footer: wide integer zone ids or a
+        float vendor code mark the legacy layout. Reading each layout with its
+        own schema avoids the int/double merge failure between months.
+        """
+        listing = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "green_tripdata_*.parquet")
+            .load(folder)
+            .select("path")
+        )
+        current, legacy = [], []
+        for (path,) in listing.orderBy("path").collect():
+            fields = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
+            is_legacy = fields.get("PULocationID") == "bigint" or fields.get("VendorID") == "double"
+            (legacy if is_legacy else current).append(path)
+        return cls(current=tuple(current), legacy=tuple(legacy), zones=zones, load_requests=load_requests)
+
     def read_zones(self, spark: SparkSession) -> DataFrame:
         from tripyard.sources.zones import read_zones
 

@@ -49,8 +49,12 @@ def raw_trip_stream(
         reader = spark.readStream.schema(layout)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(folder).select(
-            "*",
+        stream = reader.parquet(folder)
+        stream = stream.select(
+            # A landing file either names its delivered file (a source_file
+            # column or folder) or is the delivered monthly file itself.
+            F.coalesce(F.col("source_file"), F.col("_metadata.file_name")).alias("source_file"),
+            *[c for c in stream.columns if c != "source_file"],
             F.col("_metadata.file_name").alias(ORIGIN_FILE),
             F.col("_metadata.row_index").alias(ORIGIN_ROW),
         )
