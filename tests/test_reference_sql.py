@@ -17,3 +17,21 @@ def test_query_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
     result = getattr(jobs, name)(spark, folder)
     assert_same_rows(result, folder, QUERIES[name], ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ["daily_trends", "rush_hour_demand", "demand_heatmap", "trip_metrics"])
+def test_results_ignore_session_time_zone(spark, name):
+    """Trip times are wall-clock values: a session in a daylight-saving zone gives the same answers."""
+    from tripyard.operators import analytics, quality, reports
+    from tripyard.plans.warehouse import Warehouse
+    from tripyard.sources.tables import TripSources
+
+    folder = data_dir("sf0.01")
+    build = getattr(analytics, name, None) or getattr(reports, name, None) or getattr(quality, name)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        result = build(Warehouse.from_sources(spark, TripSources.in_folder(folder)))
+        assert_same_rows(result, folder, QUERIES[name], ordered=name in ORDERED)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
