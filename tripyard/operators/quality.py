@@ -241,10 +241,6 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
         ("dim_rate_code", wh.rate_codes, "rate_code_key", "rate_code_id", "uq_dim_rate_code_id"),
     ]
     results = []
-    pk_fact = wh.facts.agg(_key_rule(wh.facts, "trip_id").alias("v")).select(
-        F.lit("pk_fact_trips").alias("rule_name"), F.col("v").cast("bigint").alias("violations")
-    )
-    results.append(pk_fact)
     for name, df, key, natural, uq_name in dims:
         results.append(
             df.agg(_key_rule(df, key).alias("v")).select(
@@ -257,8 +253,10 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
                 F.lit(uq_name).alias("rule_name"), F.col("v").cast("bigint").alias("violations")
             )
         )
+    # One pass over the fact answers its primary key and all six foreign keys.
     f = wh.facts.select(
-        "vendor_key", "pickup_location_key", "dropoff_location_key", "payment_type_key", "rate_code_key", "pickup_date_key"
+        "trip_id", "vendor_key", "pickup_location_key", "dropoff_location_key", "payment_type_key", "rate_code_key",
+        "pickup_date_key",
     )
     f = flag_known(f, wh, "vendor_key", "vendors", "vendor_key", "_vendor")
     f = flag_known_location(f, wh, "pickup_location_key", "_pickup_location")
@@ -274,8 +272,12 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
         ("fk_rate_code", "rate_code_key", "_rate_code"),
         ("fk_pickup_date", "pickup_date_key", "_pickup_date"),
     ]
-    fk = f.agg(*[F.count_if(F.col(k).isNotNull() & ~F.col(flag)).alias(rule) for rule, k, flag in fk_keys])
-    results.append(_stack([(rule, F.col(rule)) for rule, _, _ in fk_keys], "rule_name", "violations", fk))
+    fact_rules = f.agg(
+        _key_rule(f, "trip_id").alias("pk_fact_trips"),
+        *[F.count_if(F.col(k).isNotNull() & ~F.col(flag)).alias(rule) for rule, k, flag in fk_keys],
+    )
+    rules = [("pk_fact_trips", F.col("pk_fact_trips"))] + [(rule, F.col(rule)) for rule, _, _ in fk_keys]
+    results.insert(0, _stack(rules, "rule_name", "violations", fact_rules))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
