@@ -27,7 +27,7 @@ from tripyard.operators.dimensions import infer_locations
 from tripyard.plans.store import FACT, WarehouseStore, overwrite_partitions
 from tripyard.session import ensure_checkpoint_dir
 from tripyard.sources.archive import archive_month, read_archived
-from tripyard.sources.raw import read_month, read_raw_trips
+from tripyard.sources.raw import MissingMonthError, read_month, read_raw_trips
 from tripyard.sources.staging import drop_staging, stage_month
 from tripyard.sources.tables import TripSources
 
@@ -60,7 +60,7 @@ def monthly_load(
     Placeholder locations are added first either way.
     """
     month = parse_year_month(year_month)
-    delivered = read_month(spark, sources, year_month, keep_origin=True)  # raises when never delivered
+    delivered = read_month(spark, sources, year_month, keep_origin=True, check=False)
 
     profile = delivered.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -68,6 +68,8 @@ def monthly_load(
         F.max("lpep_pickup_datetime").alias("last_pickup"),
     ).first()
     raw_rows = int(profile["rows"])
+    if raw_rows == 0:
+        raise MissingMonthError(f"no delivered file {month_file_name(year_month)}")
     log.info("%s: %d raw rows, pickups %s .. %s", year_month, raw_rows, profile["first_pickup"], profile["last_pickup"])
 
     if stage:

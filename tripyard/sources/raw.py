@@ -108,18 +108,20 @@ def select_raw_columns(df: DataFrame) -> DataFrame:
 
 
 def read_month(
-    spark: SparkSession, sources: TripSources, year_month: str, keep_origin: bool = False
+    spark: SparkSession, sources: TripSources, year_month: str, keep_origin: bool = False, check: bool = True
 ) -> DataFrame:
     """The delivered rows of one month (YYYY-MM), whichever layout delivered it.
 
     Pickups are not filtered: rows from other months in the file stay. A month
     that was never delivered raises ``MissingMonthError``. The equality on
     ``source_file`` is pushed down to the Parquet scan (row-group statistics,
-    or partition pruning when the inputs are partitioned by file).
+    or partition pruning when the inputs are partitioned by file). Callers
+    that aggregate the rows anyway may pass ``check=False`` and test the
+    count themselves, saving a scan.
     """
     name = month_file_name(year_month)
     rows = read_raw_trips(spark, sources, keep_origin).filter(F.col("source_file") == name)
-    if rows.isEmpty():
+    if check and rows.isEmpty():
         raise MissingMonthError(f"no delivered file {name}")
     return rows
 
