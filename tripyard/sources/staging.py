@@ -41,3 +41,27 @@ def drop_staging(store: WarehouseStore, year_month: str | None = None) -> int:
 
 def staged_rows(store: WarehouseStore, year_month: str) -> DataFrame:
     return store.table(staging_table_name(year_month)).select(*[F.col(c) for c in RAW_COLUMNS])
+
+
+def stage_month_jdbc(
+    month_rows: DataFrame,
+    url: str,
+    year_month: str,
+    mode: str = "overwrite",
+    properties: dict | None = None,
+    batch_size: int = 10_000,
+) -> str:
+    """Write a month's raw rows to a staging table ``green_taxi_YYYY_MM`` of a database over JDBC.
+
+    Rows are inserted in batches of ``batch_size`` by each task in parallel;
+    credentials and the driver class come in ``properties``. Returns the
+    table name. Use this when the staging copy must live in an operational
+    database; ``stage_month`` keeps it in the warehouse instead.
+    """
+    if mode not in ("append", "overwrite"):
+        raise ValueError("mode must be 'append' or 'overwrite'")
+    table = staging_table_name(year_month)
+    options = dict(properties or {})
+    options["batchsize"] = str(batch_size)
+    month_rows.select(*RAW_COLUMNS).write.jdbc(url, table, mode=mode, properties=options)
+    return table
