@@ -16,6 +16,7 @@ from tripyard.session import build_session
 
 
 def available_jobs() -> dict:
+    """Jobs of ``tripyard.jobs`` that take (spark, folder), by name."""
     found = {}
     for name, fn in vars(jobs).items():
         if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) != jobs.__name__:
@@ -26,6 +27,7 @@ def available_jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse arguments, run one job and show or write its result; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tripyard", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding the input tables")

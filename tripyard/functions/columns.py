@@ -21,6 +21,7 @@ RESERVED_ZONE_IDS = (264, 265)
 UNKNOWN_KEY = -1
 
 def col(c: Column | str) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

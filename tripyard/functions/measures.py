@@ -78,6 +78,7 @@ def mean_money(total: str = FARE, n: str = TRIPS) -> Column:
 
 
 def mean_distance(dist: str = DIST, n: str = TRIPS) -> Column:
+    """Mean distance in miles from the exact sum of hundredths."""
     return F.try_divide(F.col(dist).cast("double"), F.col(n).cast("double") * 100)
 
 
@@ -115,14 +116,17 @@ def _cents(total: str) -> Column:
 
 
 def round_mean_money(total: str = FARE, n: str = TRIPS) -> Column:
+    """Mean of a money column, rounded to 2 places half away from zero."""
     return hundredths(_cents(total), F.col(n))
 
 
 def round_mean_distance(dist: str = DIST, n: str = TRIPS) -> Column:
+    """Mean distance, rounded to 2 places half away from zero."""
     return hundredths(F.col(dist), F.col(n))
 
 
 def round_mean_of(total: str, n: str = TRIPS) -> Column:
+    """Mean of an integer measure, rounded to 2 places half away from zero."""
     return hundredths(F.col(total) * 100, F.col(n))
 
 

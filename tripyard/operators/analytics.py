@@ -371,6 +371,7 @@ DISTANCE_BANDS = ("< 1 mile", "1-5 miles", "5-10 miles", "10+ miles")
 
 
 def distance_band(distance: Column) -> Column:
+    """Distance band of a trip: under 1 mile, 1-5, 5-10, or 10 miles and more."""
     return (
         F.when(distance < 1, DISTANCE_BANDS[0])
         .when(distance < 5, DISTANCE_BANDS[1])

@@ -50,6 +50,7 @@ def in_file_month() -> Column:
 
 
 def trip_duration() -> Column:
+    """Rounded trip duration in minutes of a raw row."""
     return duration_minutes(PICKUP, DROPOFF)
 
 

@@ -91,12 +91,14 @@ SUNDAY_FIRST = "sunday"
 
 
 def dim_vendor(spark: SparkSession) -> DataFrame:
+    """Vendor dimension: key = id, name, active flag; -1 is the unknown member."""
     return spark.createDataFrame(
         VENDORS, "vendor_key int, vendor_name string, is_active boolean"
     ).select("vendor_key", F.col("vendor_key").alias("vendor_id"), "vendor_name", "is_active")
 
 
 def dim_payment_type(spark: SparkSession) -> DataFrame:
+    """Payment type dimension: key = id, name, electronic flag."""
     return spark.createDataFrame(
         PAYMENT_TYPES, "payment_type_key int, payment_name string, is_electronic boolean"
     ).select(
@@ -108,18 +110,21 @@ def dim_payment_type(spark: SparkSession) -> DataFrame:
 
 
 def dim_rate_code(spark: SparkSession) -> DataFrame:
+    """Rate code dimension: key = id, description."""
     return spark.createDataFrame(RATE_CODES, "rate_code_key int, rate_code_desc string").select(
         "rate_code_key", F.col("rate_code_key").alias("rate_code_id"), "rate_code_desc"
     )
 
 
 def dim_trip_type(spark: SparkSession) -> DataFrame:
+    """Trip type dimension of the wide layout; 99 is the inactive unknown member."""
     return spark.createDataFrame(
         TRIP_TYPES, "trip_type_id int, trip_type_name string, description string, is_active boolean"
     )
 
 
 def wide_dimension_seeds(spark: SparkSession) -> DataFrame:
+    """Vendor, rate code and payment type seeds of the wide layout, one row per member."""
     return spark.createDataFrame(
         WIDE_SEEDS,
         "dimension string, id int, name string, description string, "
@@ -413,4 +418,5 @@ def assign_location_keys(ids: DataFrame, locations: DataFrame) -> tuple[DataFram
 
 
 def empty_locations(spark: SparkSession) -> DataFrame:
+    """An empty location dimension with its schema."""
     return spark.createDataFrame([], DIM_LOCATION).select(*LOCATION_COLUMNS)

@@ -327,6 +327,7 @@ def refresh_zone_summary(store: WarehouseStore, months: list[int]) -> None:
 
 
 def zone_summary(store: WarehouseStore) -> DataFrame:
+    """The stored month-by-pickup-zone summary."""
     return store.table(SUMMARY).select("pickup_month", "pickup_location_key", "trips", "revenue", "passengers")
 
 

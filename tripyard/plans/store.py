@@ -70,6 +70,7 @@ def _by_month(facts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class WarehouseStore:
+    """The warehouse's tables in one Spark database at a chosen location."""
     spark: SparkSession
     database: str
 
@@ -89,14 +90,17 @@ class WarehouseStore:
         return store
 
     def name(self, table: str) -> str:
+        """Qualified, quoted name of a table of this warehouse."""
         return f"`{self.database}`.`{table}`"
 
     def table(self, table: str) -> DataFrame:
+        """A table of this warehouse as a DataFrame."""
         return self.spark.table(self.name(table))
 
     # ------------------------------------------------------------ seeds
 
     def seeds(self, zones: DataFrame | None = None) -> dict[str, DataFrame]:
+        """Seed rows of every dimension; locations come from the zone lookup when given."""
         spark = self.spark
         locations = D.zone_locations(zones) if zones is not None else spark.createDataFrame([], DIM_LOCATION)
         return {
@@ -123,6 +127,7 @@ class WarehouseStore:
         return self.table_counts((FACT,) + DIMENSIONS)
 
     def table_counts(self, tables) -> DataFrame:
+        """One row per table with its row count."""
         counts = [(t, self.table(t).count()) for t in tables]
         return self.spark.createDataFrame(counts, "table_name string, records bigint").orderBy("table_name")
 
@@ -138,9 +143,11 @@ class WarehouseStore:
         return {r[0] for r in fact.select("pickup_month").distinct().collect()}
 
     def month_loaded(self, month: int) -> bool:
+        """Whether the fact holds a row of the month (a partition-pruned existence test)."""
         return not self.table(FACT).filter(F.col("pickup_month") == month).isEmpty()
 
     def append_facts(self, facts: DataFrame) -> None:
+        """Append facts to their month partitions in one job."""
         _by_month(facts).write.insertInto(self.name(FACT))
 
     def replace_months(self, facts: DataFrame) -> None:
@@ -163,6 +170,7 @@ class WarehouseStore:
             self.spark.catalog.dropTempView(view)
 
     def month_fact_counts(self, months: list[int]) -> dict[int, int]:
+        """Fact rows per month for the given months, read from their partitions."""
         if not months:
             return {}
         rows = (
@@ -194,4 +202,5 @@ class WarehouseStore:
         return added
 
     def staging_tables(self) -> list[str]:
+        """Names of the staging tables green_taxi_YYYY_MM in the warehouse database."""
         return [t.name for t in self.spark.catalog.listTables(self.database, f"{STAGING_PREFIX}*")]

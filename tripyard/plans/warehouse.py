@@ -37,6 +37,7 @@ LOCATION_ATTRIBUTES = tuple(c for c in LOCATION_COLUMNS if c != "location_key")
 
 @dataclass
 class Warehouse:
+    """Fact and dimension DataFrames of the star schema, with size-checked joins."""
     spark: SparkSession
     facts: DataFrame
     zones: DataFrame | None = None
@@ -182,18 +183,23 @@ class Warehouse:
         return df.join(dim, fact_key, "inner")
 
     def attach_date(self, df: DataFrame, attributes: Sequence[str], key_col: str = "pickup_date_key") -> DataFrame:
+        """Inner-join calendar attributes by the pickup date key."""
         return self.attach(df, "dates", "date_key", key_col, attributes)
 
     def attach_time(self, df: DataFrame, attributes: Sequence[str], key_col: str = "pickup_time_key") -> DataFrame:
+        """Inner-join clock attributes by the pickup time key."""
         return self.attach(df, "times", "time_key", key_col, attributes)
 
     def attach_vendor(self, df: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        """Inner-join vendor attributes by vendor key."""
         return self.attach(df, "vendors", "vendor_key", "vendor_key", attributes)
 
     def attach_payment(self, df: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        """Inner-join payment type attributes by payment type key."""
         return self.attach(df, "payment_types", "payment_type_key", "payment_type_key", attributes)
 
     def attach_rate_code(self, df: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        """Inner-join rate code attributes by rate code key."""
         return self.attach(df, "rate_codes", "rate_code_key", "rate_code_key", attributes)
 
     # ------------------------------------------------------------ facts

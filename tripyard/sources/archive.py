@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def archive_stamp(at: _dt.datetime | None = None) -> str:
+    """Write-time stamp YYYYMMDD_HHMMSS (UTC) naming an archive copy."""
     return (at or _dt.datetime.now(_dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
 
 

@@ -15,6 +15,7 @@ from tripyard.schemas import RAW_COLUMNS
 
 
 def staging_table_name(year_month: str) -> str:
+    """Staging table name of a month: green_taxi_YYYY_MM."""
     return STAGING_PREFIX + year_month.replace("-", "_")
 
 
@@ -40,6 +41,7 @@ def drop_staging(store: WarehouseStore, year_month: str | None = None) -> int:
 
 
 def staged_rows(store: WarehouseStore, year_month: str) -> DataFrame:
+    """The raw rows held in a month's staging table."""
     return store.table(staging_table_name(year_month)).select(*[F.col(c) for c in RAW_COLUMNS])
 
 

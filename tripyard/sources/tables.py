@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class TripSources:
+    """Paths of the delivered inputs: trip files per layout, zone lookup, load requests."""
     current: Sequence[str]
     legacy: Sequence[str] = ()
     zones: str | None = None
@@ -58,6 +59,7 @@ class TripSources:
         return cls(current=tuple(current), legacy=tuple(legacy), zones=zones, load_requests=load_requests)
 
     def read_zones(self, spark: SparkSession) -> DataFrame:
+        """The zone lookup of these inputs."""
         from tripyard.sources.zones import read_zones
 
         if self.zones is None:
@@ -65,6 +67,7 @@ class TripSources:
         return read_zones(spark, self.zones)
 
     def read_load_requests(self, spark: SparkSession) -> DataFrame:
+        """The table of requested monthly loads."""
         if self.load_requests is None:
             raise ValueError("no load request table configured")
         return spark.read.parquet(self.load_requests)

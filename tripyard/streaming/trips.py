@@ -192,4 +192,5 @@ def quarter_hour_demand_stream(
 
 
 def demand_table(store: WarehouseStore) -> DataFrame:
+    """The running demand: trips and fare revenue per pickup day, quarter hour and zone."""
     return store.table(DEMAND).select(*DEMAND_KEYS, "trips", "revenue")
