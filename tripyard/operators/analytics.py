@@ -58,7 +58,7 @@ def daily_trends(wh: Warehouse, year: int = 2024) -> DataFrame:
     )
     days = _by_date(wh, ["full_date", "day_name", "is_weekend", "year"], facts).filter(F.col("year") == year)
     r = M.rollup(days, ["full_date", "day_name", "is_weekend"])
-    return r.select(
+    return M.sort_small(r.select(
         "full_date",
         "day_name",
         "is_weekend",
@@ -66,26 +66,26 @@ def daily_trends(wh: Warehouse, year: int = 2024) -> DataFrame:
         _money_sum("daily_revenue"),
         M.mean_money().alias("avg_fare"),
         M.mean_distance().alias("avg_distance"),
-    ).orderBy("full_date")
+    ), "full_date")
 
 
 def weekend_vs_weekday(wh: Warehouse) -> DataFrame:
     """Trips, fare revenue, mean fare and mean duration for weekday and weekend pickups."""
     r = M.rollup(_by_date(wh, ["is_weekend"]), ["is_weekend"])
-    return r.select(
+    return M.sort_small(r.select(
         "is_weekend",
         F.when(F.col("is_weekend"), "Weekend").otherwise("Weekday").alias("day_type"),
         _count("total_trips"),
         _money_sum("total_revenue"),
         M.mean_money().alias("avg_fare"),
         M.mean_of(M.DUR).alias("avg_duration"),
-    ).orderBy("is_weekend")
+    ), "is_weekend")
 
 
 def monthly_trends(wh: Warehouse) -> DataFrame:
     """Trips, fare revenue, mean distance and passengers for every calendar month with trips."""
     r = M.rollup(_by_date(wh, ["year", "month", "month_name"]), ["year", "month", "month_name"])
-    return r.select(
+    return M.sort_small(r.select(
         "year",
         "month",
         "month_name",
@@ -93,19 +93,19 @@ def monthly_trends(wh: Warehouse) -> DataFrame:
         _money_sum("total_revenue"),
         M.mean_distance().alias("avg_distance"),
         F.col(M.PAX).cast("bigint").alias("total_passengers"),
-    ).orderBy("year", "month")
+    ), "year", "month")
 
 
 def seasonal_trends(wh: Warehouse) -> DataFrame:
     """Trips, fare revenue, mean fare and mean distance per meteorological season, all years together."""
     r = M.rollup(_by_date(wh, ["season"]), ["season"])
-    return r.select(
+    return M.sort_small(r.select(
         "season",
         _count("total_trips"),
         _money_sum("total_revenue"),
         M.mean_money().alias("avg_fare"),
         M.mean_distance().alias("avg_distance"),
-    ).orderBy(F.desc("total_trips"), "season")
+    ), F.desc("total_trips"), "season")
 
 
 def top_revenue_days(wh: Warehouse, k: int = 20) -> DataFrame:
@@ -141,16 +141,15 @@ def month_over_month(wh: Warehouse) -> DataFrame:
     prev = F.lag("trips").over(Window.orderBy("year", "month"))
     change = F.col("trips") - prev
     return (
-        monthly.withColumn("trip_change", change.cast("bigint"))
-        .withColumn("trip_change_pct", M.round_share(F.col("trip_change"), prev))
-        .orderBy("year", "month")
+        M.sort_small(monthly.withColumn("trip_change", change.cast("bigint"))
+        .withColumn("trip_change_pct", M.round_share(F.col("trip_change"), prev)), "year", "month")
     )
 
 
 def trip_summary_by_date(wh: Warehouse) -> DataFrame:
     """Per-day summary over all years with the total charged amount as revenue."""
     r = M.rollup(_by_date(wh, ["full_date", "day_name", "is_weekend"]), ["full_date", "day_name", "is_weekend"])
-    return r.select(
+    return M.sort_small(r.select(
         "full_date",
         "day_name",
         "is_weekend",
@@ -160,7 +159,7 @@ def trip_summary_by_date(wh: Warehouse) -> DataFrame:
         M.mean_distance().alias("avg_distance"),
         M.mean_of(M.DUR).alias("avg_duration"),
         F.col(M.PAX).cast("bigint").alias("total_passengers"),
-    ).orderBy("full_date")
+    ), "full_date")
 
 
 # ------------------------------------------------------------------ clock
@@ -170,20 +169,20 @@ def rush_hour_demand(wh: Warehouse) -> DataFrame:
     """Trip counts and mean fare by part of day and rush-hour flag of the pickup quarter hour."""
     s = wh.attach_time(M.key_summary(wh.facts, ["pickup_time_key"]), ["time_of_day", "is_rush_hour"])
     r = M.rollup(s, ["time_of_day", "is_rush_hour"])
-    return r.select(
+    return M.sort_small(r.select(
         "time_of_day", "is_rush_hour", _count("trips"), M.mean_money().alias("avg_fare")
-    ).orderBy("time_of_day", "is_rush_hour")
+    ), "time_of_day", "is_rush_hour")
 
 
 def business_hours_efficiency(wh: Warehouse) -> DataFrame:
     """Mean duration and distance of trips picked up inside and outside business hours."""
     s = wh.attach_time(M.key_summary(wh.facts, ["pickup_time_key"]), ["is_business_hours"])
     r = M.rollup(s, ["is_business_hours"])
-    return r.select(
+    return M.sort_small(r.select(
         "is_business_hours",
         M.mean_of(M.DUR).alias("avg_duration"),
         M.mean_distance().alias("avg_distance"),
-    ).orderBy("is_business_hours")
+    ), "is_business_hours")
 
 
 # ------------------------------------------------------------------ places
@@ -258,26 +257,26 @@ def airport_trips(wh: Warehouse) -> DataFrame:
         .otherwise("Non-Airport")
     )
     r = M.rollup(routes.withColumn("trip_type", kind), ["trip_type"])
-    return r.select(
+    return M.sort_small(r.select(
         "trip_type",
         _count("total_trips"),
         M.mean_money().alias("avg_fare"),
         M.mean_distance().alias("avg_distance"),
         M.mean_of(M.DUR).alias("avg_duration"),
-    ).orderBy(F.desc("total_trips"), "trip_type")
+    ), F.desc("total_trips"), "trip_type")
 
 
 def trip_summary_by_location(wh: Warehouse) -> DataFrame:
     """Trips, charged revenue (total_amount) and mean distance per pickup zone."""
     zones = _by_pickup_zone(wh).filter(F.col("location_id") != -1)
     r = M.rollup(zones, ["zone_name", "borough"])
-    return r.select(
+    return M.sort_small(r.select(
         "zone_name",
         "borough",
         _count("total_trips"),
         _money_sum("total_revenue", M.TOTAL),
         M.mean_distance().alias("avg_distance"),
-    ).orderBy(F.desc("total_trips"), "zone_name", "borough")
+    ), F.desc("total_trips"), "zone_name", "borough")
 
 
 def zone_revenue_by_county(wh: Warehouse) -> DataFrame:
@@ -286,12 +285,12 @@ def zone_revenue_by_county(wh: Warehouse) -> DataFrame:
 
     zones = boroughs_to_counties(_by_pickup_zone(wh, attributes=("borough",)))
     r = M.rollup(zones, ["borough"])
-    return r.select(
+    return M.sort_small(r.select(
         "borough",
         _count("total_trips"),
         _money_sum("total_revenue", M.TOTAL),
         M.mean_distance().alias("avg_distance"),
-    ).orderBy(F.desc("total_trips"), "borough")
+    ), F.desc("total_trips"), "borough")
 
 
 # ------------------------------------------------------------------ codes
@@ -301,35 +300,35 @@ def payment_distribution(wh: Warehouse) -> DataFrame:
     """Trips, share of trips, fare revenue and mean fare per payment method (names merge)."""
     s = wh.attach_payment(M.key_summary(wh.facts, ["payment_type_key"]), ["payment_name", "is_electronic"])
     r = M.rollup(s, ["payment_name", "is_electronic"])
-    return r.select(
+    return M.sort_small(r.select(
         "payment_name",
         "is_electronic",
         _count("total_trips"),
         _share_of_result().alias("percentage"),
         _money_sum("total_revenue"),
         M.mean_money().alias("avg_fare"),
-    ).orderBy(F.desc("total_trips"), "payment_name", "is_electronic")
+    ), F.desc("total_trips"), "payment_name", "is_electronic")
 
 
 def payment_analysis_view(wh: Warehouse) -> DataFrame:
     """Trips, charged revenue (total_amount), mean tip and share of trips per payment method."""
     s = wh.attach_payment(M.key_summary(wh.facts, ["payment_type_key"]), ["payment_name", "is_electronic"])
     r = M.rollup(s, ["payment_name", "is_electronic"])
-    return r.select(
+    return M.sort_small(r.select(
         "payment_name",
         "is_electronic",
         _count("total_trips"),
         _money_sum("total_revenue", M.TOTAL),
         M.mean_money(M.TIP).alias("avg_tip"),
         _share_of_result().alias("percentage"),
-    ).orderBy(F.desc("total_trips"), "payment_name", "is_electronic")
+    ), F.desc("total_trips"), "payment_name", "is_electronic")
 
 
 def vendor_comparison(wh: Warehouse) -> DataFrame:
     """Listed vendors compared on trips, fare revenue and mean fare, distance, duration and passengers."""
     s = wh.attach_vendor(M.key_summary(wh.facts, ["vendor_key"]), ["vendor_id", "vendor_name"])
     r = M.rollup(s.filter(F.col("vendor_id") > 0), ["vendor_name"])
-    return r.select(
+    return M.sort_small(r.select(
         "vendor_name",
         _count("total_trips"),
         _money_sum("total_revenue"),
@@ -337,32 +336,32 @@ def vendor_comparison(wh: Warehouse) -> DataFrame:
         M.mean_distance().alias("avg_distance"),
         M.mean_of(M.DUR).alias("avg_duration"),
         M.mean_of(M.PAX).alias("avg_passengers"),
-    ).orderBy(F.desc("total_trips"), "vendor_name")
+    ), F.desc("total_trips"), "vendor_name")
 
 
 def rate_code_usage(wh: Warehouse) -> DataFrame:
     """Trips, share of trips, mean fare and mean distance per rate code."""
     s = wh.attach_rate_code(M.key_summary(wh.facts, ["rate_code_key"]), ["rate_code_desc"])
     r = M.rollup(s, ["rate_code_desc"])
-    return r.select(
+    return M.sort_small(r.select(
         "rate_code_desc",
         _count("total_trips"),
         _share_of_result().alias("percentage"),
         M.mean_money().alias("avg_fare"),
         M.mean_distance().alias("avg_distance"),
-    ).orderBy(F.desc("total_trips"), "rate_code_desc")
+    ), F.desc("total_trips"), "rate_code_desc")
 
 
 def passenger_distribution(wh: Warehouse) -> DataFrame:
     """Trips by passenger count for trips with at least one passenger."""
     r = M.key_summary(wh.facts.filter(F.col("passenger_count") > 0), ["passenger_count"])
-    return r.select(
+    return M.sort_small(r.select(
         "passenger_count",
         _count("total_trips"),
         _share_of_result().alias("percentage"),
         M.mean_money().alias("avg_fare"),
         M.mean_distance().alias("avg_distance"),
-    ).orderBy("passenger_count")
+    ), "passenger_count")
 
 
 # ------------------------------------------------------------------ efficiency
@@ -395,7 +394,7 @@ def distance_efficiency(wh: Warehouse) -> DataFrame:
         (F.sum("fare_amount").cast("double") / F.count(F.lit(1))).alias("avg_fare"),
     )
     order = F.array_position(F.array(*[F.lit(b) for b in DISTANCE_BANDS]), F.col("distance_category"))
-    return r.orderBy(order)
+    return M.sort_small(r, order)
 
 
 # ------------------------------------------------------------------ added views
@@ -411,14 +410,14 @@ def hourly_zone_demand(wh: Warehouse) -> DataFrame:
     summary = M.key_summary(facts, ["pickup_location_key", "hour"])
     zones = wh.attach_location(summary, "pickup_location_key", attributes=("location_id", "zone_name", "borough"))
     r = M.rollup(zones.filter(F.col("location_id") > 0), ["zone_name", "borough", "hour"])
-    return r.select(
+    return M.sort_small(r.select(
         "zone_name",
         "borough",
         "hour",
         _count("trips"),
         _money_sum("revenue"),
         M.mean_money().alias("avg_fare"),
-    ).orderBy("zone_name", "borough", "hour")
+    ), "zone_name", "borough", "hour")
 
 
 def tip_rate_by_payment(wh: Warehouse) -> DataFrame:
@@ -429,11 +428,11 @@ def tip_rate_by_payment(wh: Warehouse) -> DataFrame:
     """
     s = wh.attach_payment(M.key_summary(wh.facts, ["payment_type_key"]), ["payment_name", "is_electronic"])
     r = M.rollup(s, ["payment_name", "is_electronic"])
-    return r.select(
+    return M.sort_small(r.select(
         "payment_name",
         "is_electronic",
         _count("trips"),
         _money_sum("tip_total", M.TIP),
         _money_sum("fare_total"),
         M.hundredths(F.col(M.TIP) * 1000000, F.col(M.FARE) * 100).alias("tip_rate_pct"),
-    ).orderBy(F.desc("trips"), "payment_name", "is_electronic")
+    ), F.desc("trips"), "payment_name", "is_electronic")

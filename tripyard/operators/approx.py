@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions import measures as M
 from tripyard.plans.warehouse import Warehouse
 
 # percentile_approx accuracy: relative rank error 1/accuracy. 1,000 keeps each
@@ -31,7 +32,7 @@ def approx_trip_percentiles(wh: Warehouse, accuracy: int = PERCENTILE_ACCURACY)
         F.percentile_approx(dur, [0.5, 0.9], accuracy).alias("_dur"),
     )
     named = wh.attach_location(per_key, "pickup_location_key", attributes=("zone_name",))
-    return named.select(
+    return M.sort_small(named.select(
         F.col("pickup_location_key").cast("int").alias("location_key"),
         "zone_name",
         F.col("trips").cast("bigint").alias("trips"),
@@ -39,17 +40,16 @@ def approx_trip_percentiles(wh: Warehouse, accuracy: int = PERCENTILE_ACCURACY)
         F.col("_fare")[1].alias("fare_p90"),
         F.col("_dur")[0].alias("duration_p50"),
         F.col("_dur")[1].alias("duration_p90"),
-    ).orderBy("location_key")
+    ), "location_key")
 
 
 def approx_distinct_routes(wh: Warehouse, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct (pickup, dropoff) key pairs per month, with the exact trip count."""
     route = F.struct("pickup_location_key", "dropoff_location_key")
     return (
-        wh.facts.groupBy("pickup_month")
+        M.sort_small(wh.facts.groupBy("pickup_month")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("trips"),
             F.approx_count_distinct(route, rsd).cast("double").alias("routes_estimate"),
-        )
-        .orderBy("pickup_month")
+        ), "pickup_month")
     )

@@ -56,7 +56,7 @@ def profile_raw(spark: SparkSession, sources: TripSources) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("source_file")
+    return M.sort_small(out, "source_file")
 
 
 def trip_filter_audit(spark: SparkSession, sources: TripSources) -> DataFrame:
@@ -66,14 +66,13 @@ def trip_filter_audit(spark: SparkSession, sources: TripSources) -> DataFrame:
     raw = read_raw_trips(spark, sources)
     outcome = filter_outcome()
     return (
-        raw.groupBy("source_file")
+        M.sort_small(raw.groupBy("source_file")
         .agg(
             F.count(F.lit(1)).alias("raw_rows"),
             F.count_if(outcome == "out_of_month").alias("out_of_month"),
             F.count_if(outcome == "bad_values").alias("bad_values"),
             F.count_if(outcome == "kept").alias("kept"),
-        )
-        .orderBy("source_file")
+        ), "source_file")
     )
 
 
@@ -98,15 +97,14 @@ def out_of_month_breakdown(spark: SparkSession, sources: TripSources, window_day
     late = out & pickup.isNotNull() & (pickup < month_start) & (pickup >= month_start - window)
     early = out & pickup.isNotNull() & (pickup >= next_start) & (pickup < next_start + window)
     return (
-        raw.groupBy("source_file")
+        M.sort_small(raw.groupBy("source_file")
         .agg(
             F.count_if(out).alias("out_of_month"),
             F.count_if(out & pickup.isNull()).alias("null_pickup"),
             F.count_if(late).alias("late_records"),
             F.count_if(early).alias("early_records"),
             F.count_if(out & pickup.isNotNull() & ~late & ~early).alias("far_off"),
-        )
-        .orderBy("source_file")
+        ), "source_file")
     )
 
 
@@ -130,7 +128,7 @@ def duplicate_raw_rows(spark: SparkSession, sources: TripSources) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("source_file")
+    return M.sort_small(out, "source_file")
 
 
 # ------------------------------------------------------------------ warehouse
@@ -168,7 +166,7 @@ def load_completeness(wh: Warehouse) -> DataFrame:
         return F.count_if(F.col(c) == -1)
 
     return (
-        wh.facts.groupBy("source_file")
+        M.sort_small(wh.facts.groupBy("source_file")
         .agg(
             F.count(F.lit(1)).alias("total_records"),
             unknown("vendor_key").alias("missing_vendor"),
@@ -177,8 +175,7 @@ def load_completeness(wh: Warehouse) -> DataFrame:
             unknown("payment_type_key").alias("missing_payment_type"),
             F.min("loaded_at").alias("first_loaded"),
             F.max("loaded_at").alias("last_loaded"),
-        )
-        .orderBy("source_file")
+        ), "source_file")
     )
 
 
@@ -216,7 +213,7 @@ def table_counts(wh: Warehouse) -> DataFrame:
         ("dim_time", wh.times.count()),
         ("fact_trips", wh.facts.count()),
     ]
-    return spark.createDataFrame(counts, "table_name string, records bigint").orderBy("table_name")
+    return M.sort_small(spark.createDataFrame(counts, "table_name string, records bigint"), "table_name")
 
 
 def _key_rule(df: DataFrame, key: str) -> Column:
