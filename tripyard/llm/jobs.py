@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import chat, neighbours, packing, secrets, warc
+from tripyard.llm import chat, contamination, language, lines, neighbours, packing, secrets, warc
 from tripyard.session import scratch_location
 
 
@@ -87,3 +87,34 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.tokenize(_table(spark, folder, "documents"), "doc_id", "text", tokenizer_file(), capacity=4096)
     summed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack_pieces(summed, capacity=4096)
+
+
+#: Languages that the corpus tables are written in.
+LANGUAGES = ("en", "de", "fr", "es")
+
+
+def identify_page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address suffix and host."""
+    profiles = language.language_profiles(_table(spark, folder, "documents"), "text", "lang", LANGUAGES)
+    host = language.host_of(F.col("url"))
+    return language.identify_languages(
+        _table(spark, folder, "pages"),
+        "page_id",
+        text=language.visible_text(F.col("html")),
+        declared=language.declared_language(F.col("html")),
+        host=host,
+        suffix=F.substring_index(host, ".", -1),
+        profiles=profiles,
+        languages=LANGUAGES,
+    )
+
+
+def deduplicate_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus, exactly or but for one word."""
+    return lines.deduplicate_lines(_table(spark, folder, "documents").select("doc_id", "text"), "doc_id", "text")
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, exact or edited, with the item and its similarity."""
+    items = _table(spark, folder, "benchmark")
+    return contamination.find_contamination(_table(spark, folder, "documents"), "doc_id", "text", items, "item_id", "text")

@@ -134,3 +134,27 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(at, to - at)
         at = to
+
+
+def hash_runs(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of runs of hashed values, such as words of a line, that depend on their order."""
+    return RunHashes(values).whole(start, end)
+
+
+class RunHashes:
+    """Hashes of any runs of a sequence of hashed values, also of runs that lack one value."""
+
+    def __init__(self, values: np.ndarray):
+        self.total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _power("up", _STEP, len(values)), out=self.total[1:])
+        self.down = _power("down", _UNSTEP, len(values) + 2)
+
+    def whole(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the runs [start, end)."""
+        return mix((self.total[end] - self.total[start]) * self.down[start] + (end - start).astype(np.uint64))
+
+    def without(self, start: np.ndarray, end: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Hashes that the runs [start, end) have without their value at ``at``."""
+        before = (self.total[at] - self.total[start]) * self.down[start]
+        after = (self.total[end] - self.total[at + 1]) * self.down[start + 1]
+        return mix(before + after + (end - start - 1).astype(np.uint64))
