@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import chat, contamination, language, lines, neighbours, packing, secrets, warc
+from tripyard.llm import chat, contamination, jaccard, language, lines, neighbours, packing, scoring, secrets, warc
 from tripyard.session import scratch_location
 
 
@@ -118,3 +118,15 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, exact or edited, with the item and its similarity."""
     items = _table(spark, folder, "benchmark")
     return contamination.find_contamination(_table(spark, folder, "documents"), "doc_id", "text", items, "item_id", "text")
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 90 percent similarity of their word triples."""
+    return jaccard.similar_components(_table(spark, folder, "documents"), "doc_id", "text", words=3, least=90)
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model that a seventh of the documents is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = scoring.score_texts(_table(spark, folder, "documents"), "doc_id", "text", training=~held_out)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), *scored.columns[2:])

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.cluster import prepare
@@ -85,16 +85,18 @@ def _near_copies(texts: DataFrame, distinct: DataFrame, near: int) -> DataFrame:
     likely = halves.join(shared, "key", "left_semi").select("line").distinct().join(distinct.select("line", "first"), "line").checkpoint()
     scanned = _scan(texts, near, near, variants=True).select("line", "keys")
     lines = scanned.join(broadcast_checked(likely)[0], "line").dropDuplicates(["line"])
-    # One word changed: both lines lack the word at the same place. One word more: the longer line without it is the shorter.
-    deleted = lines.select("line", "first", F.size("keys").alias("size"), F.posexplode("keys").alias("at", "key"))
-    changed = deleted.select(F.xxhash64("key", "at", "size").alias("key"), "line", "first", F.lit("changed").alias("kind"))
-    shorter = deleted.select("key", "line", "first", F.lit("deleted").alias("kind"))
-    whole = lines.select(F.col("line").alias("key"), "line", "first", F.lit("whole").alias("kind"))
-    variants = changed.unionByName(shorter).unionByName(whole)
-    earliest = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("first"))).alias(kind)
-    met = variants.groupBy("key").agg(F.count("*").alias("n"), earliest("changed"), earliest("deleted"), earliest("whole")).where("n > 1").drop("n")
-    before = F.when(F.col("kind") == "changed", F.col("changed")).when(F.col("kind") == "deleted", F.col("whole")).otherwise(F.col("deleted"))
-    return variants.join(met, "key").where(before < F.col("first")).select("line").distinct()
+    # A variant without its word at ``at``; the line itself comes last, where ``at`` is its size.
+    variants = lines.select("line", "first", F.size("keys").alias("size"), F.posexplode(F.array_append("keys", F.col("line"))).alias("at", "key"))
+    whole = F.col("at") == F.col("size")
+    alike, same_place = Window.partitionBy("key"), Window.partitionBy("key", "size", "at")
+    earliest = {
+        "changed": F.min("first").over(same_place),  # both lines lack the word at the same place
+        "shorter": F.min(F.when(whole, F.col("first"))).over(alike),  # the other line is this one without a word
+        "longer": F.min(F.when(~whole, F.col("first"))).over(alike),
+    }
+    met = variants.repartition("key").withColumns(earliest)
+    before = lambda *names: F.greatest(*[F.coalesce(F.col(name) < F.col("first"), F.lit(False)) for name in names])
+    return met.where(F.when(whole, before("longer", "changed")).otherwise(before("changed", "shorter"))).select("line").distinct()
 
 
 def repeated_lines(texts: DataFrame, id: str, text: str, least: int = 5, near: int = 10) -> DataFrame:

@@ -191,4 +191,5 @@ def read_warc(archives: DataFrame, range_bytes: int = 32 << 20) -> DataFrame:
 
     prepare(archives.sparkSession)
     ranges = archives.where("size > 0").select("path", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(read, _SCHEMA)
+    # A number of its own for every range: ranges are small rows of much work, which must not be put together.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, _SCHEMA)
