@@ -1,7 +1,7 @@
 """Benchmark passages in training texts, found by rare seeds and local alignment.
 
-Word triples of the benchmark items are counted over the whole corpus. The
-rarer half of each item's triples are seeds: where a text holds one, the item is
+Word triples of the benchmark items are counted over the whole corpus. Those
+that are no common phrases are seeds: where a text holds one, the item is
 aligned with the words around it by the Smith-Waterman method, so copies with
 changed, added or missing words still score high.
 """
@@ -20,6 +20,8 @@ from tripyard.llm.cluster import prepare
 from tripyard.llm.words import Words, shingles, slices, split_words
 
 SEED_WORDS = 3
+#: Times the upper quartile of its item's triples from which a triple is a common phrase.
+COMMON = 10
 #: Characters of benchmark items that are sent to the workers at once; a larger benchmark takes several scans.
 ITEM_CHARS = 32 << 20
 #: Cells of the alignment tables that are worked on together.
@@ -62,7 +64,11 @@ def _hits(words: Words, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _rare(texts: DataFrame, items: Items) -> Items:
-    """The seeds of each item that the corpus holds no more often than the item's median triple."""
+    """The seeds of each item that the corpus holds, without common phrases.
+
+    Copies of an item raise the counts of all triples that they keep, so a triple is a
+    common phrase only if it is far more frequent than the item's upper quartile.
+    """
     distinct = np.unique(items.seed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,12 +83,13 @@ def _rare(texts: DataFrame, items: Items) -> Items:
     frequency = np.zeros(len(distinct), np.int64)
     frequency[counted["seed"].to_numpy()] = counted["n"].to_numpy()
     own = frequency[np.searchsorted(distinct, items.seed)]
+    items, own = items.only(own > 0), own[own > 0]
     order = np.lexsort((own, items.item))
     sizes = np.bincount(items.item, minlength=len(items.ids))
-    middle = np.cumsum(sizes) - sizes + sizes // 2
-    median = np.zeros(len(items.ids), np.int64)
-    median[sizes > 0] = own[order][middle[sizes > 0]]
-    return items.only(own <= median[items.item])
+    upper = np.cumsum(sizes) - sizes + sizes * 3 // 4
+    usual = np.zeros(len(items.ids), np.int64)
+    usual[sizes > 0] = own[order][upper[sizes > 0]]
+    return items.only(own <= COMMON * usual[items.item])
 
 
 def align(items: np.ndarray, windows: np.ndarray) -> np.ndarray:

@@ -23,8 +23,8 @@ from tripyard.llm.components import connected_components
 from tripyard.llm.words import mix, shingles, slices, split_words
 from tripyard.operators.joins import broadcast_checked
 
-#: Documents that one task multiplies at once; larger groups become pairs of blocks.
-BLOCK = 512
+#: Documents and n-grams that make a block; larger groups become pairs of blocks.
+BLOCK, BLOCK_NGRAMS = 512, 1 << 20
 #: N-grams of a block that are multiplied at once.
 BAND = 4096
 
@@ -137,32 +137,43 @@ def similar_components(texts: DataFrame, id: str, text: str, words: int = 5, lea
     prepare(texts.sparkSession)
     rows = texts.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 value, first = _sets(part.column("text"), words)
-                key, at = part_keys(value, first, least)
                 total = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value ^ salt), dtype=np.uint64)]) for salt in (np.uint64(0), _OTHER)]
-                sums = [pa.array((t[first[1:]] - t[first[:-1]]).view(np.int64)) for t in total]
-                keys = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(key.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), *sums, keys], ["id", "n", "sum1", "sum2", "keys"])
+                both = [pa.array((t[first[1:]] - t[first[:-1]]).view(np.int64)) for t in total]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), *both], ["id", "n", "sum1", "sum2"])
+
+    def part_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                key, at = part_keys(*_sets(part.column("text"), words), least)
+                owner = pa.array(np.repeat(np.arange(part.num_rows), np.diff(at)))
+                yield pa.RecordBatch.from_arrays([part.column("id").take(owner), pa.array(key.view(np.int64))], ["id", "key"])
 
-    sets = rows.mapInArrow(scan, "id long, n long, sum1 long, sum2 long, keys array<long>").checkpoint()
+    sets = rows.mapInArrow(sums, "id long, n long, sum1 long, sum2 long").checkpoint()
     equal = ["n", "sum1", "sum2"]
-    classes = sets.where("n > 0 AND id IS NOT NULL").groupBy(*equal).agg(F.min("id").alias("first"))
-    classes = classes.checkpoint()
-    keys = sets.join(classes.select(F.col("first").alias("id"), *equal), ["id", *equal], "left_semi").select("id", F.explode("keys").alias("key"))
-    met = keys.groupBy("key").agg(F.min("id").alias("block"), F.max("id").alias("last")).where("block != last").select("key", "block").checkpoint()
-    members = keys.join(broadcast_checked(met)[0], "key").select("block", "id").distinct().checkpoint()
-    # A block of too many documents is cut, and every two cuts of it meet in a block of their own.
-    cuts = members.groupBy("block").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("cuts"))
+    classes = sets.where("n > 0 AND id IS NOT NULL").groupBy(*equal).agg(F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
+    copies = sets.join(classes.where("copies > 1"), equal).where("id != first").select("id").distinct().checkpoint()
+    # Texts are read again for their keys: the keys of a corpus take more room than its texts.
+    keys = rows.where("id IS NOT NULL").join(broadcast_checked(copies)[0], "id", "left_anti").mapInArrow(part_hashes, "id long, key long")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key").checkpoint()
+    found = keys.join(broadcast_checked(shared)[0], "key").checkpoint()
+    meeting = found.join(found.groupBy("key").agg(F.min("id").alias("b")), "key").select(F.col("id").alias("a"), "b")
+    # All documents that meet directly or through others are one block, so each text is read and sent once.
+    members = connected_components(meeting.where("a != b")).select(F.col("node").alias("id"), F.col("component").alias("block"))
+    # A block of too many documents or n-grams is cut, and every two cuts of it meet in a block of their own.
+    size = F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_NGRAMS)
+    cuts = members.join(classes.select(F.col("first").alias("id"), "n"), "id").groupBy("block").agg(F.ceil(size).cast("int").alias("cuts"))
     cut = F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int")
     placed = (
         members.join(cuts, "block")
         .select("id", "block", cut.alias("cut"), F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other"))
         .select("id", "block", F.least("cut", "other").alias("low"), F.greatest("cut", "other").alias("high"))
     )
-    blocks = rows.join(broadcast_checked(placed)[0], "id").dropDuplicates(["id", "block", "low", "high"])
+    blocks = rows.join(broadcast_checked(placed.checkpoint())[0], "id")
     links = blocks.groupBy("block", "low", "high").applyInArrow(_link(least, words), "a long, b long").checkpoint()
     components = connected_components(links).withColumnRenamed("node", "first")
     named = classes.join(components, "first", "left").select(*equal, F.coalesce("component", "first").alias("component"))
