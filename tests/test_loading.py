@@ -153,6 +153,7 @@ def test_stage_archive_and_reset(spark, sources):
     root = tempfile.mkdtemp(prefix="tripyard-archive-")
     stamp, archived = archive_month(rows, root, "2024-03", stamp="20250101_000000")
     archive_month(rows, root, "2024-03", stamp="20250102_000000")
+    archive_month(rows, root, "2024-03", stamp="20250102_000000")  # a second copy in the same second
     back = read_archived(spark, root, "2024-03")
     assert archived == n and back.count() == n
     assert sorted(to_facts(back, LOADED_AT).select("trip_id").collect()) == sorted(

@@ -142,3 +142,39 @@ def test_demand_merge_is_idempotent_per_batch(spark, sources):
         F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").cast("decimal(20,2)").alias("revenue")
     )
     assert sorted(demand_table(store).collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_month_in_several_files_is_loaded_whole(spark, sources, files_per_batch):
+    raw = spark.read.schema(CURRENT_LAYOUT).parquet(*sources.current)
+    name = raw.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first()[0]
+    month = raw.filter(F.col("source_file") == name)
+    landing, checkpoint = tempfile.mkdtemp(prefix="tripyard-landing-"), tempfile.mkdtemp(prefix="tripyard-ckpt-")
+    store = WarehouseStore.create(spark, tempfile.mkdtemp(prefix="tripyard-wh-"))
+    store.setup(sources.read_zones(spark))
+
+    def run(checkpoint):
+        load_trip_stream(spark, store, landing, None, checkpoint, max_files_per_trigger=files_per_batch).awaitTermination()
+
+    month.repartition(3).write.mode("append").partitionBy("source_file").parquet(landing)
+    run(checkpoint)
+    expected = to_facts(read_raw_trips(spark, sources, keep_origin=True).filter(F.col("source_file") == name)).count()
+    assert store.table(FACT).count() == expected > 0
+    month.repartition(2).write.mode("append").partitionBy("source_file").parquet(landing)  # delivered again
+    run(checkpoint)
+    assert store.table(FACT).count() == expected
+    # A write that stopped half way: half of the month's facts are gone, and the batches run again.
+    half = store.table(FACT).limit(expected // 2).checkpoint()
+    store.replace_months(half)
+    run(tempfile.mkdtemp(prefix="tripyard-ckpt-"))
+    assert store.table(FACT).count() == expected == store.table(FACT).select("trip_id").distinct().count()
+
+
+def test_demand_of_a_second_stream_counts(spark, sources):
+    from tripyard.streaming.trips import _merge_demand
+
+    store = WarehouseStore.create(spark, tempfile.mkdtemp(prefix="tripyard-wh-"))
+    raw = read_raw_trips(spark, sources, keep_origin=True)
+    for stream in ("a", "b", "b"):  # the last is a replay
+        _merge_demand(store, stream)(raw, 0)
+    assert demand_table(store).agg(F.sum("trips")).first()[0] == 2 * to_facts(raw).count()

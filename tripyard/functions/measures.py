@@ -160,8 +160,9 @@ def share_window_total(n: str = TRIPS) -> Column:
 def sort_small(df: DataFrame, *cols) -> DataFrame:
     """Order a small result whose size is bounded by dimension members.
 
-    The rows are gathered into one task and sorted there, which skips the
+    The result rows are sent to one task and sorted there, after whatever
+    made them has run in parallel, which skips the
     sampling job and range shuffle of a global sort; only use it on results
     of at most a few hundred thousand rows (one row per day, zone, code...).
     """
-    return df.coalesce(1).sortWithinPartitions(*cols)
+    return df.repartition(1).sortWithinPartitions(*cols)

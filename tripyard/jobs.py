@@ -10,7 +10,6 @@ under the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,23 +43,11 @@ def _sources(folder: str) -> TripSources:
     return TripSources.in_folder(folder)
 
 
-@functools.lru_cache(maxsize=16)
 def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse over a folder of inputs, built once per session and folder.
-
-    Building it analyses the read and cleaning plan on the driver (about a
-    second, whatever the data size); later queries reuse the analysed plan.
-    Every query still scans the inputs in full. Input folders are treated as
-    immutable; call ``forget_inputs()`` after files change.
-    """
+    """The warehouse over the files that a folder holds now."""
     return Warehouse.from_sources(spark, _sources(folder))
 
 
-def forget_inputs() -> None:
-    """Drop the per-session warehouse plans, so inputs are listed again."""
-    _warehouse.cache_clear()
-
-
 def _fresh_store(spark: SparkSession, folder: str, purpose: str, seeded: bool = True) -> WarehouseStore:
     store = WarehouseStore.create(spark, scratch_location(spark, purpose))
     if seeded:

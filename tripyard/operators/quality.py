@@ -94,8 +94,9 @@ def out_of_month_breakdown(spark: SparkSession, sources: TripSources, window_day
     next_start = month_start + F.expr("INTERVAL 1 MONTH")
     window = F.expr(f"INTERVAL {int(window_days)} DAYS")
     out = ~in_file_month()
-    late = out & pickup.isNotNull() & (pickup < month_start) & (pickup >= month_start - window)
-    early = out & pickup.isNotNull() & (pickup >= next_start) & (pickup < next_start + window)
+    # A file without a month in its name has no month start: its rows are neither late nor early.
+    late = out & F.coalesce((pickup < month_start) & (pickup >= month_start - window), F.lit(False))
+    early = out & F.coalesce((pickup >= next_start) & (pickup < next_start + window), F.lit(False))
     return (
         M.sort_small(raw.groupBy("source_file")
         .agg(

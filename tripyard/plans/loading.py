@@ -78,7 +78,7 @@ def monthly_load(
     source = delivered
     if archive_root is not None:
         stamp, _ = archive_month(delivered, archive_root, year_month)
-        archived = read_archived(spark, archive_root, year_month) if stamp else None
+        archived = read_archived(spark, archive_root, year_month, stamp) if stamp else None
         if archived is not None:
             source = archived
 
@@ -89,7 +89,7 @@ def monthly_load(
         status, written = SKIPPED, 0
     else:
         observed = Observation(f"load_{month}")
-        store.append_facts(facts.observe(observed, F.count(F.lit(1)).alias("rows")))
+        store.replace_months(facts.observe(observed, F.count(F.lit(1)).alias("rows")))
         status, written = LOADED, int(observed.get["rows"])
 
     if stage:

@@ -149,10 +149,16 @@ class WarehouseStore:
     def append_facts(self, facts: DataFrame) -> None:
         """Append facts to their month partitions in one job."""
         _by_month(facts).write.insertInto(self.name(FACT))
+        self.refresh(FACT)
 
     def replace_months(self, facts: DataFrame) -> None:
         """Replace the partitions of the months present in ``facts``, each whole, in one job."""
         overwrite_partitions(_by_month(facts), self.name(FACT))
+        self.refresh(FACT)
+
+    def refresh(self, table: str) -> None:
+        """List a table's files again: a stream writes from a session of its own, of which this one hears nothing."""
+        self.spark.catalog.refreshTable(self.name(table))
 
     def empty_month(self, month: int, table: str = FACT) -> None:
         """Remove one month's rows: a static overwrite of its partition with no rows."""

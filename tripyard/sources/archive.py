@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,13 @@ def archive_stamp(at: _dt.datetime | None = None) -> str:
 
 
 def archive_month(month_rows: DataFrame, archive_root: str, year_month: str, stamp: str | None = None) -> tuple[str | None, int | None]:
-    """Write a compressed copy of a month; returns (stamp, rows), or (None, None) if the write failed.
+    """Write a compressed copy of a month; returns (its stamp, rows), or (None, None) if the write failed.
+
+    The stamp gets a suffix of its own, so copies written in the same second stay apart.
 
     A failed archive does not fail the load; it is logged.
     """
-    stamp = stamp or archive_stamp()
+    stamp = f"{stamp or archive_stamp()}-{uuid.uuid4().hex[:12]}"
     try:
         rows = month_rows.select(
             *RAW_COLUMNS,
@@ -53,13 +56,13 @@ def archive_month(month_rows: DataFrame, archive_root: str, year_month: str, sta
         return None, None
 
 
-def read_archived(spark: SparkSession, archive_root: str, year_month: str) -> DataFrame | None:
-    """The newest archived copy of a month, or None when there is none."""
+def read_archived(spark: SparkSession, archive_root: str, year_month: str, stamp: str | None = None) -> DataFrame | None:
+    """The archived copy of a month with the given stamp, by default the newest; None when there is none."""
     try:
         archive = spark.read.parquet(archive_root).filter(F.col("year_month") == year_month)
     except Exception:
         return None
-    newest = archive.agg(F.max("archive_stamp")).first()[0]
+    newest = stamp or archive.agg(F.max("archive_stamp")).first()[0]
     if newest is None:
         return None
     return archive.filter(F.col("archive_stamp") == newest).drop("year_month", "archive_stamp")

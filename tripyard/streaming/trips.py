@@ -6,10 +6,10 @@ stream with its layout's explicit schema; the two streams are combined by
 column name into the unified raw trip schema. Progress lives in a checkpoint
 folder, so a stopped job restarts where it left off.
 
-``load_trip_stream`` appends cleaned facts to the stored fact, exactly once:
-every micro-batch is one append job (all or nothing), and a month that
-already has facts is skipped, so a batch replayed after a failure, or a file
-delivered again, adds nothing.
+``load_trip_stream`` appends cleaned facts to the stored fact, exactly once. A
+month may come in any number of files and batches. The first delivery seen of
+each month is recorded and only its files are loaded, so a month delivered again
+adds nothing; a batch replayed after a failure adds only the trips that are missing.
 
 ``quarter_hour_demand_stream`` keeps running trip counts and fare revenue per
 pickup day, quarter hour and zone. No watermark drops late rows. Each
@@ -22,14 +22,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.operators.cleaning import to_facts
 from tripyard.operators.dimensions import infer_locations
 from tripyard.plans.loading import month_summary
-from tripyard.plans.store import WarehouseStore, overwrite_partitions
+from tripyard.plans.store import FACT, WarehouseStore, overwrite_partitions
 from tripyard.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, ORIGIN_FILE, ORIGIN_ROW
 from tripyard.session import ensure_checkpoint_dir
 from tripyard.sources.raw import conform_raw
@@ -67,31 +67,54 @@ def raw_trip_stream(
     return out
 
 
-def _one_file_per_month(raw: DataFrame) -> DataFrame:
-    """Within one batch, keep one physical file per delivered month file.
+DELIVERIES = "month_deliveries"
 
-    A copy of a month's file arriving in the same batch as the original
-    would otherwise double the month.
+
+def delivery_name(file: Column) -> Column:
+    """What the files of one delivery have in common: their name without part and file numbers."""
+    return F.regexp_replace(file, r"part-\d+|-c\d+(?=\.)", "")
+
+
+def _claim_months(store: WarehouseStore, raw: DataFrame) -> DataFrame:
+    """The delivery that each month of a batch is loaded from: file_month, delivery.
+
+    The first delivery seen of a month is recorded before its facts are
+    written, so later batches and restarts load its other files and no other
+    delivery. A month that was loaded without a stream has no delivery.
     """
-    first = raw.groupBy("source_file").agg(F.min(ORIGIN_FILE).alias("_keep"))
-    return raw.join(F.broadcast(first), "source_file").filter(F.col(ORIGIN_FILE) == F.col("_keep")).drop("_keep")
+    table = store.name(DELIVERIES)
+    store.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (file_month int, delivery string) USING parquet")
+    seen = raw.filter(F.col("file_month").isNotNull()).groupBy("file_month").agg(F.min("delivery").alias("delivery")).checkpoint()
+    months = [r[0] for r in seen.select("file_month").collect()]
+    claimed = {r[0] for r in store.table(DELIVERIES).filter(F.col("file_month").isin(months)).select("file_month").distinct().collect()}
+    new = sorted(set(months) - claimed - store.loaded_months(months))
+    if new:
+        seen.filter(F.col("file_month").isin(new)).select(F.col("file_month").cast("int"), "delivery").coalesce(1).write.insertInto(table)
+        store.refresh(DELIVERIES)
+    return store.table(DELIVERIES).filter(F.col("file_month").isin(months)).groupBy("file_month").agg(F.min("delivery").alias("delivery"))
 
 
 def _append_batch(store: WarehouseStore):
     def process(batch: DataFrame, batch_id: int) -> None:
         loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        raw = _one_file_per_month(batch)
+        raw = batch.withColumn("delivery", delivery_name(F.col(ORIGIN_FILE)))
+        claims = _claim_months(store, raw).checkpoint()
+        raw = raw.join(F.broadcast(claims), ["file_month", "delivery"], "left_semi").drop("delivery")
         # A small per-month summary of the batch (months times zone pairs)
-        # drives the month guard and the placeholder rows; the facts are then
-        # written straight from the batch files in one append job.
+        # drives the placeholder rows; the facts are then written straight
+        # from the batch files in one append job.
         summary = month_summary(raw).filter(F.col("file_month").isNotNull()).checkpoint(eager=True)
         store.add_locations(
             infer_locations(summary.filter(F.col("kept") > 0), store.table("dim_location"), known_id="location_id")
         )
         months = [r[0] for r in summary.filter(F.col("kept") > 0).select("file_month").distinct().collect()]
-        fresh = sorted(set(months) - store.loaded_months(months))
-        if fresh:
-            facts = to_facts(raw.filter(F.col("file_month").isin(fresh)), F.lit(loaded_at).cast("timestamp"))
+        if months:
+            facts = to_facts(raw.filter(F.col("file_month").isin(months)), F.lit(loaded_at).cast("timestamp"))
+            started = store.loaded_months(months)
+            if started:
+                # Trip ids follow from file and row, so whatever an interrupted or repeated batch wrote is found again.
+                written = store.table(FACT).filter(F.col("pickup_month").isin(sorted(started))).select("trip_id")
+                facts = facts.join(written, "trip_id", "left_anti").select(*facts.columns).checkpoint()
             store.append_facts(facts)
 
     return process
@@ -119,14 +142,15 @@ DEMAND = "quarter_hour_demand"
 DEMAND_KEYS = ["pickup_date_key", "pickup_time_key", "pickup_location_key"]
 
 
-def _merge_demand(store: WarehouseStore):
+def _merge_demand(store: WarehouseStore, stream: str = ""):
     """Add each micro-batch's partial counts to the result table, once.
 
     The running totals live in the result table itself, partitioned by month,
     not in the streaming state store, so state never grows with history.
-    Every rewritten month partition records the id of the batch that wrote
-    it; a replayed batch skips the months it already merged, which makes the
+    Every rewritten month partition records the last batch of each ``stream``
+    that it holds; a replayed batch skips the months it already merged, which makes the
     merge idempotent per partition even if a failure interrupted its commit.
+    Streams number their batches on their own, so each has an entry.
     """
     spark = store.spark
     table = store.name(DEMAND)
@@ -134,7 +158,7 @@ def _merge_demand(store: WarehouseStore):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} (pickup_date_key int, pickup_time_key int, "
-            "pickup_location_key int, trips bigint, revenue decimal(20,2), merged_batch bigint, pickup_month int) "
+            "pickup_location_key int, trips bigint, revenue decimal(20,2), merged_batches map<string,bigint>, pickup_month int) "
             "USING parquet PARTITIONED BY (pickup_month)"
         )
         facts = to_facts(batch, F.lit(None).cast("timestamp"))
@@ -147,24 +171,28 @@ def _merge_demand(store: WarehouseStore):
         if not months:
             return
         current = store.table(DEMAND).filter(F.col("pickup_month").isin(months))
-        done = {
-            r[0]
-            for r in current.groupBy("pickup_month").agg(F.max("merged_batch")).collect()
-            if r[1] is not None and r[1] >= batch_id
+        merged_batches = {m: {} for m in months} | {
+            r[0]: dict(r[1]) for r in current.groupBy("pickup_month").agg(F.first("merged_batches")).collect()
         }
+        done = {m for m, batches in merged_batches.items() if batches.get(stream, -1) >= batch_id}
         todo = [m for m in months if m not in done]
         if not todo:
             return
+        batches = spark.createDataFrame(
+            [(m, merged_batches[m] | {stream: batch_id}) for m in todo], "pickup_month int, merged_batches map<string,bigint>"
+        )
         merged = (
             current.filter(F.col("pickup_month").isin(todo))
             .select(*DEMAND_KEYS, "pickup_month", "trips", "revenue")
             .unionByName(partial.filter(F.col("pickup_month").isin(todo)))
             .groupBy(*DEMAND_KEYS, "pickup_month")
             .agg(F.sum("trips").cast("bigint").alias("trips"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
-            .select(*DEMAND_KEYS, "trips", "revenue", F.lit(batch_id).cast("bigint").alias("merged_batch"), "pickup_month")
+            .join(F.broadcast(batches), "pickup_month")
+            .select(*DEMAND_KEYS, "trips", "revenue", "merged_batches", "pickup_month")
             .checkpoint(eager=True)
         )
         overwrite_partitions(merged, table)
+        store.refresh(DEMAND)
 
     return process
 
@@ -186,7 +214,7 @@ def quarter_hour_demand_stream(
     """
     ensure_checkpoint_dir(spark)
     raw = raw_trip_stream(spark, current_folder, legacy_folder, max_files_per_trigger)
-    writer = raw.writeStream.foreachBatch(_merge_demand(store)).option("checkpointLocation", checkpoint_location)
+    writer = raw.writeStream.foreachBatch(_merge_demand(store, checkpoint_location)).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.queryName(f"quarter_hour_demand_{store.database}").start()
 
