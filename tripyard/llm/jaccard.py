@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.cluster import prepare
@@ -121,6 +121,53 @@ def _link(least: int, words: int):
     return link
 
 
+def _meeting(found: DataFrame) -> DataFrame:
+    """Each document (a) with the first one (b) that holds the same key, other than itself."""
+    return found.join(found.groupBy("key").agg(F.min("id").alias("b")), "key").select(F.col("id").alias("a"), "b").where("a != b")
+
+
+def _cuts(test: Column) -> Column:
+    """Number of blocks that the documents of a group take which meet a condition."""
+    return F.ceil(F.greatest(F.count_if(test) / BLOCK, F.sum(F.when(test, F.col("n"))) / BLOCK_NGRAMS)).cast("int")
+
+
+def _stars(meeting: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Blocks of documents around the first one that they meet: id, block, low, high.
+
+    Each document is sent once; the one in the middle goes to every block of its group.
+    """
+    members = meeting.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("block")).checkpoint()
+    cuts = members.join(sizes, "id").groupBy("block").agg(_cuts(F.lit(True)).alias("cuts"))
+    cut = F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int")
+    around = members.join(cuts, "block").select("id", "block", cut.alias("low"))
+    middle = cuts.select(F.col("block").alias("id"), "block", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("low"))
+    return around.unionByName(middle).withColumn("high", F.col("low"))
+
+
+def _grid(found: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Blocks in which all documents that meet and have different labels come together: id, block, low, high.
+
+    Documents that meet directly or through others are one group. Most of a large one
+    often have the same label; they need not meet each other and are sent once for each cut of the rest.
+    """
+    groups = connected_components(_meeting(found)).select(F.col("node").alias("id"), F.col("component").alias("block"))
+    members = found.select("id", "label").distinct().join(groups, "id").join(sizes, "id").checkpoint()
+    main = members.groupBy("block", "label").count().groupBy("block").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+    members = members.join(main, "block").withColumn("is_main", F.col("label") == F.col("main"))
+    cuts = members.groupBy("block").agg(_cuts(~F.col("is_main")).alias("rest_cuts"), _cuts(F.col("is_main")).alias("main_cuts"))
+
+    def hashed(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    cut = F.when(F.col("is_main"), F.col("rest_cuts") + hashed("main_cuts")).otherwise(hashed("rest_cuts"))
+    last = F.when(F.col("is_main"), F.col("rest_cuts")).otherwise(F.col("rest_cuts") + F.col("main_cuts")) - 1
+    return (
+        members.join(cuts, "block")
+        .select("id", "block", cut.alias("cut"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+        .select("id", "block", F.least("cut", "other").alias("low"), F.greatest("cut", "other").alias("high"))
+    )
+
+
 def similar_components(texts: DataFrame, id: str, text: str, words: int = 5, least: int = 80) -> DataFrame:
     """Groups of texts linked by ``least`` percent Jaccard similarity of their sets of ``words``-word n-grams.
 
@@ -131,13 +178,12 @@ def similar_components(texts: DataFrame, id: str, text: str, words: int = 5, lea
     whole number; rows that repeat one are in one group if they have words, and
     rows without an id have no component. Other columns are ignored.
 
-    Work grows with the square of a group only for different texts that are nearly alike,
-    and is then spread over many tasks; equal sets are handled once.
+    Equal sets are handled once. Nearly equal ones are first compared in blocks around one
+    of them; only those that this leaves in different groups are compared in full, spread over many tasks.
     """
     prepare(texts.sparkSession)
     rows = texts.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
 
-
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -161,20 +207,20 @@ def similar_components(texts: DataFrame, id: str, text: str, words: int = 5, lea
     keys = rows.where("id IS NOT NULL").join(broadcast_checked(copies)[0], "id", "left_anti").mapInArrow(part_hashes, "id long, key long")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key").checkpoint()
     found = keys.join(broadcast_checked(shared)[0], "key").checkpoint()
-    meeting = found.join(found.groupBy("key").agg(F.min("id").alias("b")), "key").select(F.col("id").alias("a"), "b")
-    # All documents that meet directly or through others are one block, so each text is read and sent once.
-    members = connected_components(meeting.where("a != b")).select(F.col("node").alias("id"), F.col("component").alias("block"))
-    # A block of too many documents or n-grams is cut, and every two cuts of it meet in a block of their own.
-    size = F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_NGRAMS)
-    cuts = members.join(classes.select(F.col("first").alias("id"), "n"), "id").groupBy("block").agg(F.ceil(size).cast("int").alias("cuts"))
-    cut = F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int")
-    placed = (
-        members.join(cuts, "block")
-        .select("id", "block", cut.alias("cut"), F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other"))
-        .select("id", "block", F.least("cut", "other").alias("low"), F.greatest("cut", "other").alias("high"))
-    )
-    blocks = rows.join(broadcast_checked(placed.checkpoint())[0], "id")
-    links = blocks.groupBy("block", "low", "high").applyInArrow(_link(least, words), "a long, b long").checkpoint()
+    sizes = classes.select(F.col("first").alias("id"), "n")
+
+    def product(placed: DataFrame) -> DataFrame:
+        """Links within blocks of documents: id, block, low, high."""
+        texts = rows.join(broadcast_checked(placed.checkpoint())[0], "id")
+        return texts.groupBy("block", "low", "high").applyInArrow(_link(least, words), "a long, b long").checkpoint()
+
+    links = product(_stars(_meeting(found), sizes))
+    # What is linked by now need not be compared again, only documents that meet some of another group.
+    known = connected_components(links).select(F.col("node").alias("id"), "component")
+    labelled = found.join(known, "id", "left").select("id", "key", F.coalesce("component", "id").alias("label")).checkpoint()
+    open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
+    open_ = labelled.join(open_keys, "key").checkpoint()
+    links = links.unionByName(product(_grid(open_, sizes)))
     components = connected_components(links).withColumnRenamed("node", "first")
     named = classes.join(components, "first", "left").select(*equal, F.coalesce("component", "first").alias("component"))
     return (
