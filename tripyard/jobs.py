@@ -258,6 +258,7 @@ passenger_distribution = _query(A.passenger_distribution)
 distance_efficiency = _query(A.distance_efficiency)
 hourly_zone_demand = _query(A.hourly_zone_demand)
 tip_rate_by_payment = _query(A.tip_rate_by_payment)
+tip_rate_by_zone = _query(A.tip_rate_by_zone)
 
 executive_kpis = _query(R.executive_kpis)
 executive_top_zones = _query(R.executive_top_zones)

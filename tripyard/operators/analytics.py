@@ -17,6 +17,9 @@ from tripyard.plans.warehouse import Warehouse
 
 N = M.TRIPS
 
+#: Key of the payment type "Credit card".
+CARD_PAYMENT = 1
+
 
 def _count(name: str) -> Column:
     return F.col(N).cast("bigint").alias(name)
@@ -436,3 +439,22 @@ def tip_rate_by_payment(wh: Warehouse) -> DataFrame:
         _money_sum("fare_total"),
         M.hundredths(F.col(M.TIP) * 1000000, F.col(M.FARE) * 100).alias("tip_rate_pct"),
     ), F.desc("trips"), "payment_name", "is_electronic")
+
+
+def tip_rate_by_zone(wh: Warehouse) -> DataFrame:
+    """Tips as a share of fares per pickup zone (name and borough), for trips paid by card.
+
+    Only card tips are recorded, so other payments would lower the rate.
+    tip_rate_pct is a ratio of sums, rounded to 2 places; null where the fares add up to zero.
+    """
+    by_card = wh.facts.where(F.col("payment_type_key") == CARD_PAYMENT)
+    summary = M.key_summary(by_card, ["pickup_location_key"])
+    r = M.rollup(wh.attach_location(summary, "pickup_location_key", attributes=("zone_name", "borough")), ["zone_name", "borough"])
+    return M.sort_small(r.select(
+        "zone_name",
+        "borough",
+        _count("trips"),
+        _money_sum("tip_total", M.TIP),
+        _money_sum("fare_total"),
+        M.hundredths(F.col(M.TIP) * 1000000, F.col(M.FARE) * 100).alias("tip_rate_pct"),
+    ), F.desc("trips"), "zone_name", "borough")

@@ -181,13 +181,13 @@ def load_completeness(wh: Warehouse) -> DataFrame:
 
 
 def orphan_time_keys(wh: Warehouse) -> DataFrame:
-    """Per delivered file with facts: fact count, unknown-key counts and the load time span."""
+    """One row: facts whose pickup time key is missing from the clock dimension."""
     f = flag_known(wh.facts.select("pickup_time_key"), wh, "pickup_time_key", "times", "time_key", "_t")
     return f.agg(F.count_if(~F.col("_t")).cast("bigint").alias("orphaned_pickup_times"))
 
 
 def trip_metrics(wh: Warehouse) -> DataFrame:
-    """One row: facts whose pickup time key is missing from the clock dimension."""
+    """One row: trip count and unrounded mean distance, duration and fare."""
     s = wh.facts.agg(*M.additive_measures())
     return s.select(
         F.col(M.TRIPS).cast("bigint").alias("total_trips"),
@@ -198,7 +198,7 @@ def trip_metrics(wh: Warehouse) -> DataFrame:
 
 
 def fact_coverage(wh: Warehouse) -> DataFrame:
-    """One row: trip count and unrounded mean distance, duration and fare."""
+    """One row: number of facts and their first and last pickup date key."""
     return wh.facts.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_records"),
         F.min("pickup_date_key").cast("int").alias("min_date"),
