@@ -11,6 +11,7 @@ that their sizes demand are discarded. Tasks return a tree of links, not pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -144,17 +145,21 @@ def _stars(meeting: DataFrame, sizes: DataFrame) -> DataFrame:
     return around.unionByName(middle).withColumn("high", F.col("low"))
 
 
-def _grid(found: DataFrame, sizes: DataFrame) -> DataFrame:
+def _grid(found: DataFrame, sizes: DataFrame, least: int) -> DataFrame:
     """Blocks in which all documents that meet and have different labels come together: id, block, low, high.
 
-    Documents that meet directly or through others are one group. Most of a large one
+    Documents that meet directly or through others, and whose sizes lie in one band or two that
+    adjoin, are one group; without the bands, chains would join documents of all sizes. Most of a large one
     often have the same label; they need not meet each other and are sent once for each cut of the rest.
     """
-    groups = connected_components(_meeting(found)).select(F.col("node").alias("id"), F.col("component").alias("block"))
-    members = found.select("id", "label").distinct().join(groups, "id").join(sizes, "id").checkpoint()
+    groups = connected_components(_meeting(found)).select(F.col("node").alias("id"), "component")
+    band = F.floor(F.ln("n") / (1.001 * math.log(100 / least)))
+    members = found.select("id", "label").distinct().join(groups, "id").join(sizes, "id").withColumn("band", F.explode(F.array(band, band + 1)))
+    members = members.select("id", "label", "n", F.xxhash64("component", "band").alias("block")).checkpoint()
     main = members.groupBy("block", "label").count().groupBy("block").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     members = members.join(main, "block").withColumn("is_main", F.col("label") == F.col("main"))
     cuts = members.groupBy("block").agg(_cuts(~F.col("is_main")).alias("rest_cuts"), _cuts(F.col("is_main")).alias("main_cuts"))
+    cuts = cuts.where("rest_cuts > 0")  # others have one label only
 
     def hashed(count: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
@@ -220,7 +225,7 @@ def similar_components(texts: DataFrame, id: str, text: str, words: int = 5, lea
     labelled = found.join(known, "id", "left").select("id", "key", F.coalesce("component", "id").alias("label")).checkpoint()
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
     open_ = labelled.join(open_keys, "key").checkpoint()
-    links = links.unionByName(product(_grid(open_, sizes)))
+    links = links.unionByName(product(_grid(open_, sizes, least)))
     components = connected_components(links).withColumnRenamed("node", "first")
     named = classes.join(components, "first", "left").select(*equal, F.coalesce("component", "first").alias("component"))
     return (
