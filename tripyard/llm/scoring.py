@@ -8,8 +8,11 @@ texts, and the copies are averaged. For scoring, the sum over all next tokens
 factorises into one matrix product for all pairs of context words, so every
 token gets an exactly normalised probability.
 
-The model tells the most frequent words apart; all other words are one class,
-within which a word has its smoothed share of the corpus counts.
+The most frequent words are predicted directly. All others are dealt to classes
+by their hash: the model predicts the class, and within the class every training
+word has a vector of its own, learned and normalised in the same way. The words
+of a class are handled by one task, so the vocabulary grows with the corpus and
+no worker holds all of it. As context, a rarer word is known by its class.
 """
 
 from __future__ import annotations
@@ -19,18 +22,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.cluster import prepare
 from tripyard.llm.words import slices, split_words
 
-#: Words with vectors of their own, and the length of the vectors.
-VOCABULARY, WIDTH = 1024, 32
-#: Most frequent words whose counts are sent to every worker; the counts of the others are joined.
-KNOWN = 1 << 20
+#: Words that are predicted directly, classes of the others (a power of two), and the length of the vectors.
+VOCABULARY, CLASSES, WIDTH = 1024, 512, 32
 #: Tokens that are trained on together, noise tokens that they share, and the step size.
 BATCH, NOISE, STEP = 8192, 128, 0.05
+#: The same within a class, where most words are rare, and words that are normalised over at a time.
+CLASS_BATCH, CLASS_STEP, CLASS_PART = 1024, 0.1, 4096
 
 #: Stands for the end of a text among word hashes.
 END = np.uint64(1)
@@ -40,7 +45,7 @@ END = np.uint64(1)
 class Model:
     """Vectors of context words and next words, weights of the two positions, and a bias for each next word.
 
-    Words are numbered as in ``words`` (sorted hashes, ``END`` among them); the last number is any other word.
+    Words are numbered as in ``words`` (sorted hashes, ``END`` among them); the numbers after them are the classes of all other words.
     """
 
     words: np.ndarray
@@ -50,8 +55,11 @@ class Model:
     bias: np.ndarray
 
     def classes(self, tokens: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.words, tokens), max(0, len(self.words) - 1))
-        return np.where(self.words[at] == tokens, at, len(self.words)) if len(self.words) else np.zeros(len(tokens), np.int64)
+        other = len(self.words) + (tokens % np.uint64(len(self.bias) - len(self.words))).astype(np.int64)
+        if not len(self.words):
+            return other
+        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+        return np.where(self.words[at] == tokens, at, other)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in (self.context, self.target, self.position, self.bias)]).astype(np.float64)
@@ -76,7 +84,7 @@ class Model:
 def new_model(words: np.ndarray, share: np.ndarray) -> Model:
     """An untrained model that predicts each word by its share of the corpus."""
     random = np.random.default_rng(7)
-    size = len(words) + 1
+    size = len(share)
     return Model(words, random.normal(0, 0.1, (size, WIDTH)), random.normal(0, 0.1, (size, WIDTH)), np.ones((2, WIDTH)), np.log(share))
 
 
@@ -177,18 +185,55 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Words and counts of the most frequent words, at most ``limit``, sorted by word; the least count among them."""
-    least, held = 0, 0
-    for row in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
-        if held + row["words"] > limit:
-            least = row["n"] + 1
-            break
-        held += row["words"]
-    found = counts.where(F.col("n") >= least).toArrow()
-    word, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(word)
-    return word[order], n[order], least
+def learn_words(far: np.ndarray, near: np.ndarray, token: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Vectors of the words of one class, from the context vectors of its training tokens; ``share`` is the words' bias."""
+    random = np.random.default_rng(13)
+    target, grown = np.zeros((len(share), WIDTH), np.float32), np.ones((len(share), WIDTH), np.float32)
+    below, log_noise = np.cumsum(share), np.float32(np.log(NOISE))
+    order = random.permutation(len(token))
+    for at in range(0, len(token), CLASS_BATCH):
+        chosen = order[at : at + CLASS_BATCH]
+        expected, word = far[chosen] + near[chosen], token[chosen]
+        noise = np.minimum(np.searchsorted(below, random.random(NOISE)), len(share) - 1)
+        # Words have their share as bias and as chance to be noise, so the two cancel out.
+        up = 1 / (1 + np.exp(np.einsum("ij,ij->i", expected, target[word]) - log_noise))
+        down = -1 / (1 + np.exp(log_noise - expected @ target[noise].T))
+        touched, place = np.unique(np.concatenate([word, noise]), return_inverse=True)
+        step = _added(place, np.concatenate([up[:, None] * expected, down.T @ expected]), len(touched))
+        grown[touched] += step * step
+        target[touched] += CLASS_STEP * step / np.sqrt(grown[touched])
+    return target
+
+
+def log_totals(far: np.ndarray, near: np.ndarray, target: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum over all words of a class, for each pair of a far and a near context vector."""
+    parts = [slice(at, at + CLASS_PART) for at in range(0, len(target), CLASS_PART)]
+    most = [np.max([(x @ target[p].T).max(1) for p in parts], 0)[:, None] for x in (far, near)]
+    total = np.zeros((len(far), len(near)), np.float32)
+    for p in parts:
+        total += np.exp(far @ target[p].T - most[0]) @ (np.exp(near @ target[p].T - most[1]) * share[p].astype(np.float32)).T
+    return np.log(total) + most[0] + most[1].T
+
+
+def _score_class(tokens: pa.Table, far_vectors: np.ndarray, near_vectors: np.ndarray) -> pa.Table:
+    """Learn the words of one class and score its tokens: row, known, base, score, summed by row."""
+    row, word, far, near, training = (pc.list_flatten(tokens[c]).to_numpy() for c in ("rows", "words", "far", "near", "trained"))
+    order = np.argsort(row, kind="stable")  # the order in which tokens arrive must not matter
+    row, word, far, near, training = (x[order] for x in (row, word, far, near, training))
+    words = np.append(np.unique(word[training]), 0)  # the last one stands for all unknown words
+    at = np.searchsorted(words[:-1], word)
+    at = np.where(words[at] == word, at, len(words) - 1)
+    count = np.bincount(at[training], minlength=len(words))
+    share = (count + 1) / (count + 1).sum()
+    target = learn_words(far_vectors[far[training]], near_vectors[near[training]], at[training], share)
+    far_used, far = np.unique(far, return_inverse=True)
+    near_used, near = np.unique(near, return_inverse=True)
+    a, b = far_vectors[far_used], near_vectors[near_used]
+    chance = np.einsum("ij,ij->i", a[far] + b[near], target[at]) + np.log(share[at]) - log_totals(a, b, target, share)[far, near]
+    rows, place = np.unique(row, return_inverse=True)
+    add = lambda x: pa.array(np.bincount(place, x, len(rows)))
+    known = np.bincount(place, count[at] > 0, len(rows)).astype(np.int64)
+    return pa.table([pa.array(rows), pa.array(known), add(np.log10(count[at] + 1)), add(chance / np.log(10))], ["row", "known", "base", "score"])
 
 
 def score_texts(texts: DataFrame, id: str, text: str, training: Column) -> DataFrame:
@@ -205,63 +250,76 @@ def score_texts(texts: DataFrame, id: str, text: str, training: Column) -> DataF
     kind = texts.schema[id].dataType.simpleString()
     rows = texts.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     counts = count_words(rows.where("training")).checkpoint()
-    size = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
-    tokens, types = size["tokens"] or 0, size["words"]
-    word, n, least = _most_frequent(counts, KNOWN)
-    top = np.sort(np.argsort(-n, kind="stable")[:VOCABULARY])
-    own = np.unique(np.append(word[top], END))
-    in_top = np.isin(word, own)
-    own_counts = np.zeros(len(own))
-    own_counts[np.searchsorted(own, word[in_top])] = n[in_top]
-    rest_tokens, rest_types = tokens - int(n[in_top].sum()), types - int(in_top.sum())
-    share = np.append(own_counts, rest_tokens) + 1.0
+    dealt = counts.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("class")).agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).toArrow()
+    tokens, types = (int(sum(dealt[c].to_pylist())) for c in ("tokens", "words"))
+    top = counts.where(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(VOCABULARY - 1)
+    found = top.unionByName(counts.where(F.col("word") == int(END))).toArrow()
+    word, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    own = np.unique(np.append(word, END))
+    own_counts = np.zeros(len(own), np.int64)
+    own_counts[np.searchsorted(own, word)] = n
+    # Every word counts once more than it occurs, and all unknown words together once.
+    class_counts = np.full(CLASSES, 1 / CLASSES)
+    class_counts[dealt["class"].to_numpy()] += dealt["tokens"].to_numpy() + dealt["words"].to_numpy()
+    np.subtract.at(class_counts, (word % np.uint64(CLASSES)).astype(np.int64), n + 1)
+    share = np.concatenate([own_counts + 1, class_counts])
     share /= share.sum()
     model = train(rows.where("training"), new_model(own, share), share)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         far_score, near_score, total = model.table()
-        end, other = int(model.classes(np.array([END]))[0]), len(model.words)
+        end, next_row = int(model.classes(np.array([END]))[0]), TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch, "text"):
                 token, first = _tokens(part.column("text"))
                 classes = model.classes(token)
                 far, near = _contexts(classes, first, end)
                 chance = far_score[far, classes] + near_score[near, classes] - total[far, near]
-                at = np.minimum(np.searchsorted(word, token), max(0, len(word) - 1))
-                known = word[at] == token if len(word) else np.zeros(len(token), bool)
-                count = np.where(known, n[at], 0) if len(word) else np.zeros(len(token))
-                smoothed = np.log10(count + 1)
-                within = np.where(classes == other, smoothed - np.log10(rest_tokens + rest_types + 1), 0)
-                row = np.repeat(np.arange(part.num_rows), np.diff(first))
-                add = lambda x: pa.array(np.bincount(row, x, part.num_rows))
-                left = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=part.num_rows))]).astype(np.int32)
-                unknown = pa.ListArray.from_arrays(pa.array(left), pa.array(token[~known].view(np.int64)))
+                direct = classes < len(own)
+                count = np.where(direct, own_counts[np.minimum(classes, len(own) - 1)], 0)
+                place = np.repeat(np.arange(part.num_rows), np.diff(first))
+                add = lambda x: pa.array(np.bincount(place, x, part.num_rows))
+                row = np.arange(next_row, next_row + part.num_rows)
+                next_row += part.num_rows
+                texts = [
+                    *(part.column(c) for c in ("id", "training")),
+                    pa.array(row),
+                    pa.array(np.diff(first)),
+                    pa.array(np.bincount(place, count > 0, part.num_rows).astype(np.int64)),
+                    add(np.log10(count + 1) - np.log10(tokens + types + 1)),
+                    add(chance / np.log(10)),
+                ]
+                # The tokens of each class follow as a row of their own.
+                order = np.flatnonzero(~direct)
+                order = order[np.argsort(classes[order], kind="stable")]
+                number, begins = np.unique(classes[order], return_index=True)
+                ends = pa.array(np.append(begins, len(order)).astype(np.int32))
+                trained = part.column("training").to_numpy(zero_copy_only=False).astype(bool)
+                lists = [row[place[order]], token[order].view(np.int64), far[order].astype(np.int16), near[order].astype(np.int16), trained[place[order]]]
+                none = [pa.nulls(len(number), x.type) for x in texts]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *(part.column(c) for c in ("id", "training")),
-                        pa.array(np.diff(first)),
-                        pa.array(np.bincount(row, known, part.num_rows).astype(np.int64)),
-                        add(smoothed - np.log10(tokens + types + 1)),
-                        add(chance / np.log(10) + within),
-                        unknown,
+                        *(pa.concat_arrays([x, y]) for x, y in zip(texts, none)),
+                        pa.concat_arrays([pa.nulls(part.num_rows, pa.int32()), pa.array(number.astype(np.int32))]),
+                        *(pa.concat_arrays([pa.nulls(part.num_rows, x.type), x]) for x in (pa.ListArray.from_arrays(ends, pa.array(y)) for y in lists)),
                     ],
-                    ["id", "training", "n_tokens", "known", "base", "score", "unknown"],
+                    ["id", "training", "row", "n_tokens", "known", "base", "score", "class", "rows", "words", "far", "near", "trained"],
                 )
 
-    schema = f"id {kind}, training boolean, n_tokens long, known long, base double, score double, unknown array<long>"
-    scored = rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    # Rarer words: their counts are joined, and each adds the logarithm of its count to both scores.
-    rare = scored.select("row", F.explode("unknown").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    found = rare.join(counts.where(F.col("n") < least), "word").groupBy("row").agg(
-        F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("added")
-    )
-    added = F.coalesce("added", F.lit(0.0))
-    return scored.join(found, "row", "left").select(
+    schema = f"id {kind}, training boolean, row long, n_tokens long, known long, base double, score double, class int"
+    lists = "rows array<long>, words array<long>, far array<short>, near array<short>, trained array<boolean>"
+    scored = rows.mapInArrow(score, f"{schema}, {lists}").checkpoint()
+    far_vectors, near_vectors = ((model.context * p).astype(np.float32) for p in model.position)
+    rarer = scored.where("class IS NOT NULL").select("class", "rows", "words", "far", "near", "trained").groupBy("class")
+    added = rarer.applyInArrow(lambda table: _score_class(table, far_vectors, near_vectors), "row long, known long, base double, score double")
+    sums = added.groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")])
+    whole = lambda c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0))
+    return scored.where("class IS NULL").join(sums, "row", "left").select(
         F.col("id").alias(id),
         "training",
         "n_tokens",
-        (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        whole("known").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + added).alias("base_score"),
-        (F.col("score") + added).alias("score"),
+        whole("base").alias("base_score"),
+        whole("score").alias("score"),
     )
