@@ -178,3 +178,19 @@ def test_demand_of_a_second_stream_counts(spark, sources):
     for stream in ("a", "b", "b"):  # the last is a replay
         _merge_demand(store, stream)(raw, 0)
     assert demand_table(store).agg(F.sum("trips")).first()[0] == 2 * to_facts(raw).count()
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_month_in_several_writes_is_loaded_whole(spark, sources, files_per_batch):
+    raw = spark.read.schema(CURRENT_LAYOUT).parquet(*sources.current)
+    name = raw.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first()[0]
+    landing, checkpoint = tempfile.mkdtemp(prefix="tripyard-landing-"), tempfile.mkdtemp(prefix="tripyard-ckpt-")
+    store = WarehouseStore.create(spark, tempfile.mkdtemp(prefix="tripyard-wh-"))
+    store.setup(sources.read_zones(spark))
+    month = raw.filter(F.col("source_file") == name).toPandas()
+    for i in range(2):
+        part = spark.createDataFrame(month.iloc[i::2], raw.schema)
+        part.coalesce(1).write.mode("append").partitionBy("source_file").parquet(landing)
+    load_trip_stream(spark, store, landing, None, checkpoint, max_files_per_trigger=files_per_batch).awaitTermination()
+    expected = to_facts(read_raw_trips(spark, sources, keep_origin=True).filter(F.col("source_file") == name)).count()
+    assert store.table(FACT).count() == expected > 0

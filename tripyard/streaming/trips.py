@@ -7,9 +7,10 @@ column name into the unified raw trip schema. Progress lives in a checkpoint
 folder, so a stopped job restarts where it left off.
 
 ``load_trip_stream`` appends cleaned facts to the stored fact, exactly once. A
-month may come in any number of files and batches. The first delivery seen of
-each month is recorded and only its files are loaded, so a month delivered again
-adds nothing; a batch replayed after a failure adds only the trips that are missing.
+month may come in any number of files, writes and batches, and all of them are
+loaded. Only a file whose every row has already come with another write is a
+repeat and adds nothing; hashes of the loaded files' rows are kept to tell. A batch
+replayed after a failure adds only the trips that are missing.
 
 ``quarter_hour_demand_stream`` keeps running trip counts and fare revenue per
 pickup day, quarter hour and zone. No watermark drops late rows. Each
@@ -67,39 +68,58 @@ def raw_trip_stream(
     return out
 
 
-DELIVERIES = "month_deliveries"
+FILE_ROWS = "loaded_file_rows"
 
 
-def delivery_name(file: Column) -> Column:
-    """What the files of one delivery have in common: their name without part and file numbers."""
+def write_name(file: Column) -> Column:
+    """What the files of one Spark write have in common: their name without part and file numbers."""
     return F.regexp_replace(file, r"part-\d+|-c\d+(?=\.)", "")
 
 
-def _claim_months(store: WarehouseStore, raw: DataFrame) -> DataFrame:
-    """The delivery that each month of a batch is loaded from: file_month, delivery.
+def _files_to_load(store: WarehouseStore, raw: DataFrame) -> DataFrame:
+    """The files of a batch that are not repeats: file_month, source_file and origin file.
 
-    The first delivery seen of a month is recorded before its facts are
-    written, so later batches and restarts load its other files and no other
-    delivery. A month that was loaded without a stream has no delivery.
+    A file is a repeat if another write holds each of its rows at least as often:
+    one that was loaded before, or one in the same batch whose name comes first.
+    Files of one write are never repeats of each other. New files are recorded
+    before their facts are written, so a replayed batch loads the same files.
+    A month that was loaded without a stream takes no files.
     """
-    table = store.name(DELIVERIES)
-    store.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (file_month int, delivery string) USING parquet")
-    seen = raw.filter(F.col("file_month").isNotNull()).groupBy("file_month").agg(F.min("delivery").alias("delivery")).checkpoint()
-    months = [r[0] for r in seen.select("file_month").collect()]
-    claimed = {r[0] for r in store.table(DELIVERIES).filter(F.col("file_month").isin(months)).select("file_month").distinct().collect()}
-    new = sorted(set(months) - claimed - store.loaded_months(months))
-    if new:
-        seen.filter(F.col("file_month").isin(new)).select(F.col("file_month").cast("int"), "delivery").coalesce(1).write.insertInto(table)
-        store.refresh(DELIVERIES)
-    return store.table(DELIVERIES).filter(F.col("file_month").isin(months)).groupBy("file_month").agg(F.min("delivery").alias("delivery"))
+    table, file = store.name(FILE_ROWS), ["file_month", "source_file", ORIGIN_FILE]
+    store.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} (source_file string, {ORIGIN_FILE} string, row_hash bigint, n bigint, file_month int) "
+        "USING parquet PARTITIONED BY (file_month)"
+    )
+    content = [c for c in raw.columns if c not in (*file, ORIGIN_ROW)]
+    rows = raw.filter(F.col("file_month").isNotNull()).withColumn("row_hash", F.xxhash64(*content))
+    rows = rows.groupBy(F.col("file_month").cast("int").alias("file_month"), "source_file", ORIGIN_FILE, "row_hash").agg(F.count("*").alias("n")).checkpoint()
+    months = [r[0] for r in rows.select("file_month").distinct().collect()]
+    loaded = store.table(FILE_ROWS).filter(F.col("file_month").isin(months)).select(*rows.columns)
+    streamed = {r[0] for r in loaded.select("file_month").distinct().collect()}
+    known = loaded.select(*file).distinct().checkpoint()
+    new = rows.filter(~F.col("file_month").isin(sorted(store.loaded_months(months) - streamed))).join(known, file, "left_anti")
+
+    write = write_name(F.col(ORIGIN_FILE)).alias("write")
+    held = loaded.withColumn("before", F.lit(True)).unionByName(new.withColumn("before", F.lit(False)))
+    held = held.groupBy("file_month", "row_hash", write.alias("other")).agg(
+        F.sum("n").alias("held"), F.sum(F.when(F.col("before"), F.col("n")).otherwise(0)).alias("held_before")
+    )
+    often_enough = (F.col("held_before") >= F.col("n")) | ((F.col("other") < F.col("write")) & (F.col("held") >= F.col("n")))
+    shared = new.withColumn("write", write).join(held, ["file_month", "row_hash"]).filter((F.col("other") != F.col("write")) & often_enough)
+    sizes = new.groupBy(*file).agg(F.count("*").alias("size"))
+    repeats = shared.groupBy(*file, "other").agg(F.count("*").alias("size")).join(sizes, [*file, "size"], "left_semi")
+    added = new.join(repeats.select(*file).distinct(), file, "left_anti").select(*rows.columns).checkpoint()
+    if not added.isEmpty():
+        added.select("source_file", ORIGIN_FILE, "row_hash", "n", "file_month").repartition("file_month").write.insertInto(table)
+        store.refresh(FILE_ROWS)
+    return known.unionByName(added.select(*file).distinct())
 
 
 def _append_batch(store: WarehouseStore):
     def process(batch: DataFrame, batch_id: int) -> None:
         loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        raw = batch.withColumn("delivery", delivery_name(F.col(ORIGIN_FILE)))
-        claims = _claim_months(store, raw).checkpoint()
-        raw = raw.join(F.broadcast(claims), ["file_month", "delivery"], "left_semi").drop("delivery")
+        files = _files_to_load(store, batch).checkpoint()
+        raw = batch.join(F.broadcast(files), ["file_month", "source_file", ORIGIN_FILE], "left_semi")
         # A small per-month summary of the batch (months times zone pairs)
         # drives the placeholder rows; the facts are then written straight
         # from the batch files in one append job.
