@@ -59,9 +59,8 @@ def scan_secrets(
     ``secrets`` is an array of structs sorted by start and kind: kind, start,
     end (in characters, end exclusive), owners and repositories (how many hold
     the same value), and live: true if at most ``max_owners`` owners and
-    ``max_repositories`` repositories hold it. Spans of the named patterns are
-    always listed; opaque values, which have no telling context, only if they
-    are live and lie outside the other spans.
+    ``max_repositories`` repositories hold it. Copied values are listed too. Opaque
+    values, which have no telling context, are listed if they lie outside the other spans.
 
     A null text is empty and has no secrets. A null owner or repository counts
     as one unknown owner or repository. Repeated rows are scanned each, and
@@ -93,7 +92,6 @@ def scan_secrets(
     live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     judged = (
         spans.join(holders, F.col("span.value") == holders["value"])
-        .where(live | (F.col("span.kind") != OPAQUE[0]))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("span.start", "span.rank", "span.kind", "span.end", "owners", "repositories", live.alias("live")))).alias("secrets"))
     )
