@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import chat, contamination, jaccard, language, lines, neighbours, packing, scoring, secrets, warc
+from tripyard.llm import chat, contamination, infill, jaccard, language, lines, neighbours, packing, scoring, secrets, warc
 from tripyard.session import scratch_location
 
 
@@ -130,3 +130,17 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = scoring.score_texts(_table(spark, folder, "documents"), "doc_id", "text", training=~held_out)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), *scored.columns[2:])
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the output and of the text rebuilt from it."""
+    cut = infill.fill_in_middle(_table(spark, folder, "documents"), "doc_id", "text")
+    return cut.select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("prefix").alias("prefix_chars"),
+        F.col("middle").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
