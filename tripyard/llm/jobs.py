@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import chat, contamination, infill, jaccard, language, lines, neighbours, packing, scoring, secrets, warc
+from tripyard.llm import chat, contamination, infill, jaccard, language, lines, neighbours, packing, phrases, scoring, secrets, warc
 from tripyard.session import scratch_location
 
 
@@ -144,3 +144,8 @@ def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infill.restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language of the documents."""
+    return phrases.collocations(_table(spark, folder, "documents"), "text", "lang")
