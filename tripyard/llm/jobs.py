@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import chat, contamination, infill, jaccard, language, lines, neighbours, packing, phrases, scoring, secrets, warc
+from tripyard.llm import chat, contamination, infill, jaccard, language, lines, neighbours, packing, phrases, repeats, scoring, secrets, warc
 from tripyard.session import scratch_location
 
 
@@ -149,3 +149,12 @@ def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two or three words in each language of the documents."""
     return phrases.collocations(_table(spark, folder, "documents"), "text", "lang")
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes and digest of every document without the strings of 100 bytes that occur earlier in the corpus."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents"), "doc_id", "text", length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
