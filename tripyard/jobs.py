@@ -19,7 +19,10 @@ from tripyard.operators import dimensions as D
 from tripyard.operators import quality as Q
 from tripyard.operators import reports as R
 from tripyard.operators.cleaning import to_facts, to_wide_facts
+from tripyard.operators import outliers as O
+from tripyard.plans import catalog as C
 from tripyard.plans import loading as L
+from tripyard.plans import quarantine, recovery
 from tripyard.plans.publishing import publish_views as publish, write_report_workbook
 from tripyard.plans.store import FACT, WarehouseStore
 from tripyard.plans.warehouse import Warehouse
@@ -48,6 +51,14 @@ def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.from_sources(spark, _sources(folder))
 
 
+def _loaded_store(spark: SparkSession, folder: str, purpose: str) -> WarehouseStore:
+    """A fresh warehouse with every delivered month and all of its zones."""
+    store = _fresh_store(spark, folder, purpose)
+    store.replace_months(to_facts(read_all_raw(spark, _sources(folder), keep_origin=True)))
+    store.add_locations(D.infer_locations(store.table(FACT), store.table("dim_location"), known_id="location_id"))
+    return store
+
+
 def _fresh_store(spark: SparkSession, folder: str, purpose: str, seeded: bool = True) -> WarehouseStore:
     store = WarehouseStore.create(spark, scratch_location(spark, purpose))
     if seeded:
@@ -343,3 +354,26 @@ def report_workbook(spark: SparkSession, folder: str) -> DataFrame:
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the four warehouse views; one row per view with its row count."""
     return publish(_warehouse(spark, folder))
+
+
+def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a loaded warehouse and count every name from another session that knows only its location."""
+    location = C.publish_warehouse(_loaded_store(spark, folder, "published"))
+    return C.published_counts(C.open_warehouse(spark.newSession(), location))
+
+
+def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered row that the load rejects, stored with all its reasons."""
+    store = _fresh_store(spark, folder, "quarantine", seeded=False)
+    return quarantine.quarantine_rejected_rows(store, read_all_raw(spark, _sources(folder)))
+
+
+def recover_misfiled_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every month, then add the trips that came in a neighbouring month's file; returns those."""
+    store = _loaded_store(spark, folder, "recovery")
+    return recovery.recover_misfiled_trips(store, read_all_raw(spark, _sources(folder), keep_origin=True))
+
+
+def fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose fare per mile lies far outside their month's usual range."""
+    return O.fare_outliers(to_facts(read_all_raw(spark, _sources(folder), keep_origin=True)))

@@ -160,16 +160,16 @@ class WarehouseStore:
         """List a table's files again: a stream writes from a session of its own, of which this one hears nothing."""
         self.spark.catalog.refreshTable(self.name(table))
 
-    def empty_month(self, month: int, table: str = FACT) -> None:
+    def empty_month(self, month: int, table: str = FACT, column: str = "pickup_month") -> None:
         """Remove one month's rows: a static overwrite of its partition with no rows."""
         target = self.table(table)
-        cols = [c for c in target.columns if c != "pickup_month"]
+        cols = [c for c in target.columns if c != column]
         empty = self.spark.createDataFrame([], target.select(*cols).schema)
         view = f"empty_{uuid.uuid4().hex[:12]}"
         empty.createOrReplaceTempView(view)
         try:
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (pickup_month = {int(month)}) "
+                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({column} = {int(month)}) "
                 f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}"
             )
         finally:
