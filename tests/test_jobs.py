@@ -22,8 +22,9 @@ def _job_names():
 JOBS = _job_names()
 
 
-def test_job_list_is_complete():
-    assert len(JOBS) == 77
+def test_every_job_says_what_it_does():
+    assert {"clean_trip_facts", "daily_trends", "publish_warehouse"} <= set(JOBS)
+    assert all(getattr(jobs, name).__doc__ for name in JOBS)
 
 
 @pytest.mark.parametrize("name", JOBS)

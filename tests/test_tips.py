@@ -20,5 +20,5 @@ def test_tip_rate_by_zone(spark):
     names = [(74, "Bronx", "Hill", "Boro Zone"), (75, "Queens", "Lake", "Boro Zone"), (76, "Queens", "Lake", "Boro Zone"), (77, "Queens", "Alley", "Boro Zone")]
     zones = spark.createDataFrame(names, "LocationID int, Borough string, Zone string, service_zone string")
     wh = Warehouse.with_defaults(spark, to_facts(raw_frame(spark, rows), loaded_at=dt.datetime(2024, 2, 1)), zones=zones)
-    got = [(r.zone_name, r.borough, r.trips, float(r.tip_total), float(r.fare_total), float(r.tip_rate_pct)) for r in tip_rate_by_zone(wh).collect()]
+    got = [(r.zone_name, r.borough, r.card_trips, float(r.total_tip), float(r.total_fare), float(r.tip_pct)) for r in tip_rate_by_zone(wh).collect()]
     assert got == [("Hill", "Bronx", 2, 10.0, 40.0, 25.0), ("Lake", "Queens", 2, 1.0, 16.0, 6.25), ("Alley", "Queens", 1, 0.01, 80.0, 0.01)]

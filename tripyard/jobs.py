@@ -10,6 +10,8 @@ under the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,12 @@ from tripyard.operators import dimensions as D
 from tripyard.operators import quality as Q
 from tripyard.operators import reports as R
 from tripyard.operators.cleaning import to_facts, to_wide_facts
+from tripyard.operators import forecast, occupancy
 from tripyard.operators import outliers as O
 from tripyard.plans import catalog as C
+from tripyard.plans import history as H
 from tripyard.plans import loading as L
-from tripyard.plans import quarantine, recovery
+from tripyard.plans import quarantine, recovery, routes, wide
 from tripyard.plans.publishing import publish_views as publish, write_report_workbook
 from tripyard.plans.store import FACT, WarehouseStore
 from tripyard.plans.warehouse import Warehouse
@@ -40,6 +44,8 @@ EXAMPLE_MONTH = "2024-03"
 BACKFILL_RANGE = ("2018-12", "2025-01")
 # Range added by the calendar-extension job.
 EXTEND_RANGE = ("2019-01-01", "2035-12-31")
+# Day from which the zone-history job calls boroughs by their counties.
+COUNTIES_FROM = dt.date(2022, 6, 15)
 
 
 def _sources(folder: str) -> TripSources:
@@ -270,6 +276,7 @@ distance_efficiency = _query(A.distance_efficiency)
 hourly_zone_demand = _query(A.hourly_zone_demand)
 tip_rate_by_payment = _query(A.tip_rate_by_payment)
 tip_rate_by_zone = _query(A.tip_rate_by_zone)
+revenue_subtotals = _query(A.revenue_subtotals)
 
 executive_kpis = _query(R.executive_kpis)
 executive_top_zones = _query(R.executive_top_zones)
@@ -377,3 +384,42 @@ def recover_misfiled_trips(spark: SparkSession, folder: str) -> DataFrame:
 def fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Trips whose fare per mile lies far outside their month's usual range."""
     return O.fare_outliers(to_facts(read_all_raw(spark, _sources(folder), keep_origin=True)))
+
+
+def load_wide_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the wide-layout warehouse, load every delivered month and check its tables."""
+    sources = _sources(folder)
+    store = wide.create_wide_warehouse(spark, scratch_location(spark, "wide-warehouse"), sources.read_zones(spark))
+    wide.load_wide_months(store, read_all_raw(spark, sources, keep_origin=True))
+    return wide.wide_table_counts(store)
+
+
+def revenue_by_component(spark: SparkSession, folder: str) -> DataFrame:
+    """Charged revenue of each month by fare, taxes, surcharges, tolls and tips."""
+    return A.revenue_by_component(to_wide_facts(read_all_raw(spark, _sources(folder), keep_origin=True)))
+
+
+def forecast_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected trips of every pickup zone on each day of the latest month, from earlier months."""
+    store = _loaded_store(spark, folder, "forecast")
+    return forecast.forecast_zone_demand(store.table(FACT), store.table("dim_location"))
+
+
+def peak_trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """The most trips under way at once, and when, for each pickup zone and day."""
+    return occupancy.peak_trips_under_way(to_wide_facts(read_all_raw(spark, _sources(folder), keep_origin=True)))
+
+
+def routes_over_month_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct routes of every range of months, from stored monthly summaries."""
+    store = _loaded_store(spark, folder, "routes")
+    routes.refresh_route_summaries(store)
+    return routes.routes_over_month_ranges(store)
+
+
+def track_zone_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per month and borough, with boroughs renamed to counties for later trips only."""
+    store = _loaded_store(spark, folder, "zone-history")
+    H.start_history(store, store.table("dim_location"))
+    H.change_locations(store, D.boroughs_to_counties(store.table("dim_location")), COUNTIES_FROM)
+    return H.revenue_by_borough_then(store.table(FACT), H.location_history(store))

@@ -445,7 +445,7 @@ def tip_rate_by_zone(wh: Warehouse) -> DataFrame:
     """Tips as a share of fares per pickup zone (name and borough), for trips paid by card.
 
     Only card tips are recorded, so other payments would lower the rate.
-    tip_rate_pct is a ratio of sums, rounded to 2 places; null where the fares add up to zero.
+    tip_pct is a ratio of sums, rounded to 2 places; null where the fares add up to zero.
     """
     by_card = wh.facts.where(F.col("payment_type_key") == CARD_PAYMENT)
     summary = M.key_summary(by_card, ["pickup_location_key"])
@@ -453,8 +453,48 @@ def tip_rate_by_zone(wh: Warehouse) -> DataFrame:
     return M.sort_small(r.select(
         "zone_name",
         "borough",
-        _count("trips"),
-        _money_sum("tip_total", M.TIP),
-        _money_sum("fare_total"),
-        M.hundredths(F.col(M.TIP) * 1000000, F.col(M.FARE) * 100).alias("tip_rate_pct"),
-    ), F.desc("trips"), "zone_name", "borough")
+        _count("card_trips"),
+        _money_sum("total_fare"),
+        _money_sum("total_tip", M.TIP),
+        M.hundredths(F.col(M.TIP) * 1000000, F.col(M.FARE) * 100).alias("tip_pct"),
+    ), F.desc("card_trips"), "zone_name", "borough")
+
+
+def revenue_subtotals(wh: Warehouse) -> DataFrame:
+    """Trips and fare revenue by vendor, payment method and rate code with every subtotal, where 'All' stands for all values.
+
+    Facts are summed per key combination once; all eight levels are built from those few sums.
+    """
+    names = ["vendor_name", "payment_name", "rate_code_desc"]
+    s = M.key_summary(wh.facts, ["vendor_key", "payment_type_key", "rate_code_key"])
+    s = wh.attach_rate_code(wh.attach_payment(wh.attach_vendor(s, ["vendor_name"]), ["payment_name"]), ["rate_code_desc"])
+    levels = s.cube(*names).agg(
+        F.sum(M.TRIPS).alias(M.TRIPS), F.sum(M.FARE).alias(M.FARE), *[F.grouping(name).alias(f"all_{name}") for name in names]
+    )
+    named = [F.when(F.col(f"all_{name}") == 1, "All").otherwise(F.col(name)).alias(name) for name in names]
+    return M.sort_small(levels.select(*named, _count("trips"), _money_sum("revenue")), *names)
+
+
+COMPONENTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "congestion_surcharge")
+
+
+def revenue_by_component(wide: DataFrame) -> DataFrame:
+    """Charged revenue of each month by component, and what the components leave unexplained.
+
+    Amounts count in whole cents, so a month's nine revenues add up to its total exactly. ``percentage`` is
+    the share of that total, rounded to 2 places halves away from zero; null if the total is 0.
+    """
+    cents = lambda name: F.coalesce(F.rint(F.nanvl(name, F.lit(None)) * 100).cast("decimal(38,0)"), F.lit(0))
+    months = wide.groupBy((F.col("pickup_date_key") / 100).cast("int").alias("pickup_month")).agg(
+        *[F.sum(cents(name)).alias(name) for name in COMPONENTS], F.sum(cents("total_amount")).alias("total")
+    )
+    parts = [F.struct(F.lit(name).alias("component"), F.col(name).alias("cents")) for name in COMPONENTS]
+    rest = F.col("total") - sum(F.col(name) for name in COMPONENTS)
+    parts.append(F.struct(F.lit("unexplained").alias("component"), rest.cast("decimal(38,0)").alias("cents")))
+    part = F.col("part.cents") * F.signum("total").cast("int")
+    return M.sort_small(months.select("pickup_month", "total", F.explode(F.array(*parts)).alias("part")).select(
+        "pickup_month",
+        "part.component",
+        (F.col("part.cents") / 100).cast("decimal(20,2)").alias("revenue"),
+        M.hundredths(part * 10000, F.abs("total")).alias("percentage"),
+    ), "pickup_month", "component")
