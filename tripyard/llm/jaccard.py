@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.cluster import prepare
 from tripyard.llm.components import connected_components
-from tripyard.llm.words import mix, shingles, slices, split_words
+from tripyard.llm.words import mix, shingles, slices, split_words, text_bytes
 from tripyard.operators.joins import broadcast_checked
 
 #: Documents and n-grams that make a block; larger groups become pairs of blocks.
 BLOCK, BLOCK_NGRAMS = 512, 1 << 20
+#: Bytes of text that count as one n-gram at least, since repetitive texts have few distinct ones.
+NGRAM_BYTES = 16
 #: N-grams of a block that are multiplied at once.
 BAND = 4096
 
@@ -51,10 +53,10 @@ def part_keys(value: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndar
     """Keys of each set of which two sets of ``least`` percent similarity share at least one; where each set's begin.
 
     Sets a and b of that similarity differ in at most
-    (100 - least) * (|a| + |b|) / (100 + least) n-grams. N-grams are dealt by hash into one part more
-    than the larger band allows differences, so some part is equal in both. A set
-    takes part in its own band and, as the smaller one, in the next. Where the equal part may be an empty
-    one, the sets also share one of their smallest n-grams, as many as may be missing and one more.
+    (100 - least) * (|a| + |b|) / (100 + least) n-grams. N-grams are dealt by hash into some more parts
+    than the larger band allows differences, so at least that many more are equal in both. A set
+    takes part in its own band and, as the smaller one, in the next. If a set has so many empty parts that all equal ones may be
+    empty, so has the other, and they also share one of their smallest n-grams, as many as may be missing and one more.
     """
     size = np.diff(first)
     ends = size_bands(least, int(size.max(initial=1)))
@@ -64,7 +66,9 @@ def part_keys(value: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndar
     keys, owners = [], []
     sparse = np.zeros(len(size), bool)
     for band in (own, own + 1):
-        parts = np.where(size > 0, (100 - least) * 2 * (ends[band + 1] - 1) // (100 + least) + 1, 0)
+        differences = (100 - least) * 2 * (ends[band + 1] - 1) // (100 + least)
+        spare = np.where(size > 0, differences // 10 + 3, 0)
+        parts = np.where(size > 0, differences + spare, 0)
         before = np.cumsum(parts) - parts
         part = (((value >> np.uint64(32)) * parts[entry].astype(np.uint64)) >> np.uint64(32)).astype(np.int64) + before[entry]
         held = np.bincount(part, minlength=int(parts.sum()))
@@ -72,7 +76,7 @@ def part_keys(value: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndar
         owner = np.repeat(np.arange(len(size)), parts)
         place = (np.arange(len(owner)) - before[owner]).astype(np.uint64)
         key = mix((total[end] - total[end - held]) ^ mix(place * np.uint64(1 << 16) + band[owner].astype(np.uint64)))
-        sparse[owner[held == 0]] = True
+        sparse |= (size > 0) & (np.bincount(owner[held == 0], minlength=len(size)) >= spare)
         keys.append(key[held > 0])
         owners.append(owner[held > 0])
     for i in np.flatnonzero(sparse):
@@ -106,8 +110,13 @@ def similar_in_block(value: np.ndarray, first: np.ndarray, least: int) -> np.nda
 
 def _link(least: int, words: int):
     def link(block: pa.Table) -> pa.Table:
-        ids = block["id"].to_numpy()
-        value, first = _sets(block["text"].combine_chunks(), words)
+        ids, sets = [], []
+        for batch in block.select(["id", "text"]).to_batches():
+            for part in slices(batch, "text"):
+                ids.append(part.column("id").to_numpy())
+                sets.append(_sets(part.column("text"), words))
+        ids, value = np.concatenate(ids), np.concatenate([own for own, _ in sets])
+        first = np.append(0, np.cumsum(np.concatenate([np.diff(at) for _, at in sets])))
         linked = similar_in_block(value, first, least) & (np.diff(first) > 0)
         label = np.arange(len(ids))[np.argsort(np.argsort(ids, kind="stable"), kind="stable")]
         place = np.argsort(ids, kind="stable")
@@ -129,7 +138,7 @@ def _meeting(found: DataFrame) -> DataFrame:
 
 def _cuts(test: Column) -> Column:
     """Number of blocks that the documents of a group take which meet a condition."""
-    return F.ceil(F.greatest(F.count_if(test) / BLOCK, F.sum(F.when(test, F.col("n"))) / BLOCK_NGRAMS)).cast("int")
+    return F.ceil(F.greatest(F.count_if(test) / BLOCK, F.sum(F.when(test, F.col("weight"))) / BLOCK_NGRAMS)).cast("int")
 
 
 def _stars(meeting: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -152,10 +161,13 @@ def _grid(found: DataFrame, sizes: DataFrame, least: int) -> DataFrame:
     adjoin, are one group; without the bands, chains would join documents of all sizes. Most of a large one
     often have the same label; they need not meet each other and are sent once for each cut of the rest.
     """
-    groups = connected_components(_meeting(found)).select(F.col("node").alias("id"), "component")
+    # Documents of one label are linked already, so groups are built from labels, of which there are far fewer.
+    labels = found.select("key", F.col("label").alias("a")).distinct()
+    links = labels.join(found.groupBy("key").agg(F.min("label").alias("b")), "key").where("a != b").select("a", "b").distinct()
+    groups = connected_components(links).select(F.col("node").alias("label"), "component")
     band = F.floor(F.ln("n") / (1.001 * math.log(100 / least)))
-    members = found.select("id", "label").distinct().join(groups, "id").join(sizes, "id").withColumn("band", F.explode(F.array(band, band + 1)))
-    members = members.select("id", "label", "n", F.xxhash64("component", "band").alias("block")).checkpoint()
+    members = found.select("id", "label").distinct().join(groups, "label").join(sizes, "id").withColumn("band", F.explode(F.array(band, band + 1)))
+    members = members.select("id", "label", "weight", F.xxhash64("component", "band").alias("block")).checkpoint()
     main = members.groupBy("block", "label").count().groupBy("block").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     members = members.join(main, "block").withColumn("is_main", F.col("label") == F.col("main"))
     cuts = members.groupBy("block").agg(_cuts(~F.col("is_main")).alias("rest_cuts"), _cuts(F.col("is_main")).alias("main_cuts"))
@@ -195,7 +207,10 @@ def similar_components(texts: DataFrame, id: str, text: str, words: int = 5, lea
                 value, first = _sets(part.column("text"), words)
                 total = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value ^ salt), dtype=np.uint64)]) for salt in (np.uint64(0), _OTHER)]
                 both = [pa.array((t[first[1:]] - t[first[:-1]]).view(np.int64)) for t in total]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), *both], ["id", "n", "sum1", "sum2"])
+                weight = np.maximum(np.diff(first), np.diff(text_bytes(part.column("text"))[1]) // NGRAM_BYTES)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(np.diff(first)), *both, pa.array(weight)], ["id", "n", "sum1", "sum2", "weight"]
+                )
 
     def part_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,15 +219,17 @@ def similar_components(texts: DataFrame, id: str, text: str, words: int = 5, lea
                 owner = pa.array(np.repeat(np.arange(part.num_rows), np.diff(at)))
                 yield pa.RecordBatch.from_arrays([part.column("id").take(owner), pa.array(key.view(np.int64))], ["id", "key"])
 
-    sets = rows.mapInArrow(sums, "id long, n long, sum1 long, sum2 long").checkpoint()
+    sets = rows.mapInArrow(sums, "id long, n long, sum1 long, sum2 long, weight long").checkpoint()
     equal = ["n", "sum1", "sum2"]
-    classes = sets.where("n > 0 AND id IS NOT NULL").groupBy(*equal).agg(F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
+    classes = sets.where("n > 0 AND id IS NOT NULL").groupBy(*equal).agg(
+        F.min("id").alias("first"), F.count("*").alias("copies"), F.max("weight").alias("weight")
+    ).checkpoint()
     copies = sets.join(classes.where("copies > 1"), equal).where("id != first").select("id").distinct().checkpoint()
     # Texts are read again for their keys: the keys of a corpus take more room than its texts.
     keys = rows.where("id IS NOT NULL").join(broadcast_checked(copies)[0], "id", "left_anti").mapInArrow(part_hashes, "id long, key long")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key").checkpoint()
     found = keys.join(broadcast_checked(shared)[0], "key").checkpoint()
-    sizes = classes.select(F.col("first").alias("id"), "n")
+    sizes = classes.select(F.col("first").alias("id"), "n", "weight")
 
     def product(placed: DataFrame) -> DataFrame:
         """Links within blocks of documents: id, block, low, high."""
