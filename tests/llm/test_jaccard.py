@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import lower_words
-from tripyard.llm import jaccard
+from tripyard.llm import components, jaccard
 from tripyard.llm.components import connected_components
 
 
@@ -67,7 +67,9 @@ def test_block_product_equals_set_overlap():
     assert got.tolist() == want
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("one_task", [0, 1000])
+def test_components_of_a_long_chain(spark, monkeypatch, one_task):
+    monkeypatch.setattr(components, "ONE_TASK", one_task)
     chain = [(i, i + 1) for i in range(5, 60)] + [(100, 101), (101, 100)]
     found = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {**{i: 5 for i in range(5, 61)}, 100: 100, 101: 100}
