@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,11 @@ _LOWER[:0x41] = 0x20  # white space, digits and marks only separate words
 
 
 def _triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed letter triples of all texts, and the text of each; triples of separators alone are left out."""
-    data, offsets = text_bytes(column)
+    """Hashed letter triples of all texts, and the text of each; triples of separators alone are left out.
+
+    Each text stands between separators, so that a single letter makes a triple too.
+    """
+    data, offsets = text_bytes(pc.binary_join_element_wise(" ", pc.fill_null(column, ""), " ", ""))
     if len(data) < 3:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     codes = _LOWER[data]
