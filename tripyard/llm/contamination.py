@@ -162,8 +162,9 @@ def find_contamination(
     for scan in range(scans):
         some = asked.where(F.pmod(F.xxhash64("id", "text"), F.lit(scans)) == scan).collect()
         known = _items([r["id"] for r in some], [r["text"] for r in some])
-        if len(known.seed):
-            found = found.unionByName(_scan(rows, _rare(rows, known), least, kind))
+        rare = _rare(rows, known) if len(known.seed) else known
+        if len(rare.seed):  # a clean corpus may share no triple with the benchmark
+            found = found.unionByName(_scan(rows, rare, least, kind))
     return found.select(F.col("id").alias(id), F.col("item").alias(item_id), "similarity")
 
 
