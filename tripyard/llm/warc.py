@@ -55,7 +55,7 @@ def write_warc(pages: DataFrame, folder: str, id: str, url: str, payload: str, l
 
     Of rows with equal payloads of at least ``least_revisit`` bytes, that with
     the smallest id is a response and the others revisit it; shorter payloads
-    and rows without an id are responses. A null payload is empty, a null url is
+    and rows without an id are responses. Rows that share an id are judged each by their own payload. A null payload is empty, a null url is
     left out. Other columns are ignored; no rows give no archives.
 
     ``folder`` must be reachable by all executors through a URI that Arrow
@@ -67,8 +67,8 @@ def write_warc(pages: DataFrame, folder: str, id: str, url: str, payload: str, l
     rows = pages.select(F.col(id).cast("long").alias("id"), F.col(url).alias("url"), content.alias("payload"))
     digests = rows.where(F.octet_length("payload") >= least_revisit).select("id", F.sha2("payload", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = digests.join(first, "digest").where("id > refers_to").groupBy("id").agg(F.min("refers_to").alias("refers_to")).checkpoint()
-    told = rows.join(broadcast_checked(revisits)[0], "id", "left")
+    revisits = digests.join(first, "digest").where("id > refers_to").select("id", "digest", "refers_to").distinct().checkpoint()
+    told = rows.withColumn("digest", F.sha2("payload", 256)).join(broadcast_checked(revisits)[0], ["id", "digest"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
