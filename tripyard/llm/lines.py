@@ -99,7 +99,7 @@ def _near_copies(texts: DataFrame, distinct: DataFrame, near: int) -> DataFrame:
     return met.where(F.when(whole, before("longer", "changed")).otherwise(before("changed", "shorter"))).select("line").distinct()
 
 
-def repeated_lines(texts: DataFrame, id: str, text: str, least: int = 5, near: int = 10) -> DataFrame:
+def repeated_lines(texts: DataFrame, id: str, text: str, least: int = 1, near: int = 5) -> DataFrame:
     """Numbers of the lines to remove from each text: id, version (hash of the text), removed (array, from 0).
 
     See ``deduplicate_lines`` for the rules. Texts without such lines are left out.
@@ -117,25 +117,27 @@ def repeated_lines(texts: DataFrame, id: str, text: str, least: int = 5, near: i
     )
 
 
-def deduplicate_lines(texts: DataFrame, id: str, text: str, least: int = 5, near: int = 10) -> DataFrame:
-    """Remove lines that repeat an earlier line; all columns stay, and ``removed_lines`` is added.
+def deduplicate_lines(texts: DataFrame, id: str, text: str, least: int = 1, near: int = 5) -> DataFrame:
+    """Remove lines that repeat an earlier line; all columns stay, and ``removed_lines`` is added at the end.
 
     Lines end at line feeds; white space and the case of A-Z do not count.
     Lines of at least ``least`` words are removed if an earlier line is equal,
     and lines of at least ``near`` words also if an earlier one is one word
-    apart. Shorter lines always stay. Earlier means a smaller id (null first) or
+    apart: one changed word in a shorter line is most of what it says. Lines of fewer words, by default those without any, always stay. Earlier means a smaller id (null first) or
     a smaller line number in the same text. Other texts under the same id count
     as later in the order of their hashes; repeated rows are one text and keep
     the same lines. Null and empty texts stay as they are. A column that is
     already called ``removed_lines`` is replaced.
     """
     removed = repeated_lines(texts, id, text, least, near)
-    rows = texts.withColumn("removed_lines", F.struct(F.xxhash64(text).alias("version")))
-    found = removed.select(F.struct("id", "version").alias("_text"), "removed")
-    joined = rows.join(found, F.struct(F.col(id).alias("id"), F.col("removed_lines.version")).eqNullSafe(found["_text"]), "left")
-    return joined.withColumn(text, _without(F.col(text), F.col("removed"))).withColumn(
-        "removed_lines", F.coalesce(F.size("removed"), F.lit(0))
-    ).select(*[F.col(f"`{c}`") for c in rows.columns])
+    # All given columns stay inside one struct, so that none can clash with the columns of the join.
+    columns = [column for column in texts.columns if column != "removed_lines"]
+    rows = texts.select(F.struct(*[F.col(f"`{column}`") for column in columns]).alias("row"), F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("version")).alias("given"))
+    found = removed.select(F.struct("id", "version").alias("place"), "removed")
+    joined = rows.join(found, F.col("given").eqNullSafe(F.col("place")), "left")
+    kept = {column: F.col("row")[column] for column in columns}
+    kept[text] = _without(kept[text], F.col("removed"))
+    return joined.select(*[value.alias(column) for column, value in kept.items()], F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
 
 
 def _without(text: Column, removed: Column) -> Column:
