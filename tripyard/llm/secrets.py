@@ -2,7 +2,7 @@
 
 Patterns alone cannot tell a live key from the example key of a tutorial. The
 scan therefore counts, for every candidate value, the distinct owners and
-repositories that hold it. A value that one owner holds looks live; a value
+repositories that hold it in a text of their own; copies of one text count once. A value that one owner holds looks live; a value
 that many owners hold is a copied example. Only Spark expressions are used.
 """
 
@@ -63,27 +63,30 @@ def scan_secrets(
     values, which have no telling context, are listed if they lie outside the other spans.
 
     A null text is empty and has no secrets. A null owner or repository counts
-    as one unknown owner or repository. Repeated rows are scanned each, and
-    count once in the frequencies. Other columns are ignored.
+    as one unknown owner or repository. Repeated rows and copies of a text are scanned each, and
+    count once in the frequencies, for the first of their owners. Other columns are ignored.
     """
     prepare(texts.sparkSession)
     content = F.coalesce(F.col(text), F.lit(""))
     named = F.concat(*[_spans(content, i, *p) for i, p in enumerate(PATTERNS)])
     opaque = _spans(content, len(PATTERNS), *OPAQUE)
     scanned = texts.select(
-        F.col(id).alias("id"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), named.alias("named"), opaque.alias("opaque")
+        F.col(id).alias("id"), F.col(owner).alias("owner"), F.col(repository).alias("repository"),
+        F.xxhash64(content).alias("version"), named.alias("named"), opaque.alias("opaque"),
     )
     alone = F.filter("opaque", lambda o: ~F.exists("named", lambda n: (n["start"] < o["end"]) & (o["start"] < n["end"])))
     hashed = F.transform(
         F.concat("named", F.when(F.size("opaque") == 0, F.col("opaque")).otherwise(alone)),
         lambda s: F.struct(s["start"], s["rank"], s["kind"], s["end"], F.sha2(s["value"], 256).alias("value")),
     )
-    found = scanned.select("id", "owner", "repository", hashed.alias("spans")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    found = scanned.select("id", "owner", "repository", "version", hashed.alias("spans")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
-    spans = found.where(F.size("spans") > 0).select("row", "owner", "repository", F.explode("spans").alias("span"))
+    spans = found.where(F.size("spans") > 0).select("row", "owner", "repository", "version", F.explode("spans").alias("span"))
     holders = (
-        spans.groupBy(F.col("span.value").alias("value"), "owner", "repository")
-        .agg(F.lit(1).alias("one"))
+        spans.groupBy(F.col("span.value").alias("value"), "version")
+        .agg(F.min(F.struct("owner", "repository")).alias("holder"))
+        .select("value", "holder.owner", "holder.repository")
+        .distinct()
         .groupBy("value", "owner")
         .agg(F.count("*").alias("repositories"))
         .groupBy("value")
