@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 from tripyard.operators.cleaning import to_facts
 from tripyard.plans.store import FACT, WarehouseStore
 from tripyard.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT
-from tripyard.sources.raw import read_raw_trips
+from tripyard.sources.raw import conform_raw, read_raw_trips
 from tripyard.sources.tables import TripSources
 from tripyard.streaming.trips import demand_table, load_trip_stream, quarter_hour_demand_stream
 
@@ -100,6 +100,51 @@ def test_stream_load_survives_restart_and_redelivery(spark, sources, month_files
     assert placeholders >= 265
 
 
+def test_a_month_is_loaded_from_its_first_folder_only(spark, sources, month_files):
+    store = WarehouseStore.create(spark, tempfile.mkdtemp(prefix="tripyard-wh-"))
+    store.setup(sources.read_zones(spark))
+    landing, checkpoint = tempfile.mkdtemp(prefix="tripyard-landing-"), tempfile.mkdtemp(prefix="tripyard-ckpt-")
+    name = "green_tripdata_2024-03.parquet"
+    rows = spark.read.schema(CURRENT_LAYOUT).parquet(month_files["current"][name]).withColumn("source_file", F.lit(name)).orderBy("lpep_pickup_datetime", "total_amount")
+    half = rows.count() // 2
+
+    def deliver_as(folder, part, file):
+        written = tempfile.mkdtemp() + "/one"
+        part.coalesce(1).write.parquet(written)
+        os.makedirs(os.path.join(landing, folder), exist_ok=True)
+        source = next(f for f in os.listdir(written) if f.endswith(".parquet"))
+        shutil.copy(os.path.join(written, source), os.path.join(landing, folder, file))
+
+    def run():
+        load_trip_stream(spark, store, landing + "/*", None, checkpoint).awaitTermination()
+        fact = store.table(FACT)
+        assert fact.select("trip_id").distinct().count() == fact.count()
+        return sorted(fact.select(*FIXED).collect())
+
+    facts = lambda part: sorted(to_facts(conform_raw(part.withColumns({"origin_file": F.lit(""), "origin_row": F.lit(0)}))).select(*FIXED).collect())
+    first, second = rows.limit(half), rows.offset(half)
+    deliver_as("2024-04-02", first, "data_0.parquet")
+    assert run() == facts(first)
+    # Another write into the same folder belongs to the delivery; a file of the same name elsewhere does not.
+    deliver_as("2024-04-02", second, "data_1.parquet")
+    deliver_as("2024-04-09", rows.withColumn("fare_amount", F.col("fare_amount") + 1), "data_0.parquet")
+    assert run() == facts(rows)
+    deliver_as("2024-04-16", second, "data_0.parquet")
+    assert run() == facts(rows)
+
+
+def test_files_of_one_name_in_two_folders_have_trips_of_their_own(spark, month_files):
+    root = tempfile.mkdtemp(prefix="tripyard-two-")
+    source = month_files["current"]["green_tripdata_2024-03.parquet"]
+    file = next(f for f in os.listdir(source) if f.endswith(".parquet"))
+    paths = []
+    for folder in ("a", "b"):
+        os.makedirs(f"{root}/{folder}")
+        paths.append(shutil.copy(os.path.join(source, file), f"{root}/{folder}/green_tripdata_2024-03.parquet"))
+    facts = to_facts(read_raw_trips(spark, TripSources(current=tuple(paths)), keep_origin=True))
+    assert facts.count() == facts.select("trip_id").distinct().count() > 0
+
+
 def test_quarter_hour_demand_stream_equals_batch_aggregate(spark, sources, month_files):
     store = WarehouseStore.create(spark, tempfile.mkdtemp(prefix="tripyard-wh-"))
     landing, checkpoint = new_landing(), tempfile.mkdtemp(prefix="tripyard-ckpt-")

@@ -9,9 +9,11 @@ Nothing is filtered or de-duplicated here.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.columns import file_month, month_file_name, nan_to_null, truncate_code
@@ -32,6 +34,17 @@ class MissingMonthError(LookupError):
     """A requested month has no delivered file."""
 
 
+def origin_file(roots: Sequence[str]) -> Column:
+    """Path of the file that a row was read from, below the folder that all ``roots`` lie in.
+
+    Files of one name in different folders stay apart, and moving the whole folder changes nothing.
+    """
+    parents = [re.sub(r"^[a-z][a-z0-9+.-]*:/*", "/", root.rstrip("/")).rsplit("/", 1)[0] for root in roots]
+    common = os.path.commonpath(parents) if all(parents) else ""
+    path = F.col("_metadata.file_path")
+    return F.substring_index(path, f"{common.rstrip('/')}/", -1) if common.strip("/") else path
+
+
 def _read_layout(spark: SparkSession, paths: Sequence[str], layout) -> DataFrame | None:
     if not paths:
         return None
@@ -40,12 +53,12 @@ def _read_layout(spark: SparkSession, paths: Sequence[str], layout) -> DataFrame
     # Folded tables carry the delivered file name as a column; monthly files
     # as delivered do not, and their own file name is the delivered name.
     source = F.col("source_file") if "source_file" in delivered else F.col("_metadata.file_name")
-    # Position of each row in its physical file: with the file name and the
+    # Position of each row in its physical file: with the file's path and the
     # delivered file name it identifies a raw row across reruns.
     return df.select(
         source.alias("source_file"),
         *[c for c in df.columns if c != "source_file"],
-        F.col("_metadata.file_name").alias(ORIGIN_FILE),
+        origin_file(paths).alias(ORIGIN_FILE),
         F.col("_metadata.row_index").alias(ORIGIN_ROW),
     )
 

@@ -6,9 +6,10 @@ stream with its layout's explicit schema; the two streams are combined by
 column name into the unified raw trip schema. Progress lives in a checkpoint
 folder, so a stopped job restarts where it left off.
 
-``load_trip_stream`` appends cleaned facts to the stored fact, exactly once. A
-month may come in any number of files, writes and batches, and all of them are
-loaded. Only a file whose every row has already come with another write is a
+``load_trip_stream`` appends cleaned facts to the stored fact, exactly once. The files
+of a month that lie in one folder are one delivery, which may come in any number of files, writes and
+batches. A month is loaded from its first delivery; the same month in another folder adds
+nothing, corrected or not. Within a folder, a file whose every row has already come with another write is a
 repeat and adds nothing; hashes of the loaded files' rows are kept to tell. A batch
 replayed after a failure adds only the trips that are missing.
 
@@ -33,7 +34,7 @@ from tripyard.plans.loading import month_summary
 from tripyard.plans.store import FACT, WarehouseStore, overwrite_partitions
 from tripyard.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, ORIGIN_FILE, ORIGIN_ROW
 from tripyard.session import ensure_checkpoint_dir
-from tripyard.sources.raw import conform_raw
+from tripyard.sources.raw import conform_raw, origin_file
 
 
 def raw_trip_stream(
@@ -56,7 +57,7 @@ def raw_trip_stream(
             # column or folder) or is the delivered monthly file itself.
             F.coalesce(F.col("source_file"), F.col("_metadata.file_name")).alias("source_file"),
             *[c for c in stream.columns if c != "source_file"],
-            F.col("_metadata.file_name").alias(ORIGIN_FILE),
+            origin_file((folder,)).alias(ORIGIN_FILE),
             F.col("_metadata.row_index").alias(ORIGIN_ROW),
         )
         parts.append(conform_raw(stream))
@@ -77,8 +78,9 @@ def write_name(file: Column) -> Column:
 
 
 def _files_to_load(store: WarehouseStore, raw: DataFrame) -> DataFrame:
-    """The files of a batch that are not repeats: file_month, source_file and origin file.
+    """The files of a batch that belong to their month's first delivery and are no repeats: file_month, source_file and origin file.
 
+    The first delivery is the folder that files of the month were loaded from, or else the first one by name in the batch.
     A file is a repeat if another write holds each of its rows at least as often:
     one that was loaded before, or one in the same batch whose name comes first.
     Files of one write are never repeats of each other. New files are recorded
@@ -98,6 +100,11 @@ def _files_to_load(store: WarehouseStore, raw: DataFrame) -> DataFrame:
     streamed = {r[0] for r in loaded.select("file_month").distinct().collect()}
     known = loaded.select(*file).distinct().checkpoint()
     new = rows.filter(~F.col("file_month").isin(sorted(store.loaded_months(months) - streamed))).join(known, file, "left_anti")
+    delivery = F.regexp_replace(ORIGIN_FILE, "[^/]*$", "").alias("delivery")
+    earlier = loaded.groupBy("file_month").agg(F.min(delivery).alias("delivery"))
+    arriving = rows.join(earlier, "file_month", "left_anti").groupBy("file_month").agg(F.min(delivery).alias("delivery"))
+    first = F.broadcast(earlier.unionByName(arriving).checkpoint())  # one row for each month of the batch
+    new = new.withColumn("delivery", delivery).join(first, ["file_month", "delivery"], "left_semi").drop("delivery")
 
     write = write_name(F.col(ORIGIN_FILE)).alias("write")
     held = loaded.withColumn("before", F.lit(True)).unionByName(new.withColumn("before", F.lit(False)))
