@@ -19,7 +19,7 @@ def test_query_matches_reference_sql(spark, name, scale):
     assert_same_rows(result, folder, QUERIES[name], ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", ["rush_hour_demand", "demand_heatmap", "trip_metrics"])
+@pytest.mark.parametrize("name", ["demand_heatmap", "efficiency_summary", "hourly_zone_demand"])
 def test_results_ignore_session_time_zone(spark, name):
     """Trip times are wall-clock values: a session in a daylight-saving zone gives the same answers."""
     from tripyard.operators import analytics, quality, reports
