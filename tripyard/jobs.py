@@ -21,7 +21,7 @@ from tripyard.operators import dimensions as D
 from tripyard.operators import quality as Q
 from tripyard.operators import reports as R
 from tripyard.operators.cleaning import to_facts, to_wide_facts
-from tripyard.operators import forecast, occupancy
+from tripyard.operators import durations, forecast, holidays, occupancy
 from tripyard.operators import outliers as O
 from tripyard.plans import catalog as C
 from tripyard.plans import history as H
@@ -423,3 +423,15 @@ def track_zone_changes(spark: SparkSession, folder: str) -> DataFrame:
     H.start_history(store, store.table("dim_location"))
     H.change_locations(store, D.boroughs_to_counties(store.table("dim_location")), COUNTIES_FROM)
     return H.revenue_by_borough_then(store.table(FACT), H.location_history(store))
+
+
+def estimate_trip_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated and actual duration of every trip of the latest month, learned from earlier months."""
+    return durations.estimate_trip_minutes(_loaded_store(spark, folder, "durations").table(FACT))
+
+
+def holiday_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag the holidays in the stored calendar, then compare the trips on each with its weekday's usual ones."""
+    store = _loaded_store(spark, folder, "holidays")
+    store.replace_dimension("dim_date", holidays.mark_holidays(store.table("dim_date")))
+    return holidays.holiday_demand(store.table(FACT), store.table("dim_date"))

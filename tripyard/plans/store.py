@@ -207,6 +207,14 @@ class WarehouseStore:
             new_rows.write.insertInto(self.name("dim_location"))
         return added
 
+    def replace_dimension(self, table: str, rows: DataFrame) -> None:
+        """Replace a dimension's rows, which may be computed from the table itself: they are checkpointed first."""
+        from tripyard.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(self.spark)
+        rows.select(*self.table(table).columns).checkpoint().write.insertInto(self.name(table), overwrite=True)
+        self.refresh(table)
+
     def staging_tables(self) -> list[str]:
         """Names of the staging tables green_taxi_YYYY_MM in the warehouse database."""
         return [t.name for t in self.spark.catalog.listTables(self.database, f"{STAGING_PREFIX}*")]
