@@ -29,13 +29,14 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.cluster import prepare
 from tripyard.llm.words import slices, split_words
+from tripyard.session import scratch_location
 
 #: Words that are predicted directly, classes of the others (a power of two), and the length of the vectors.
 VOCABULARY, CLASSES, WIDTH = 1024, 512, 32
 #: Tokens that are trained on together, noise tokens that they share, and the step size.
 BATCH, NOISE, STEP = 8192, 128, 0.05
 #: The same within a class, where most words are rare, and words that are normalised over at a time.
-CLASS_BATCH, CLASS_STEP, CLASS_PART = 1024, 0.1, 4096
+CLASS_BATCH, CLASS_STEP, CLASS_PART = 1024, 0.1, 1024
 
 #: Stands for the end of a text among word hashes.
 END = np.uint64(1)
@@ -117,13 +118,12 @@ class Trainer:
     def learn(self, far: np.ndarray, near: np.ndarray, token: np.ndarray) -> None:
         m, n = self.model, len(token)
         noise = self.random.choice(len(self.share), NOISE, p=self.share)
-        a, b = m.context[far], m.context[near]
+        a, b, own = m.context[far], m.context[near], m.target[token]
         expected = a * m.position[0] + b * m.position[1]
-        true = np.einsum("ij,ij->i", expected, m.target[token]) + m.bias[token] - self.log_noise[token]
-        false = expected @ m.target[noise].T + (m.bias[noise] - self.log_noise[noise])
+        true = np.einsum("ij,ij->i", expected, own) + m.bias[token] - self.log_noise[token]
         up = 1 / (1 + np.exp(true))
-        down = -1 / (1 + np.exp(-false))
-        pull = up[:, None] * m.target[token] + down @ m.target[noise]
+        down = _noise_pull(expected, m.target[noise], m.bias[noise] - self.log_noise[noise])
+        pull = up[:, None] * own + down @ m.target[noise]
         size = len(self.share)
         context = _added(far, pull * m.position[0], size) + _added(near, pull * m.position[1], size)
         target = _added(token, up[:, None] * expected, size) + _added(noise, down.T @ expected, size)
@@ -136,14 +136,26 @@ class Trainer:
         self.seen += n
 
 
+def _noise_pull(expected: np.ndarray, noise: np.ndarray, bias: np.ndarray | np.float32) -> np.ndarray:
+    """How much each noise word is pushed away from each expected vector: minus the logistic function of their score."""
+    out = np.empty((len(expected), len(noise)), np.float32)
+    against = -noise.T
+    for at in range(0, len(out), 512):  # parts that stay in a core's cache
+        part = out[at : at + 512]
+        np.matmul(expected[at : at + 512], against, out=part)
+        part -= bias
+        # Beyond 80 the result is 0 in any case.
+        np.exp(np.minimum(part, 80, out=part), out=part)
+        part += 1
+        np.divide(-1, part, out=part)
+    return out
+
+
 def _added(row: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Sum the rows of ``values`` that have the same number."""
-    order = np.argsort(row, kind="stable")
-    number = row[order]
-    begins = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]]))
-    out = np.zeros((size, values.shape[1]), np.float32)
-    out[number[begins]] = np.add.reduceat(values[order], begins, axis=0)
-    return out
+    width = values.shape[1]
+    cell = (row * width)[:, None] + np.arange(width)
+    return np.bincount(cell.ravel(), values.ravel(), size * width).reshape(size, width).astype(np.float32)
 
 
 def train(texts: DataFrame, model: Model, share: np.ndarray) -> Model:
@@ -197,7 +209,7 @@ def learn_words(far: np.ndarray, near: np.ndarray, token: np.ndarray, share: np.
         noise = np.minimum(np.searchsorted(below, random.random(NOISE)), len(share) - 1)
         # Words have their share as bias and as chance to be noise, so the two cancel out.
         up = 1 / (1 + np.exp(np.einsum("ij,ij->i", expected, target[word]) - log_noise))
-        down = -1 / (1 + np.exp(log_noise - expected @ target[noise].T))
+        down = _noise_pull(expected, target[noise], -log_noise)
         touched, place = np.unique(np.concatenate([word, noise]), return_inverse=True)
         step = _added(place, np.concatenate([up[:, None] * expected, down.T @ expected]), len(touched))
         grown[touched] += step * step
@@ -207,11 +219,20 @@ def learn_words(far: np.ndarray, near: np.ndarray, token: np.ndarray, share: np.
 
 def log_totals(far: np.ndarray, near: np.ndarray, target: np.ndarray, share: np.ndarray) -> np.ndarray:
     """Logarithm of the sum over all words of a class, for each pair of a far and a near context vector."""
-    parts = [slice(at, at + CLASS_PART) for at in range(0, len(target), CLASS_PART)]
-    most = [np.max([(x @ target[p].T).max(1) for p in parts], 0)[:, None] for x in (far, near)]
+    most = [np.full((len(x), 1), -np.inf, np.float32) for x in (far, near)]
     total = np.zeros((len(far), len(near)), np.float32)
-    for p in parts:
-        total += np.exp(far @ target[p].T - most[0]) @ (np.exp(near @ target[p].T - most[1]) * share[p].astype(np.float32)).T
+    for at in range(0, len(target), CLASS_PART):
+        scores = [x @ target[at : at + CLASS_PART].T for x in (far, near)]
+        higher = [np.maximum(m, s.max(1, keepdims=True)) for m, s in zip(most, scores)]
+        # Sums so far were taken relative to the highest scores until then.
+        total *= np.exp(most[0] - higher[0])
+        total *= np.exp(most[1] - higher[1]).T
+        for score, high in zip(scores, higher):
+            score -= high
+            np.exp(score, out=score)
+        scores[1] *= share[at : at + CLASS_PART].astype(np.float32)
+        total += scores[0] @ scores[1].T
+        most = higher
     return np.log(total) + most[0] + most[1].T
 
 
@@ -308,7 +329,9 @@ def score_texts(texts: DataFrame, id: str, text: str, training: Column) -> DataF
 
     schema = f"id {kind}, training boolean, row long, n_tokens long, known long, base double, score double, class int"
     lists = "rows array<long>, words array<long>, far array<short>, near array<short>, trained array<boolean>"
-    scored = rows.mapInArrow(score, f"{schema}, {lists}").checkpoint()
+    path = scratch_location(texts.sparkSession, "scored")
+    rows.mapInArrow(score, f"{schema}, {lists}").write.parquet(path)
+    scored = texts.sparkSession.read.parquet(path)
     far_vectors, near_vectors = ((model.context * p).astype(np.float32) for p in model.position)
     rarer = scored.where("class IS NOT NULL").select("class", "rows", "words", "far", "near", "trained").groupBy("class")
     added = rarer.applyInArrow(lambda table: _score_class(table, far_vectors, near_vectors), "row long, known long, base double, score double")
