@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions import measures as M
 from tripyard.operators.cleaning import filter_outcome, in_file_month
+from tripyard.operators.dimensions import zone_locations
 from tripyard.plans.warehouse import Warehouse, flag_known, flag_known_location
 from tripyard.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT
 from tripyard.sources.tables import TripSources
@@ -113,13 +114,16 @@ def duplicate_raw_rows(spark: SparkSession, sources: TripSources) -> DataFrame:
     """Per delivered file: rows that exactly repeat another row of the same file.
 
     Rows are compared on every delivered column (null equals null, NaN equals
-    NaN). Grouping by the whole row spreads work by the row's hash, so a file
+    NaN) by which columns are null and two 64-bit hashes of the others, so that
+    a few bytes of each row are shuffled instead of all its columns. A file
     holding a large share of all rows is not a hot key; the per-file totals
     are then a partial aggregate.
     """
     parts = []
     for _, df in _layouts(spark, sources):
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+        hashes = [F.xxhash64(nulls, *df.columns), F.xxhash64(*reversed(df.columns), nulls)]
+        copies = df.groupBy("source_file", *hashes).agg(F.count(F.lit(1)).alias("_copies"))
         parts.append(
             copies.groupBy("source_file").agg(
                 F.sum("_copies").cast("bigint").alias("raw_rows"),
@@ -229,8 +233,9 @@ def _unique_rule(df: DataFrame, key: str) -> Column:
 
 def constraint_violations(wh: Warehouse) -> DataFrame:
     """Seventeen rules over the fact and dimensions: primary keys, unique ids, foreign keys."""
-    spark = wh.spark
-    locations = wh.location_dimension()
+    # Placeholder locations are one row for each zone id that the lookup lacks, so where they are
+    # derived only the lookup's rows can break a rule, and the fact need not be read for them.
+    locations = wh.locations if wh.locations is not None else zone_locations(wh.zones)
     dims = [
         ("dim_date", wh.dates, "date_key", "full_date", "uq_dim_date_full_date"),
         ("dim_location", locations, "location_key", "location_id", "uq_dim_location_location_id"),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripyard.functions import measures as M
 from tripyard.operators import analytics as A
 from tripyard.operators import quality as Q
 from tripyard.operators.reports import SECTIONS
@@ -35,23 +36,28 @@ def publish_views(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(counts, "view_name string, records bigint")
 
 
-REPORT_COLUMNS = (
-    "vendor_key",
-    "pickup_location_key",
-    "dropoff_location_key",
-    "payment_type_key",
-    "rate_code_key",
-    "pickup_date_key",
-    "pickup_time_key",
-    "passenger_count",
-    "trip_duration_minutes",
-    "trip_distance_miles",
-    "fare_amount",
-    "total_amount",
-    "tip_amount",
+#: Keys of the stored summaries that the reports share, each far smaller than the fact.
+SUMMARY_KEYS = (
+    ("vendor_key", "payment_type_key", "rate_code_key", "passenger_count"),
+    ("pickup_location_key", "dropoff_location_key"),
+    ("pickup_date_key", "pickup_time_key"),
 )
 
 
+def store_summaries(wh: Warehouse, store: WarehouseStore, table: str) -> Warehouse:
+    """The warehouse with stored summaries, all made in one pass over its fact and written to one table."""
+    keys = [k for some in SUMMARY_KEYS for k in some]
+    sets = wh.report_facts().groupingSets([[F.col(k) for k in some] for some in SUMMARY_KEYS], *keys)
+    # A bit of the grouping id is set for each key that a row is not grouped by.
+    summary = sets.agg(F.grouping_id().alias("summary"), *M.additive_measures())
+    summary.write.mode("overwrite").format("parquet").saveAsTable(store.name(table))
+    held = {}
+    for some in SUMMARY_KEYS:
+        absent = int("".join("0" if k in some else "1" for k in keys), 2)
+        held[some] = store.spark.table(store.name(table)).where(F.col("summary") == absent).select(*some, *M.ADDITIVE)
+    return replace(wh, summaries=held)
+
+
 def write_report_workbook(
     wh: Warehouse, store: WarehouseStore, prefix: str = "report_", path: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
@@ -62,32 +68,27 @@ def write_report_workbook(
     or csv with a header) for readers outside Spark; existing folders are
     never replaced (the write fails instead).
 
-    The fact columns the reports read are persisted (memory, spilling to
-    disk) for the duration of the workbook, so the thirteen reports share
-    one scan instead of thirteen; lost blocks are recomputed from lineage.
-    A report that fails fails the job; no empty table is written in its place.
+    The fact is read once, for three summaries that are stored as table
+    ``<prefix>summary`` and from which all reports are made. A report that
+    fails fails the job; no empty table is written in its place.
     """
-    shared = wh.report_facts().select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    view = replace(wh, facts=shared, unique_trip_ids=True)
+    view = store_summaries(wh, store, prefix + "summary")
     rows = []
-    try:
-        for section, reports in SECTIONS:
-            for name, build in reports:
-                report = build(view)
-                if path is None:
-                    table = store.name(prefix + name)
-                    report.write.mode("overwrite").format("parquet").saveAsTable(table)
-                    written = store.spark.table(table)
-                else:
-                    folder = f"{path.rstrip('/')}/{section.replace(' ', '_')}/{name}"
-                    writer = report.coalesce(1).write.mode("errorifexists").format(fmt)
-                    if fmt == "csv":
-                        writer = writer.option("header", True)
-                    writer.save(folder)
-                    written = store.spark.read.format(fmt).option("header", True).load(folder)
-                rows.append((section, name, written.count()))
-    finally:
-        shared.unpersist()
+    for section, reports in SECTIONS:
+        for name, build in reports:
+            report = build(view)
+            if path is None:
+                table = store.name(prefix + name)
+                report.write.mode("overwrite").format("parquet").saveAsTable(table)
+                written = store.spark.table(table)
+            else:
+                folder = f"{path.rstrip('/')}/{section.replace(' ', '_')}/{name}"
+                writer = report.coalesce(1).write.mode("errorifexists").format(fmt)
+                if fmt == "csv":
+                    writer = writer.option("header", True)
+                writer.save(folder)
+                written = store.spark.read.format(fmt).option("header", True).load(folder)
+            rows.append((section, name, written.count()))
     return store.spark.createDataFrame(rows, "section string, report_name string, records bigint")
 
 

@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions import measures as M
 from tripyard.functions.columns import RESERVED_ZONE_IDS
 from tripyard.operators import dimensions as D
 from tripyard.operators.cleaning import to_facts
@@ -48,6 +49,7 @@ class Warehouse:
     payment_types: DataFrame | None = None
     rate_codes: DataFrame | None = None
     unique_trip_ids: bool = True
+    summaries: dict[tuple[str, ...], DataFrame] = field(default_factory=dict)
     _row_counts: dict = field(default_factory=dict)
 
     # ------------------------------------------------------------ building
@@ -216,6 +218,17 @@ class Warehouse:
             return self.facts
         return self.facts.dropDuplicates(["trip_id"])
 
+    def summary(self, keys: Sequence[str]) -> DataFrame:
+        """Trip count and exact sums of the report facts by ``keys``; one row without keys.
+
+        They are read from a stored summary that holds all of the keys, if
+        the warehouse has one, and else taken from the facts.
+        """
+        for held, stored in self.summaries.items():
+            if set(keys) <= set(held):
+                return M.rollup(stored, keys).fillna(0, [M.TRIPS])
+        return M.key_summary(self.report_facts(), keys)
+
 
 def flag_known(df: DataFrame, wh: Warehouse, key_col: str, dim_name: str, dim_key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: does ``key_col`` match a row of a small dimension?"""
