@@ -73,3 +73,25 @@ def test_components_of_a_long_chain(spark, monkeypatch, one_task):
     chain = [(i, i + 1) for i in range(5, 60)] + [(100, 101), (101, 100)]
     found = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {**{i: 5 for i in range(5, 61)}, 100: 100, 101: 100}
+
+
+def test_texts_that_share_only_a_passage_are_not_compared(spark, monkeypatch):
+    random_ = random.Random(3)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"{passage} " + " ".join(f"w{random_.randrange(10**9)}" for _ in range(90)) for _ in range(60)]
+    rows = [*enumerate(texts), (60, texts[7] + " end")]
+    compared = []
+    link = jaccard._grid, jaccard._stars
+
+    def seen(placing):
+        def place(*args):
+            compared.append(placing(*args).checkpoint())
+            return compared[-1]
+
+        return place
+
+    monkeypatch.setattr(jaccard, "_grid", seen(link[0]))
+    monkeypatch.setattr(jaccard, "_stars", seen(link[1]))
+    found = jaccard.similar_components(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(60)} | {60: 7}
+    assert {r.id for placed in compared for r in placed.collect()} == {7, 60}
