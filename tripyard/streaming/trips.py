@@ -33,7 +33,7 @@ from tripyard.operators.dimensions import infer_locations
 from tripyard.plans.loading import month_summary
 from tripyard.plans.store import FACT, WarehouseStore, overwrite_partitions
 from tripyard.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT, ORIGIN_FILE, ORIGIN_ROW
-from tripyard.session import ensure_checkpoint_dir
+from tripyard.session import ensure_checkpoint_dir, scratch_location
 from tripyard.sources.raw import conform_raw, origin_file
 
 
@@ -94,32 +94,43 @@ def _files_to_load(store: WarehouseStore, raw: DataFrame) -> DataFrame:
     )
     content = [c for c in raw.columns if c not in (*file, ORIGIN_ROW)]
     rows = raw.filter(F.col("file_month").isNotNull()).withColumn("row_hash", F.xxhash64(*content))
-    rows = rows.groupBy(F.col("file_month").cast("int").alias("file_month"), "source_file", ORIGIN_FILE, "row_hash").agg(F.count("*").alias("n")).checkpoint()
+    rows = rows.groupBy(F.col("file_month").cast("int").alias("file_month"), "source_file", ORIGIN_FILE, "row_hash").agg(F.count("*").alias("n"))
+    # These rows are read several times, some columns only, which is far faster from Parquet than from a checkpoint.
+    arrived = scratch_location(store.spark, "arrived-rows")
+    rows.write.parquet(arrived)
+    rows = store.spark.read.schema(rows.schema).parquet(arrived)
     months = [r[0] for r in rows.select("file_month").distinct().collect()]
     loaded = store.table(FILE_ROWS).filter(F.col("file_month").isin(months)).select(*rows.columns)
     streamed = {r[0] for r in loaded.select("file_month").distinct().collect()}
-    known = loaded.select(*file).distinct().checkpoint()
-    new = rows.filter(~F.col("file_month").isin(sorted(store.loaded_months(months) - streamed))).join(known, file, "left_anti")
-    delivery = F.regexp_replace(ORIGIN_FILE, "[^/]*$", "").alias("delivery")
-    earlier = loaded.groupBy("file_month").agg(F.min(delivery).alias("delivery"))
-    arriving = rows.join(earlier, "file_month", "left_anti").groupBy("file_month").agg(F.min(delivery).alias("delivery"))
-    first = F.broadcast(earlier.unionByName(arriving).checkpoint())  # one row for each month of the batch
-    new = new.withColumn("delivery", delivery).join(first, ["file_month", "delivery"], "left_semi").drop("delivery")
-
-    write = write_name(F.col(ORIGIN_FILE)).alias("write")
-    held = loaded.withColumn("before", F.lit(True)).unionByName(new.withColumn("before", F.lit(False)))
-    held = held.groupBy("file_month", "row_hash", write.alias("other")).agg(
-        F.sum("n").alias("held"), F.sum(F.when(F.col("before"), F.col("n")).otherwise(0)).alias("held_before")
-    )
-    often_enough = (F.col("held_before") >= F.col("n")) | ((F.col("other") < F.col("write")) & (F.col("held") >= F.col("n")))
-    shared = new.withColumn("write", write).join(held, ["file_month", "row_hash"]).filter((F.col("other") != F.col("write")) & often_enough)
-    sizes = new.groupBy(*file).agg(F.count("*").alias("size"))
-    repeats = shared.groupBy(*file, "other").agg(F.count("*").alias("size")).join(sizes, [*file, "size"], "left_semi")
-    added = new.join(repeats.select(*file).distinct(), file, "left_anti").select(*rows.columns).checkpoint()
+    # Names are taken apart once for each file, not for each of its rows.
+    names = {"write": write_name(F.col(ORIGIN_FILE)), "delivery": F.regexp_replace(ORIGIN_FILE, "[^/]*$", "")}
+    known = loaded.select(*file).distinct().withColumns(names).checkpoint()
+    files = rows.select(*file).distinct().withColumns(names).checkpoint()
+    earlier = known.groupBy("file_month").agg(F.min("delivery").alias("delivery"))
+    arriving = files.join(earlier, "file_month", "left_anti").groupBy("file_month").agg(F.min("delivery").alias("delivery"))
+    new = files.filter(~F.col("file_month").isin(sorted(store.loaded_months(months) - streamed))).join(known, file, "left_anti")
+    new = new.join(earlier.unionByName(arriving), ["file_month", "delivery"], "left_semi").select(*file, "write").checkpoint()
+
+    # Rows are compared only in months that came with several writes.
+    writes = known.select("file_month", "write").unionByName(new.select("file_month", "write")).distinct()
+    several = [r[0] for r in writes.groupBy("file_month").count().where("count > 1").collect()]
+    added = new.select(*file)
+    if several:
+        before = loaded.filter(F.col("file_month").isin(several)).join(F.broadcast(known.select(*file, "write")), file)
+        arrived_rows = rows.filter(F.col("file_month").isin(several)).join(F.broadcast(new), file)
+        held = before.withColumn("before", F.lit(True)).unionByName(arrived_rows.withColumn("before", F.lit(False)))
+        held = held.groupBy("file_month", "row_hash", F.col("write").alias("other")).agg(
+            F.sum("n").alias("held"), F.sum(F.when(F.col("before"), F.col("n")).otherwise(0)).alias("held_before")
+        )
+        often_enough = (F.col("held_before") >= F.col("n")) | ((F.col("other") < F.col("write")) & (F.col("held") >= F.col("n")))
+        shared = arrived_rows.join(held, ["file_month", "row_hash"]).filter((F.col("other") != F.col("write")) & often_enough)
+        sizes = arrived_rows.groupBy(*file).agg(F.count("*").alias("size"))
+        repeats = shared.groupBy(*file, "other").agg(F.count("*").alias("size")).join(sizes, [*file, "size"], "left_semi")
+        added = added.join(repeats.select(*file).distinct(), file, "left_anti").checkpoint()
     if not added.isEmpty():
-        added.select("source_file", ORIGIN_FILE, "row_hash", "n", "file_month").repartition("file_month").write.insertInto(table)
+        rows.join(F.broadcast(added), file, "left_semi").select("source_file", ORIGIN_FILE, "row_hash", "n", "file_month").repartition("file_month").write.insertInto(table)
         store.refresh(FILE_ROWS)
-    return known.unionByName(added.select(*file).distinct())
+    return known.select(*file).unionByName(added)
 
 
 def _append_batch(store: WarehouseStore):
