@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tripyard.llm import repeats
-from tripyard.llm.repeats import merge, remove_repeats, transform
+from tripyard.llm.repeats import fragments, merge, remove_repeats, transform
 
 
 def plain(rows, length):
@@ -54,6 +54,12 @@ def test_equals_plain_version(spark, monkeypatch, length, group):
         assert (row.n_bytes, [tuple(run) for run in row.removed], bytes(row.kept)) == want[row.key], row.key
 
 
+def test_keys_spread_evenly_over_bitmaps():
+    data = np.random.default_rng(8).integers(97, 123, 200_000).astype(np.uint8)
+    share = np.histogram(fragments(data, np.array([0, len(data)]), 100)[2] >> np.uint64(61), 8, (0, 8))[0]
+    assert share.min() > 0.9 * share.mean()
+
+
 def test_later_copies_survive_a_full_bitmap(spark, monkeypatch):
     monkeypatch.setattr(repeats, "holds", lambda bits, keys: np.ones(len(keys), bool))
     rows = made_up_texts()[:60] + [(5000, "x" * 50), (5001, "x" * 50)]
