@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import raw_frame, row
 from tripyard.operators.cleaning import to_facts
+from tripyard.operators.joins import flag_possible
 from tripyard.plans.refunds import VOIDED, void_refunded_trips
 from tripyard.plans.store import FACT, WarehouseStore
 
@@ -71,3 +72,11 @@ def test_no_refunds_and_no_trips(spark):
     assert [tuple(r)[1:3] for r in void_refunded_trips(store, raw).collect()] == [(1, 0)]
     store, raw = load(spark, [refund()])
     assert void_refunded_trips(store, raw).collect() == []
+
+
+def test_only_possible_matches_are_joined(spark):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS a", "IF(id % 2 = 0, 0.0D, -0.0D) AS b")
+    keys = spark.range(0, 100_000, 100).selectExpr("nullif(id, 0) AS a", "-0.0D AS b")
+    flagged = flag_possible(rows, keys, ["a", "b"])
+    assert flagged.where("possible AND coalesce(a, 0) % 100 = 0").count() == 1000
+    assert flagged.where("possible").count() < 1100 and flagged.count() == 100_000

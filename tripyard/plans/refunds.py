@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.operators.cleaning import DROPOFF, PICKUP, keep_rows, trip_id
-from tripyard.operators.joins import broadcast_checked
+from tripyard.operators.joins import broadcast_checked, flag_possible
 from tripyard.plans.store import FACT, WarehouseStore, overwrite_partitions
 from tripyard.session import ensure_checkpoint_dir
 
@@ -32,7 +32,7 @@ def refunded_trips(raw: DataFrame, voided: DataFrame) -> DataFrame:
     keys = [*SAME, *CHARGES]
     refunds = raw.where("fare_amount < 0").select(*SAME, *[(-F.col(c)).alias(c) for c in CHARGES])
     refunds = refunds.groupBy(*keys).agg(F.count("*").alias("refunds")).withColumn("charge", F.monotonically_increasing_id()).checkpoint()
-    trips = keep_rows(raw).select(trip_id().alias("trip_id"), *keys).alias("t")
+    trips = flag_possible(keep_rows(raw), refunds, keys).where("possible").select(trip_id().alias("trip_id"), *keys).alias("t")
     fits = reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys])
     fitting = trips.join(broadcast_checked(refunds)[0].alias("r"), fits).select("trip_id", "charge", "refunds")
     known = voided.select("trip_id", F.lit(True).alias("known"))
@@ -51,17 +51,22 @@ def void_refunded_trips(store: WarehouseStore, raw: DataFrame) -> DataFrame:
     fact = store.table(FACT)
     store.spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name(VOIDED)} LIKE {store.name(FACT)}")
     voided = store.table(VOIDED)
-    new = refunded_trips(raw, voided).join(voided, "trip_id", "left_anti")
-    fact.join(new, "trip_id", "left_semi").select(*fact.columns).write.insertInto(store.name(VOIDED))
+    new = refunded_trips(raw, voided).join(voided, "trip_id", "left_anti").checkpoint()
+    leaving = flag_possible(fact, new, ["trip_id"]).where("possible").join(new, "trip_id", "left_semi")
+    leaving.select(*fact.columns).write.insertInto(store.name(VOIDED))
     store.refresh(VOIDED)
 
-    ids = store.table(VOIDED).select("trip_id", "pickup_month")
-    left = fact.join(ids, ["trip_id", "pickup_month"], "left_anti").select(*fact.columns)
-    present = fact.join(ids, ["trip_id", "pickup_month"], "left_semi").select("pickup_month").distinct()
-    months = [r[0] for r in present.collect()]
+    key = ["trip_id", "pickup_month"]
+    ids = store.table(VOIDED).select(*key)
+    flagged = flag_possible(fact, ids, key)
+    months = [r[0] for r in flagged.where("possible").join(ids, key, "left_semi").select("pickup_month").distinct().collect()]
     if months:
-        some_left = {r[0] for r in left.where(F.col("pickup_month").isin(months)).select("pickup_month").distinct().collect()}
-        overwrite_partitions(left.where(F.col("pickup_month").isin(months)).hint("rebalance", "pickup_month"), store.name(FACT))
+        flagged = flagged.where(F.col("pickup_month").isin(months))
+        # Only trips that may be voided are compared and moved; the others are written by the tasks that read them.
+        compared = flagged.where("possible").join(ids, key, "left_anti").select(*fact.columns).hint("rebalance", "pickup_month")
+        left = flagged.where("NOT possible").select(*fact.columns).unionByName(compared)
+        some_left = {r[0] for r in left.select("pickup_month").distinct().collect()}
+        overwrite_partitions(left, store.name(FACT))
         for month in set(months) - some_left:
             store.empty_month(month)
         store.refresh(FACT)
