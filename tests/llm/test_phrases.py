@@ -1,12 +1,15 @@
 """Collocations against a plain count of every phrase."""
 
 import re
+import tracemalloc
 from collections import Counter
+from unittest.mock import MagicMock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tripyard.llm.phrases import collocations
+from tripyard.llm.phrases import _count, collocations
 
 
 def plain(rows, least, longest, top, share):
@@ -56,3 +59,19 @@ def test_equals_plain_count(spark, least, longest, top):
 def test_no_texts(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     assert collocations(empty, "text", "lang").collect() == []
+
+
+def test_counting_holds_few_phrases_in_memory(spark):
+    texts = MagicMock()
+    _count(texts, range(4), np.full(1 << 21, 2**64 - 1, np.uint64), None)
+    count = texts.mapInArrow.call_args[0][0]
+    text = " ".join(f"w{i}" for i in range(10_000))
+    batch = pa.RecordBatch.from_arrays([pa.array([text] * 100), pa.array(np.ones(100, np.int64))], ["text", "language"])
+    tracemalloc.start()
+    try:
+        total = sum(sum(part.column("n").to_pylist()) for part in count([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == 100 * (10_000 + 10_000 + 9_999 + 9_998)
+    assert peak < 110e6

@@ -24,7 +24,7 @@ from tripyard.llm.words import hash_spans, mix, slices, text_bytes
 #: One text in this many is in the sample that proposes phrases.
 SAMPLE = 4
 #: Phrases that a task counts together before it hands on their counts.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 19
 
 _BREAK, _GAP = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -81,38 +81,36 @@ def _count(texts: DataFrame, sizes: range, known: np.ndarray, before: np.ndarray
     Size 1 is all words, and size 0 the number of words of each language.
     """
 
-    def summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        key, first, last, n = (np.concatenate(column) for column in zip(*parts))
+    def handed_on(size: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """Counts of the phrases in ``parts``, which is emptied."""
+        first, last = (np.concatenate(column) for column in zip(*parts))
+        parts.clear()
+        key = (first, last)[size] if size < 2 else _join(first, last)
         order = np.argsort(key, kind="stable")
-        begins = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)) if len(key) else np.zeros(0, np.int64)
-        own = order[begins]
-        return key[own], first[own], last[own], np.add.reduceat(n[order], begins) if len(key) else n
+        key = key[order]
+        begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
+        own, n = order[begins], np.diff(np.append(begins, len(key)))
+        columns = [np.full(len(own), size, np.int32), first[own].view(np.int64), last[own].view(np.int64), n]
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["size", "first", "last", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {size: [] for size in sizes}
-
-        def handed_on(size: int) -> pa.RecordBatch:
-            key, first, last, n = summed(held[size])
-            held[size] = []
-            columns = [np.full(len(key), size, np.int32), first.view(np.int64), last.view(np.int64), n]
-            return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["size", "first", "last", "n"])
-
         for batch in batches:
             for part in slices(batch, "text"):
-                for size, _, first, last, key in _Phrases(part).sizes(sizes[-1]):
+                for size, _, first, last, _ in _Phrases(part).sizes(sizes[-1]):
                     if size not in held:
                         continue
                     if size > 1:
                         kept = holds(known, first) & holds(known, last)
                         if before is not None:
                             kept &= ~(holds(before, first) & holds(before, last))
-                        key, first, last = key[kept], first[kept], last[kept]
-                    held[size].append((key, first, last, np.ones(len(key), np.int64)))
+                        first, last = first[kept], last[kept]
+                    held[size].append((first, last))
                     if sum(len(one[0]) for one in held[size]) > TOGETHER:
-                        yield handed_on(size)
+                        yield handed_on(size, held[size])
         for size in sizes:
             if held[size]:
-                yield handed_on(size)
+                yield handed_on(size, held[size])
 
     return texts.mapInArrow(count, COUNTED).groupBy("size", "first", "last").agg(F.sum("n").alias("n"))
 
