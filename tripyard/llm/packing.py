@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ END = 1
 TASK_ITEMS = 50_000
 #: Distinct words whose ids a worker remembers.
 MEMORY = 1 << 20
+#: Words that the tokenizer encodes in one call.
+ENCODED = 10_000
 
 
 class WordIds:
@@ -42,20 +45,22 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.start, self.used, self.words = np.full(1 << 16, END, np.uint32), np.zeros(1 << 16, np.int64), 1, 1
-        self.start[1] = 1
-
-    def _remember(self, ids: list[int]) -> int:
-        if self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
-        if self.words + 2 > len(self.start):
-            self.start = np.concatenate([self.start, np.zeros_like(self.start)])
-        self.ids[self.used : self.used + len(ids)] = ids
-        self.used += len(ids)
-        self.words += 1
-        self.start[self.words] = self.used
-        return self.words - 1
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.start = np.full(1, END, np.uint32), np.array([0, 1])
+
+    def _remember(self, words: Words, first: np.ndarray) -> np.ndarray:
+        """Numbers of new words, which begin at ``first``; few are encoded at once, since encodings take far more memory than ids."""
+        ids, sizes = [self.ids], []
+        for at in range(0, len(first), ENCODED):
+            some = first[at : at + ENCODED]
+            texts = [words.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(words.start[some].tolist(), words.end[some].tolist())]
+            found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sizes[-1].sum()))
+        numbers = np.arange(len(first)) + len(self.start) - 1
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(sizes))])
+        self.ids = np.concatenate(ids)
+        return numbers
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``END``, and the place where each text begins."""
@@ -63,13 +68,13 @@ class WordIds:
         distinct, first, each = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > MEMORY:
             self.forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
-            texts = [words.data[words.start[i] : words.end[i]].tobytes().decode("utf-8", "replace") for i in first[new]]
-            for i, encoding in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                self.known[keys[i]] = self._remember(encoding.ids)
-        place = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[each]
+        at = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != distinct) if len(self.known) else np.arange(len(distinct))
+        if len(new):
+            self.number = np.insert(self.number, at[new], self._remember(words, first[new]))
+            self.known = np.insert(self.known, at[new], distinct[new])
+            at = np.searchsorted(self.known, distinct)
+        place = self.number[at][each]
         place = np.insert(place, words.first[1:], 0)  # word 0 is the end of a text
         length = self.start[place + 1] - self.start[place]
         before = np.concatenate([[0], np.cumsum(length)])
