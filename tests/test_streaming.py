@@ -225,6 +225,18 @@ def test_demand_of_a_second_stream_counts(spark, sources):
     assert demand_table(store).agg(F.sum("trips")).first()[0] == 2 * to_facts(raw).count()
 
 
+def test_demand_is_merged_in_tasks_of_few_rows(spark, sources, monkeypatch):
+    from tripyard.streaming import trips
+
+    monkeypatch.setattr(trips, "MERGED_ROWS", 500, raising=False)
+    store = WarehouseStore.create(spark, tempfile.mkdtemp(prefix="tripyard-wh-"))
+    raw = read_raw_trips(spark, sources, keep_origin=True)
+    trips._merge_demand(store)(raw, 0)
+    sizes = store.table(trips.DEMAND).groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 1500
+    assert demand_table(store).agg(F.sum("trips")).first()[0] == to_facts(raw).count()
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 100])
 def test_month_in_several_writes_is_loaded_whole(spark, sources, files_per_batch):
     raw = spark.read.schema(CURRENT_LAYOUT).parquet(*sources.current)

@@ -178,6 +178,8 @@ def load_trip_stream(
 
 DEMAND = "quarter_hour_demand"
 DEMAND_KEYS = ["pickup_date_key", "pickup_time_key", "pickup_location_key"]
+#: Counts that one task adds up and writes.
+MERGED_ROWS = 250_000
 
 
 def _merge_demand(store: WarehouseStore, stream: str = ""):
@@ -219,10 +221,11 @@ def _merge_demand(store: WarehouseStore, stream: str = ""):
         batches = spark.createDataFrame(
             [(m, merged_batches[m] | {stream: batch_id}) for m in todo], "pickup_month int, merged_batches map<string,bigint>"
         )
+        counts = current.filter(F.col("pickup_month").isin(todo)).select(*DEMAND_KEYS, "pickup_month", "trips", "revenue")
+        counts = counts.unionByName(partial.filter(F.col("pickup_month").isin(todo)))
+        # Rows grow by their batches before they are sorted for the write, so tasks are sized by rows, not by shuffled bytes.
         merged = (
-            current.filter(F.col("pickup_month").isin(todo))
-            .select(*DEMAND_KEYS, "pickup_month", "trips", "revenue")
-            .unionByName(partial.filter(F.col("pickup_month").isin(todo)))
+            counts.repartitionByRange(-(-counts.count() // MERGED_ROWS) or 1, "pickup_month", *DEMAND_KEYS)
             .groupBy(*DEMAND_KEYS, "pickup_month")
             .agg(F.sum("trips").cast("bigint").alias("trips"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
             .join(F.broadcast(batches), "pickup_month")
