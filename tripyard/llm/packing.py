@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.words import Words, hash_spans, slices, split_words
+from tripyard.llm.words import Words, hash_spans, slices, word_spans
 from tripyard.llm.cluster import prepare
 
 #: Id that ends every document.
@@ -26,8 +26,14 @@ END = 1
 TASK_ITEMS = 50_000
 #: Distinct words whose ids a worker remembers.
 MEMORY = 1 << 20
-#: Words that the tokenizer encodes in one call.
-ENCODED = 10_000
+#: Words that the tokenizer encodes in one call, and how many of them may form one text.
+ENCODED, JOINED = 10_000, 100
+
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+#: Bytes of words that only hold Latin letters: ASCII or U+00C0 to U+017F, whose first byte is one of three.
+_LATIN = _LETTER.copy()
+_LATIN[0x80:0xC0] = _LATIN[0xC3:0xC6] = True
 
 
 class WordIds:
@@ -50,21 +56,49 @@ class WordIds:
 
     def _remember(self, words: Words, first: np.ndarray) -> np.ndarray:
         """Numbers of new words, which begin at ``first``; few are encoded at once, since encodings take far more memory than ids."""
+        others = np.concatenate([[0], np.cumsum(~_LATIN[words.data])])
+        plain = others[words.end[first]] == others[words.start[first]]
+        first = np.concatenate([first[plain], first[~plain]])
+        letters, data = int(plain.sum()), words.data.tobytes()
         ids, sizes = [self.ids], []
-        for at in range(0, len(first), ENCODED):
-            some = first[at : at + ENCODED]
-            texts = [words.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(words.start[some].tolist(), words.end[some].tolist())]
-            found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sizes[-1].sum()))
-        numbers = np.arange(len(first)) + len(self.start) - 1
+        for low, high, encode in ((0, letters, self._encode_letters), (letters, len(first), self._encode)):
+            for at in range(low, high, ENCODED):
+                some = first[at : min(at + ENCODED, high)]
+                found, size = encode([data[a:b] for a, b in zip(words.start[some].tolist(), words.end[some].tolist())])
+                ids.append(found)
+                sizes.append(size)
+        numbers = np.empty(len(first), np.int64)
+        numbers[np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])] = np.arange(len(first)) + len(self.start) - 1
         self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(sizes))])
         self.ids = np.concatenate(ids)
         return numbers
 
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has."""
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
+
+    def _encode_letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of Latin letters, which are encoded faster as texts of many words.
+
+        The tokenizer numbers the words that it finds in a text. If it takes a word
+        apart, there are more of them than were joined, and these are encoded one by one.
+        """
+        texts = [b" ".join(words[at : at + JOINED]).decode("utf-8", "replace") for at in range(0, len(words), JOINED)]
+        ids, sizes = [], []
+        for at, encoding in enumerate(self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+            joined = words[at * JOINED : (at + 1) * JOINED]
+            found, size = np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, np.int64))
+            if len(size) != len(joined):
+                found, size = self._encode(joined)
+            ids.append(found)
+            sizes.append(size)
+        return np.concatenate(ids), np.concatenate(sizes)
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``END``, and the place where each text begins."""
-        words = _without_marks(split_words(column))
+        words = _split_marks(column)
         distinct, first, each = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > MEMORY:
             self.forget()
@@ -82,20 +116,17 @@ class WordIds:
         return ids, before[words.first + np.arange(len(words.first))]
 
 
-def _without_marks(words: Words) -> Words:
-    """Words with a closing mark split off where an ASCII letter or digit stands before it."""
-    last = words.data[np.maximum(words.end - 1, 0)] if len(words.end) else np.zeros(0, np.uint8)
-    before = words.data[np.maximum(words.end - 2, 0)] if len(words.end) else last
-    lower = before | 0x20
-    plain = ((lower >= ord("a")) & (lower <= ord("z"))) | ((before >= ord("0")) & (before <= ord("9")))
-    cut = np.isin(last, np.frombuffer(b".,;:!?", np.uint8)) & plain & (words.end - words.start > 1)
-    at = np.flatnonzero(cut)
-    start = np.insert(words.start, at + 1, words.end[at] - 1)
-    end = words.end.copy()
+def _split_marks(column: pa.Array) -> Words:
+    """All words, with a closing mark split off where an ASCII letter or digit stands before it."""
+    data, offsets, start, end = word_spans(column)
+    last = data[np.maximum(end - 1, 0)] if len(end) else np.zeros(0, np.uint8)
+    before = data[np.maximum(end - 2, 0)] if len(end) else last
+    plain = _LETTER[before] | ((before >= ord("0")) & (before <= ord("9")))
+    at = np.flatnonzero(np.isin(last, np.frombuffer(b".,;:!?", np.uint8)) & plain & (end - start > 1))
+    whole = end[at]
     end[at] -= 1
-    end = np.insert(end, at + 1, words.end[at])
-    moved = words.first + np.concatenate([[0], np.cumsum(cut)])[words.first]
-    return Words(words.data, words.text_start, start, end, hash_spans(words.data, start, end), moved)
+    start, end = np.insert(start, at + 1, whole - 1), np.insert(end, at + 1, whole)
+    return Words(data, offsets, start, end, hash_spans(data, start, end), np.searchsorted(start, offsets))
 
 
 _word_ids: dict[str, WordIds] = {}

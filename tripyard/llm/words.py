@@ -92,8 +92,8 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((total[end] - total[start]) * _power("down", _UNSTEP, len(data) + 1)[start] + (end - start).astype(np.uint64))
 
 
-def split_words(column: pa.Array) -> Words:
-    """All words of a string column."""
+def word_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """UTF-8 bytes of a string column, the offset of each text in them, and where each word starts and ends."""
     data, offsets = text_bytes(column)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_SPACE[data]
@@ -103,7 +103,12 @@ def split_words(column: pa.Array) -> Words:
     both = edge[inside[edge] & inside[edge + 1]]
     starts[both] = True
     ends[both] = True
-    start, end = np.flatnonzero(starts[: len(data)]), np.flatnonzero(ends)
+    return data, offsets, np.flatnonzero(starts[: len(data)]), np.flatnonzero(ends)
+
+
+def split_words(column: pa.Array) -> Words:
+    """All words of a string column."""
+    data, offsets, start, end = word_spans(column)
     return Words(data, offsets, start, end, hash_spans(data, start, end), np.searchsorted(start, offsets))
 
 
