@@ -37,6 +37,8 @@ VOCABULARY, CLASSES, WIDTH = 1024, 512, 32
 BATCH, NOISE, STEP = 8192, 128, 0.05
 #: The same within a class, where most words are rare, and words that are normalised over at a time.
 CLASS_BATCH, CLASS_STEP, CLASS_PART = 1024, 0.1, 1024
+#: Tokens whose vectors stay in a core's cache, and near words from which on a matrix product beats sums for single pairs.
+CACHED, MANY = 512, 32
 
 #: Stands for the end of a text among word hashes.
 END = np.uint64(1)
@@ -116,19 +118,26 @@ class Trainer:
         self.seen = 0
 
     def learn(self, far: np.ndarray, near: np.ndarray, token: np.ndarray) -> None:
-        m, n = self.model, len(token)
-        noise = self.random.choice(len(self.share), NOISE, p=self.share)
-        a, b, own = m.context[far], m.context[near], m.target[token]
-        expected = a * m.position[0] + b * m.position[1]
-        true = np.einsum("ij,ij->i", expected, own) + m.bias[token] - self.log_noise[token]
-        up = 1 / (1 + np.exp(true))
-        down = _noise_pull(expected, m.target[noise], m.bias[noise] - self.log_noise[noise])
-        pull = up[:, None] * own + down @ m.target[noise]
-        size = len(self.share)
-        context = _added(far, pull * m.position[0], size) + _added(near, pull * m.position[1], size)
-        target = _added(token, up[:, None] * expected, size) + _added(noise, down.T @ expected, size)
-        bias = np.bincount(token, up, size) + np.bincount(noise, down.sum(0), size)
-        position = np.stack([(pull * a).sum(0), (pull * b).sum(0)])
+        m, n, size = self.model, len(token), len(self.share)
+        noise = self.random.choice(size, NOISE, p=self.share)
+        against, against_bias = m.target[noise], m.bias[noise] - self.log_noise[noise]
+        pull, toward, up = np.empty((n, WIDTH), np.float32), np.empty((n, WIDTH), np.float32), np.empty(n, np.float32)
+        noise_step, noise_bias, position = np.zeros((NOISE, WIDTH), np.float32), np.zeros(NOISE), np.zeros((2, WIDTH), np.float32)
+        for at in range(0, n, CACHED):
+            part = slice(at, at + CACHED)
+            a, b, own = m.context.take(far[part], 0), m.context.take(near[part], 0), m.target.take(token[part], 0)
+            expected = a * m.position[0] + b * m.position[1]
+            true = np.einsum("ij,ij->i", expected, own) + m.bias[token[part]] - self.log_noise[token[part]]
+            up[part] = 1 / (1 + np.exp(true))
+            down = _noise_pull(expected, against, against_bias)
+            pull[part] = up[part, None] * own + down @ against
+            toward[part] = up[part, None] * expected
+            noise_step += down.T @ expected
+            noise_bias += down.sum(0)
+            position += [np.einsum("ij,ij->j", pull[part], x) for x in (a, b)]
+        context = _added(far, pull, size) * m.position[0] + _added(near, pull, size) * m.position[1]
+        target = _added(token, toward, size) + _added(noise, noise_step, size)
+        bias = np.bincount(token, up, size) + np.bincount(noise, noise_bias, size)
         for weight, grown, step in zip((m.context, m.target, m.position, m.bias), self.grown, (context, target, position, bias)):
             step = (step / n).astype(np.float32)
             grown += step * step
@@ -139,15 +148,15 @@ class Trainer:
 def _noise_pull(expected: np.ndarray, noise: np.ndarray, bias: np.ndarray | np.float32) -> np.ndarray:
     """How much each noise word is pushed away from each expected vector: minus the logistic function of their score."""
     out = np.empty((len(expected), len(noise)), np.float32)
-    against = -noise.T
-    for at in range(0, len(out), 512):  # parts that stay in a core's cache
-        part = out[at : at + 512]
-        np.matmul(expected[at : at + 512], against, out=part)
-        part -= bias
-        # Beyond 80 the result is 0 in any case.
-        np.exp(np.minimum(part, 80, out=part), out=part)
-        part += 1
-        np.divide(-1, part, out=part)
+    against = np.ascontiguousarray(-noise.T)
+    with np.errstate(over="ignore"):  # an infinite power gives 0, as it should
+        for at in range(0, len(out), CACHED):
+            part = out[at : at + CACHED]
+            np.matmul(expected[at : at + CACHED], against, out=part)
+            part -= bias
+            np.exp(part, out=part)
+            part += 1
+            np.divide(-1, part, out=part)
     return out
 
 
@@ -217,28 +226,57 @@ def learn_words(far: np.ndarray, near: np.ndarray, token: np.ndarray, share: np.
     return target
 
 
+def _relative(vectors: np.ndarray, target: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some words at a time: exponentials of their scores relative to the highest until then, what earlier sums shrink by, and the highest."""
+    most = np.full(len(vectors), -np.inf, np.float32)
+    for at in range(0, len(target), CLASS_PART):
+        score = vectors @ target[at : at + CLASS_PART].T
+        higher = np.maximum(most, score.max(1))
+        score -= higher[:, None]
+        yield np.exp(score, out=score), np.exp(most - higher), higher
+        most = higher
+
+
 def log_totals(far: np.ndarray, near: np.ndarray, target: np.ndarray, share: np.ndarray) -> np.ndarray:
     """Logarithm of the sum over all words of a class, for each pair of a far and a near context vector."""
-    most = [np.full((len(x), 1), -np.inf, np.float32) for x in (far, near)]
     total = np.zeros((len(far), len(near)), np.float32)
-    for at in range(0, len(target), CLASS_PART):
-        scores = [x @ target[at : at + CLASS_PART].T for x in (far, near)]
-        higher = [np.maximum(m, s.max(1, keepdims=True)) for m, s in zip(most, scores)]
-        # Sums so far were taken relative to the highest scores until then.
-        total *= np.exp(most[0] - higher[0])
-        total *= np.exp(most[1] - higher[1]).T
-        for score, high in zip(scores, higher):
-            score -= high
-            np.exp(score, out=score)
-        scores[1] *= share[at : at + CLASS_PART].astype(np.float32)
-        total += scores[0] @ scores[1].T
-        most = higher
-    return np.log(total) + most[0] + most[1].T
+    parts = zip(range(0, len(target), CLASS_PART), _relative(far, target), _relative(near, target))
+    for at, (a, shrink_a, most_a), (b, shrink_b, most_b) in parts:
+        if at:
+            total *= shrink_a[:, None]
+            total *= shrink_b
+        b *= share[at : at + CLASS_PART].astype(np.float32)
+        total += a @ b.T
+    return np.log(total, out=total) + most_a[:, None] + most_b
+
+
+def pair_log_totals(far: np.ndarray, near: np.ndarray, target: np.ndarray, share: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The same for some pairs only, each given as the far vector's number times the count of near vectors plus the near one's; sorted."""
+    x, y = np.divmod(pairs, len(near))
+    count = np.bincount(x, minlength=len(far))
+    many, out = count >= MANY, np.zeros(len(pairs), np.float32)
+    frequent = many[x]
+    if many.any():
+        out[frequent] = log_totals(far[many], near, target, share)[(np.cumsum(many) - 1)[x[frequent]], y[frequent]]
+    few = np.flatnonzero(~many & (count > 0))
+    if not len(few):
+        return out
+    y, ends = y[~frequent], np.cumsum(count[few])
+    x, total = np.repeat(np.arange(len(few)), count[few]), np.zeros(len(y), np.float32)
+    parts = zip(range(0, len(target), CLASS_PART), _relative(far[few], target), _relative(near, target))
+    for at, (a, shrink_a, most_a), (b, shrink_b, most_b) in parts:
+        total *= shrink_a[x] * shrink_b[y]
+        b *= share[at : at + CLASS_PART].astype(np.float32)
+        for i, (begin, end) in enumerate(zip((ends - count[few]).tolist(), ends.tolist())):
+            total[begin:end] += b[y[begin:end]] @ a[i]
+    out[~frequent] = np.log(total) + most_a[x] + most_b[y]
+    return out
 
 
 def _score_class(tokens: pa.Table, far_vectors: np.ndarray, near_vectors: np.ndarray) -> pa.Table:
     """Learn the words of one class and score its tokens: row, known, base, score, summed by row."""
     row, word, far, near, training = (pc.list_flatten(tokens[c]).to_numpy() for c in ("rows", "words", "far", "near", "trained"))
+    row = row + np.repeat(tokens["row"].to_numpy(), pc.list_value_length(tokens["rows"]).to_numpy())
     order = np.argsort(row, kind="stable")  # the order in which tokens arrive must not matter
     row, word, far, near, training = (x[order] for x in (row, word, far, near, training))
     words = np.append(np.unique(word[training]), 0)  # the last one stands for all unknown words
@@ -250,7 +288,8 @@ def _score_class(tokens: pa.Table, far_vectors: np.ndarray, near_vectors: np.nda
     far_used, far = np.unique(far, return_inverse=True)
     near_used, near = np.unique(near, return_inverse=True)
     a, b = far_vectors[far_used], near_vectors[near_used]
-    chance = np.einsum("ij,ij->i", a[far] + b[near], target[at]) + np.log(share[at]) - log_totals(a, b, target, share)[far, near]
+    pairs, pair = np.unique(far * len(b) + near, return_inverse=True)
+    chance = np.einsum("ij,ij->i", a[far] + b[near], target[at]) + np.log(share[at]) - pair_log_totals(a, b, target, share, pairs)[pair]
     rows, place = np.unique(row, return_inverse=True)
     add = lambda x: pa.array(np.bincount(place, x, len(rows)))
     known = np.bincount(place, count[at] > 0, len(rows)).astype(np.int64)
@@ -310,14 +349,15 @@ def score_texts(texts: DataFrame, id: str, text: str, training: Column) -> DataF
                     add(np.log10(count + 1) - np.log10(tokens + types + 1)),
                     add(chance / np.log(10)),
                 ]
-                # The tokens of each class follow as a row of their own.
+                # The tokens of each class follow as a row of their own, with their texts' places after the first text.
                 order = np.flatnonzero(~direct)
-                order = order[np.argsort(classes[order], kind="stable")]
+                order = order[np.argsort(classes[order].astype(np.int16), kind="stable")]
                 number, begins = np.unique(classes[order], return_index=True)
                 ends = pa.array(np.append(begins, len(order)).astype(np.int32))
                 trained = part.column("training").to_numpy(zero_copy_only=False).astype(bool)
-                lists = [row[place[order]], token[order].view(np.int64), far[order].astype(np.int16), near[order].astype(np.int16), trained[place[order]]]
+                lists = [place[order].astype(np.int32), token[order].view(np.int64), far[order].astype(np.int16), near[order].astype(np.int16), trained[place[order]]]
                 none = [pa.nulls(len(number), x.type) for x in texts]
+                none[2] = pa.array(np.full(len(number), row[0]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(pa.concat_arrays([x, y]) for x, y in zip(texts, none)),
@@ -328,12 +368,12 @@ def score_texts(texts: DataFrame, id: str, text: str, training: Column) -> DataF
                 )
 
     schema = f"id {kind}, training boolean, row long, n_tokens long, known long, base double, score double, class int"
-    lists = "rows array<long>, words array<long>, far array<short>, near array<short>, trained array<boolean>"
+    lists = "rows array<int>, words array<long>, far array<short>, near array<short>, trained array<boolean>"
     path = scratch_location(texts.sparkSession, "scored")
-    rows.mapInArrow(score, f"{schema}, {lists}").write.parquet(path)
+    rows.mapInArrow(score, f"{schema}, {lists}").write.option("compression", "zstd").parquet(path)
     scored = texts.sparkSession.read.parquet(path)
     far_vectors, near_vectors = ((model.context * p).astype(np.float32) for p in model.position)
-    rarer = scored.where("class IS NOT NULL").select("class", "rows", "words", "far", "near", "trained").groupBy("class")
+    rarer = scored.where("class IS NOT NULL").select("class", "row", "rows", "words", "far", "near", "trained").groupBy("class")
     added = rarer.applyInArrow(lambda table: _score_class(table, far_vectors, near_vectors), "row long, known long, base double, score double")
     sums = added.groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")])
     whole = lambda c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0))
