@@ -37,8 +37,10 @@ VOCABULARY, CLASSES, WIDTH = 1024, 512, 32
 BATCH, NOISE, STEP = 8192, 128, 0.05
 #: The same within a class, where most words are rare, and words that are normalised over at a time.
 CLASS_BATCH, CLASS_STEP, CLASS_PART = 1024, 0.1, 1024
-#: Tokens whose vectors stay in a core's cache, and near words from which on a matrix product beats sums for single pairs.
-CACHED, MANY = 512, 32
+#: Tokens whose vectors stay in a core's cache, and far context words whose pairs are summed in one matrix product.
+CACHED, MANY = 512, 256
+#: Binary columns with the tokens of a class: twice the text's place in its slice, plus one in training texts; the word; its context.
+TOKENS = {"texts": np.int32, "words": np.int64, "far": np.int16, "near": np.int16}
 
 #: Stands for the end of a text among word hashes.
 END = np.uint64(1)
@@ -120,51 +122,84 @@ class Trainer:
     def learn(self, far: np.ndarray, near: np.ndarray, token: np.ndarray) -> None:
         m, n, size = self.model, len(token), len(self.share)
         noise = self.random.choice(size, NOISE, p=self.share)
-        against, against_bias = m.target[noise], m.bias[noise] - self.log_noise[noise]
-        pull, toward, up = np.empty((n, WIDTH), np.float32), np.empty((n, WIDTH), np.float32), np.empty(n, np.float32)
-        noise_step, noise_bias, position = np.zeros((NOISE, WIDTH), np.float32), np.zeros(NOISE), np.zeros((2, WIDTH), np.float32)
+        far_context, near_context = _beside(m.context * m.position[0], 1), _beside(m.context * m.position[1], 0)
+        target = _beside(m.target, m.bias - self.log_noise)
+        against, away = target[noise], np.zeros((NOISE, WIDTH + 2), np.float32)
+        far_pull, near_pull, toward = Sums(size), Sums(size), Sums(size)
         for at in range(0, n, CACHED):
             part = slice(at, at + CACHED)
-            a, b, own = m.context.take(far[part], 0), m.context.take(near[part], 0), m.target.take(token[part], 0)
-            expected = a * m.position[0] + b * m.position[1]
-            true = np.einsum("ij,ij->i", expected, own) + m.bias[token[part]] - self.log_noise[token[part]]
-            up[part] = 1 / (1 + np.exp(true))
-            down = _noise_pull(expected, against, against_bias)
-            pull[part] = up[part, None] * own + down @ against
-            toward[part] = up[part, None] * expected
-            noise_step += down.T @ expected
-            noise_bias += down.sum(0)
-            position += [np.einsum("ij,ij->j", pull[part], x) for x in (a, b)]
-        context = _added(far, pull, size) * m.position[0] + _added(near, pull, size) * m.position[1]
-        target = _added(token, toward, size) + _added(noise, noise_step, size)
-        bias = np.bincount(token, up, size) + np.bincount(noise, noise_bias, size)
-        for weight, grown, step in zip((m.context, m.target, m.position, m.bias), self.grown, (context, target, position, bias)):
-            step = (step / n).astype(np.float32)
+            expected = far_context.take(far[part], 0)
+            expected += near_context.take(near[part], 0)
+            step, half = _push(expected, against)
+            away += step
+            pull = _pushed(half, against)
+            pull += _pull(expected, target.take(token[part], 0))
+            far_pull.add(far[part], pull)
+            near_pull.add(near[part], pull)
+            toward.add(token[part], expected)
+        toward.add(noise, away)
+        pulls = [x.rows()[:, :WIDTH] for x in (far_pull, near_pull)]
+        context = pulls[0] * m.position[0] + pulls[1] * m.position[1]
+        position = np.stack([np.einsum("ij,ij->j", x, m.context) for x in pulls])
+        steps = context, toward.rows()[:, :WIDTH], position, toward.rows()[:, WIDTH]
+        for weight, grown, step in zip((m.context, m.target, m.position, m.bias), self.grown, steps):
+            step = step / np.float32(n)
             grown += step * step
             weight += STEP * step / np.sqrt(grown)
         self.seen += n
 
 
-def _noise_pull(expected: np.ndarray, noise: np.ndarray, bias: np.ndarray | np.float32) -> np.ndarray:
-    """How much each noise word is pushed away from each expected vector: minus the logistic function of their score."""
-    out = np.empty((len(expected), len(noise)), np.float32)
-    against = np.ascontiguousarray(-noise.T)
-    with np.errstate(over="ignore"):  # an infinite power gives 0, as it should
-        for at in range(0, len(out), CACHED):
-            part = out[at : at + CACHED]
-            np.matmul(expected[at : at + CACHED], against, out=part)
-            part -= bias
-            np.exp(part, out=part)
-            part += 1
-            np.divide(-1, part, out=part)
+def _beside(vectors: np.ndarray, last: np.ndarray | float) -> np.ndarray:
+    """Vectors with one more component, and a zero that makes their length even.
+
+    With 1 there in the expected vectors and the bias in those of words, scores hold the bias, and its steps come with those of the vectors.
+    """
+    out = np.zeros((len(vectors), WIDTH + 2), np.float32)
+    out[:, :WIDTH], out[:, WIDTH] = vectors, last
     return out
 
 
-def _added(row: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum the rows of ``values`` that have the same number."""
-    width = values.shape[1]
-    cell = (row * width)[:, None] + np.arange(width)
-    return np.bincount(cell.ravel(), values.ravel(), size * width).reshape(size, width).astype(np.float32)
+def _pull(expected: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Steps of expected vectors towards those of the words that did follow; ``expected`` becomes the steps of these words."""
+    up = (1 / (1 + np.exp(np.einsum("ij,ij->i", expected, own))))[:, None]
+    expected *= up
+    own *= up
+    return own
+
+
+def _push(expected: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Steps of noise words away from expected vectors, and how much each pair is pushed apart, for ``_pushed``.
+
+    That is the logistic function of the pair's score s, or (1 + tanh(s / 2)) / 2. One more noise word, whose
+    hyperbolic tangent is always 1, adds the constant part to all sums.
+    """
+    one = np.zeros((1, noise.shape[1]), np.float32)
+    one[0, WIDTH] = 100
+    half = expected @ np.concatenate([noise / 2, one]).T
+    np.tanh(half, out=half)
+    away = half.T @ expected
+    return (away[:-1] + away[-1]) / -2, half
+
+
+def _pushed(half: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """Steps of expected vectors away from noise words."""
+    return half @ (np.concatenate([noise, noise.sum(0, keepdims=True)]) / -2)
+
+
+class Sums:
+    """Sums of vectors by the number of the word that they belong to."""
+
+    # Two neighbouring components are added at a time, as the parts of a complex number.
+
+    def __init__(self, size: int):
+        self.total = np.zeros(size * (WIDTH + 2) // 2, np.complex64)
+
+    def add(self, word: np.ndarray, vectors: np.ndarray) -> None:
+        width = vectors.shape[1] // 2
+        np.add.at(self.total, ((word * width)[:, None] + np.arange(width)).ravel(), vectors.view(np.complex64).ravel())
+
+    def rows(self) -> np.ndarray:
+        return self.total.view(np.float32).reshape(-1, WIDTH + 2)
 
 
 def train(texts: DataFrame, model: Model, share: np.ndarray) -> Model:
@@ -206,94 +241,109 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_words(far: np.ndarray, near: np.ndarray, token: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """Vectors of the words of one class, from the context vectors of its training tokens; ``share`` is the words' bias."""
+def learn_words(far_vectors: np.ndarray, near_vectors: np.ndarray, far: np.ndarray, near: np.ndarray, token: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Vectors of the words of one class, from its training tokens and the numbers of their context vectors; ``share`` is the words' bias."""
     random = np.random.default_rng(13)
-    target, grown = np.zeros((len(share), WIDTH), np.float32), np.ones((len(share), WIDTH), np.float32)
-    below, log_noise = np.cumsum(share), np.float32(np.log(NOISE))
-    order = random.permutation(len(token))
+    far_vectors, near_vectors = _beside(far_vectors, 1), _beside(near_vectors, 0)
+    # Words have their share as bias and as chance to be noise, so the two cancel out.
+    target, grown = _beside(np.zeros((len(share), WIDTH)), -np.log(NOISE)), np.ones((len(share), WIDTH), np.float32)
+    below, order = np.cumsum(share), random.permutation(len(token))
     for at in range(0, len(token), CLASS_BATCH):
         chosen = order[at : at + CLASS_BATCH]
-        expected, word = far[chosen] + near[chosen], token[chosen]
+        expected, word = far_vectors.take(far[chosen], 0), token[chosen]
+        expected += near_vectors.take(near[chosen], 0)
         noise = np.minimum(np.searchsorted(below, random.random(NOISE)), len(share) - 1)
-        # Words have their share as bias and as chance to be noise, so the two cancel out.
-        up = 1 / (1 + np.exp(np.einsum("ij,ij->i", expected, target[word]) - log_noise))
-        down = _noise_pull(expected, target[noise], -log_noise)
+        away = _push(expected, target[noise])[0]
+        _pull(expected, target.take(word, 0))
         touched, place = np.unique(np.concatenate([word, noise]), return_inverse=True)
-        step = _added(place, np.concatenate([up[:, None] * expected, down.T @ expected]), len(touched))
-        grown[touched] += step * step
-        target[touched] += CLASS_STEP * step / np.sqrt(grown[touched])
-    return target
+        sums = Sums(len(touched))
+        sums.add(place, np.concatenate([expected, away]))
+        step = sums.rows()[:, :WIDTH]
+        all_grown = grown[touched] + step * step
+        grown[touched] = all_grown
+        target[touched, :WIDTH] += CLASS_STEP * step / np.sqrt(all_grown)
+    return np.ascontiguousarray(target[:, :WIDTH])
 
 
 def _relative(vectors: np.ndarray, target: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For some words at a time: exponentials of their scores relative to the highest until then, what earlier sums shrink by, and the highest."""
-    most = np.full(len(vectors), -np.inf, np.float32)
+    most, scores = np.full(len(vectors), -np.inf, np.float32), np.empty((len(vectors), min(CLASS_PART, len(target))), np.float32)
     for at in range(0, len(target), CLASS_PART):
-        score = vectors @ target[at : at + CLASS_PART].T
-        higher = np.maximum(most, score.max(1))
-        score -= higher[:, None]
-        yield np.exp(score, out=score), np.exp(most - higher), higher
+        part, higher = np.ascontiguousarray(target[at : at + CLASS_PART].T), most.copy()
+        for rows in (slice(x, x + CACHED // 4) for x in range(0, len(vectors), CACHED // 4)):
+            score = np.matmul(vectors[rows], part, out=scores[rows, : part.shape[1]])
+            np.maximum(most[rows], score.max(1), out=higher[rows])
+            score -= higher[rows, None]
+            np.exp(score, out=score)
+        yield scores[:, : part.shape[1]], np.exp(most - higher), higher
         most = higher
 
 
 def log_totals(far: np.ndarray, near: np.ndarray, target: np.ndarray, share: np.ndarray) -> np.ndarray:
     """Logarithm of the sum over all words of a class, for each pair of a far and a near context vector."""
-    total = np.zeros((len(far), len(near)), np.float32)
-    parts = zip(range(0, len(target), CLASS_PART), _relative(far, target), _relative(near, target))
-    for at, (a, shrink_a, most_a), (b, shrink_b, most_b) in parts:
-        if at:
-            total *= shrink_a[:, None]
-            total *= shrink_b
-        b *= share[at : at + CLASS_PART].astype(np.float32)
-        total += a @ b.T
-    return np.log(total, out=total) + most_a[:, None] + most_b
+    return pair_log_totals(far, near, target, share, np.arange(len(far) * len(near))).reshape(len(far), len(near))
 
 
 def pair_log_totals(far: np.ndarray, near: np.ndarray, target: np.ndarray, share: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """The same for some pairs only, each given as the far vector's number times the count of near vectors plus the near one's; sorted."""
     x, y = np.divmod(pairs, len(near))
     count = np.bincount(x, minlength=len(far))
-    many, out = count >= MANY, np.zeros(len(pairs), np.float32)
-    frequent = many[x]
-    if many.any():
-        out[frequent] = log_totals(far[many], near, target, share)[(np.cumsum(many) - 1)[x[frequent]], y[frequent]]
-    few = np.flatnonzero(~many & (count > 0))
-    if not len(few):
-        return out
-    y, ends = y[~frequent], np.cumsum(count[few])
-    x, total = np.repeat(np.arange(len(few)), count[few]), np.zeros(len(y), np.float32)
-    parts = zip(range(0, len(target), CLASS_PART), _relative(far[few], target), _relative(near, target))
+    # Far vectors with about as many partners are multiplied together with all near vectors that any of them needs.
+    order, ends = np.argsort(-count, kind="stable"), np.cumsum(count)
+    blocks, out = [], np.zeros(len(pairs), np.float32)
+    for rows in np.split(order, range(MANY, len(far), MANY)):
+        own = np.concatenate([np.arange(ends[i] - count[i], ends[i]) for i in rows])
+        columns, column = np.unique(y[own], return_inverse=True)
+        blocks.append((rows, columns, own, np.repeat(np.arange(len(rows)), count[rows]) * len(columns) + column, np.zeros((len(rows), len(columns)), np.float32)))
+    parts = zip(range(0, len(target), CLASS_PART), _relative(far, target), _relative(near, target))
     for at, (a, shrink_a, most_a), (b, shrink_b, most_b) in parts:
-        total *= shrink_a[x] * shrink_b[y]
         b *= share[at : at + CLASS_PART].astype(np.float32)
-        for i, (begin, end) in enumerate(zip((ends - count[few]).tolist(), ends.tolist())):
-            total[begin:end] += b[y[begin:end]] @ a[i]
-    out[~frequent] = np.log(total) + most_a[x] + most_b[y]
-    return out
+        for rows, columns, _, _, total in blocks:
+            if at:
+                total *= shrink_a[rows, None]
+                total *= shrink_b[columns]
+            total += a[rows] @ b[columns].T
+    for _, _, own, cell, total in blocks:
+        out[own] = total.ravel()[cell]
+    return np.log(out, out=out) + most_a[x] + most_b[y]
+
+
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Runs of numbers as one binary value each."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _used(vectors: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors that some numbers name, and their numbers among these."""
+    used = np.bincount(number, minlength=len(vectors)) > 0
+    return vectors[used], (np.cumsum(used) - 1)[number]
 
 
 def _score_class(tokens: pa.Table, far_vectors: np.ndarray, near_vectors: np.ndarray) -> pa.Table:
     """Learn the words of one class and score its tokens: row, known, base, score, summed by row."""
-    row, word, far, near, training = (pc.list_flatten(tokens[c]).to_numpy() for c in ("rows", "words", "far", "near", "trained"))
-    row = row + np.repeat(tokens["row"].to_numpy(), pc.list_value_length(tokens["rows"]).to_numpy())
-    order = np.argsort(row, kind="stable")  # the order in which tokens arrive must not matter
-    row, word, far, near, training = (x[order] for x in (row, word, far, near, training))
+    tokens = tokens.sort_by("row")  # the order in which tokens arrive must not matter
+    texts, word, far, near = (np.frombuffer(b"".join(tokens[c].to_pylist()), kind) for c, kind in TOKENS.items())
+    row, training = texts >> 1, (texts & 1).astype(bool)
+    row = row + np.repeat(tokens["row"].to_numpy(), pc.binary_length(tokens["texts"]).to_numpy() // texts.itemsize)
     words = np.append(np.unique(word[training]), 0)  # the last one stands for all unknown words
     at = np.searchsorted(words[:-1], word)
     at = np.where(words[at] == word, at, len(words) - 1)
     count = np.bincount(at[training], minlength=len(words))
     share = (count + 1) / (count + 1).sum()
-    target = learn_words(far_vectors[far[training]], near_vectors[near[training]], at[training], share)
-    far_used, far = np.unique(far, return_inverse=True)
-    near_used, near = np.unique(near, return_inverse=True)
-    a, b = far_vectors[far_used], near_vectors[near_used]
+    target = learn_words(far_vectors, near_vectors, far[training], near[training], at[training], share)
+    (a, far), (b, near) = _used(far_vectors, far), _used(near_vectors, near)
     pairs, pair = np.unique(far * len(b) + near, return_inverse=True)
-    chance = np.einsum("ij,ij->i", a[far] + b[near], target[at]) + np.log(share[at]) - pair_log_totals(a, b, target, share, pairs)[pair]
-    rows, place = np.unique(row, return_inverse=True)
+    chance = np.log(share)[at] - pair_log_totals(a, b, target, share, pairs)[pair]
+    for begin in range(0, len(at), BATCH):
+        part = slice(begin, begin + BATCH)
+        expected = a.take(far[part], 0)
+        expected += b.take(near[part], 0)
+        chance[part] += np.einsum("ij,ij->i", expected, target.take(at[part], 0))
+    begins = np.append(True, row[1:] != row[:-1])
+    rows, place = row[begins], np.cumsum(begins) - 1
     add = lambda x: pa.array(np.bincount(place, x, len(rows)))
     known = np.bincount(place, count[at] > 0, len(rows)).astype(np.int64)
-    return pa.table([pa.array(rows), pa.array(known), add(np.log10(count[at] + 1)), add(chance / np.log(10))], ["row", "known", "base", "score"])
+    return pa.table([pa.array(rows), pa.array(known), add(np.log10(count + 1)[at]), add(chance / np.log(10))], ["row", "known", "base", "score"])
 
 
 def score_texts(texts: DataFrame, id: str, text: str, training: Column) -> DataFrame:
@@ -353,27 +403,27 @@ def score_texts(texts: DataFrame, id: str, text: str, training: Column) -> DataF
                 order = np.flatnonzero(~direct)
                 order = order[np.argsort(classes[order].astype(np.int16), kind="stable")]
                 number, begins = np.unique(classes[order], return_index=True)
-                ends = pa.array(np.append(begins, len(order)).astype(np.int32))
-                trained = part.column("training").to_numpy(zero_copy_only=False).astype(bool)
-                lists = [place[order].astype(np.int32), token[order].view(np.int64), far[order].astype(np.int16), near[order].astype(np.int16), trained[place[order]]]
+                ends = np.append(begins, len(order))
+                texts_trained = 2 * place + part.column("training").to_numpy(zero_copy_only=False)[place]
+                lists = [x[order].astype(kind) for x, kind in zip((texts_trained, token.view(np.int64), far, near), TOKENS.values())]
                 none = [pa.nulls(len(number), x.type) for x in texts]
                 none[2] = pa.array(np.full(len(number), row[0]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(pa.concat_arrays([x, y]) for x, y in zip(texts, none)),
                         pa.concat_arrays([pa.nulls(part.num_rows, pa.int32()), pa.array(number.astype(np.int32))]),
-                        *(pa.concat_arrays([pa.nulls(part.num_rows, x.type), x]) for x in (pa.ListArray.from_arrays(ends, pa.array(y)) for y in lists)),
+                        *(pa.concat_arrays([pa.nulls(part.num_rows, pa.binary()), _packed(x, ends)]) for x in lists),
                     ],
-                    ["id", "training", "row", "n_tokens", "known", "base", "score", "class", "rows", "words", "far", "near", "trained"],
+                    ["id", "training", "row", "n_tokens", "known", "base", "score", "class", *TOKENS],
                 )
 
     schema = f"id {kind}, training boolean, row long, n_tokens long, known long, base double, score double, class int"
-    lists = "rows array<int>, words array<long>, far array<short>, near array<short>, trained array<boolean>"
+    lists = ", ".join(f"{c} binary" for c in TOKENS)
     path = scratch_location(texts.sparkSession, "scored")
     rows.mapInArrow(score, f"{schema}, {lists}").write.option("compression", "zstd").parquet(path)
     scored = texts.sparkSession.read.parquet(path)
     far_vectors, near_vectors = ((model.context * p).astype(np.float32) for p in model.position)
-    rarer = scored.where("class IS NOT NULL").select("class", "row", "rows", "words", "far", "near", "trained").groupBy("class")
+    rarer = scored.where("class IS NOT NULL").select("class", "row", *TOKENS).groupBy("class")
     added = rarer.applyInArrow(lambda table: _score_class(table, far_vectors, near_vectors), "row long, known long, base double, score double")
     sums = added.groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")])
     whole = lambda c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0))
